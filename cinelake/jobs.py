@@ -8,12 +8,12 @@ extract jobs is :data:`AS_OF`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from cinelake.plans import bronze as bronze_plan
-from cinelake.plans import profiling, reports
+from cinelake.plans import audits, crawl, landing, merge, profiling, reports
 from cinelake.plans import silver as silver_plan
-from cinelake.schemas import BRONZE_COLUMNS
+from cinelake.schemas import BRONZE_COLUMNS, SILVER_COLUMNS
 from cinelake.session import work_dir
 from cinelake.sources import tables
 
@@ -180,3 +180,139 @@ def bronze_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_min_max_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.min_max_profile(silver_of(spark, data_dir),
                                      profiling.SILVER_RANGE_COLUMNS)
+
+
+# --- landing -------------------------------------------------------------------
+
+def _parsed_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.parse_detail_responses(tables.detail_responses(spark, data_dir))
+
+
+def flatten_listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.flatten_listing_pages(tables.listing_pages(spark, data_dir))
+
+
+def parse_detail_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed successful detail records; rows left out are counted on an observation."""
+    seen = Observation("detail_parse")
+    return landing.parse_detail_responses(tables.detail_responses(spark, data_dir), seen)
+
+
+def film_latest_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the current state of every film from the newest detail records."""
+    out = work_dir(spark, data_dir, "film_latest_detail")
+    landing.latest_detail_per_film(_parsed_details(spark, data_dir)) \
+        .write.mode("overwrite").parquet(f"{out}/film_state")
+    return spark.read.parquet(f"{out}/film_state")
+
+
+def detail_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.detail_status_summary(tables.detail_responses(spark, data_dir))
+
+
+def late_landed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.late_landed_responses(tables.listing_pages(spark, data_dir),
+                                         tables.detail_responses(spark, data_dir))
+
+
+def listing_repeated_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.listing_repeated_ids(
+        landing.flatten_listing_pages(tables.listing_pages(spark, data_dir)))
+
+
+def listing_detail_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.listing_detail_mismatch(
+        landing.listing_entries(tables.listing_pages(spark, data_dir)),
+        landing.crawl_details(_parsed_details(spark, data_dir)))
+
+
+def crawl_extract_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each crawl's per-year extract files and return the records written."""
+    out = work_dir(spark, data_dir, "crawl_extract_from_landing")
+    crawl.write_crawl_extract(spark, tables.listing_pages(spark, data_dir),
+                              _parsed_details(spark, data_dir), out)
+    return crawl.read_crawl_extract(spark, out)
+
+
+def extract_rows_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    listing = tables.listing_pages(spark, data_dir)
+    extract = crawl.crawl_extract(listing, _parsed_details(spark, data_dir))
+    return crawl.extract_rows_per_year(listing, extract)
+
+
+def crawl_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return crawl.crawl_loss_report(tables.listing_pages(spark, data_dir),
+                                   _parsed_details(spark, data_dir))
+
+
+# --- audits ----------------------------------------------------------------------
+
+def _bronze_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bronze_plan.bronze_with_lineage(tables.film_extracts(spark, data_dir), AS_OF)
+
+
+def _copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return silver_plan.film_copies(_bronze_lineage(spark, data_dir))
+
+
+def _detail_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.detail_as_silver(
+        landing.latest_detail_per_film(_parsed_details(spark, data_dir)))
+
+
+def extract_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.extract_file_inventory(tables.film_extracts(spark, data_dir))
+
+
+def bronze_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.bronze_cast_failures(tables.film_extracts(spark, data_dir))
+
+
+def silver_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the rows cleaning drops in a quarantine table beside Silver and return them."""
+    out = work_dir(spark, data_dir, "silver_rejected_rows")
+    audits.silver_rejected_rows(_bronze_lineage(spark, data_dir)) \
+        .write.mode("overwrite").parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine")
+
+
+def film_copy_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.film_copy_conflicts(_copies(spark, data_dir))
+
+
+def unknown_category_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.unknown_category_values(
+        silver_of(spark, data_dir), tables.genre_list(spark, data_dir),
+        tables.country_list(spark, data_dir), tables.language_list(spark, data_dir))
+
+
+def same_title_different_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.same_title_different_ids(silver_of(spark, data_dir))
+
+
+def film_value_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the dated version history of each film."""
+    out = work_dir(spark, data_dir, "film_value_history")
+    audits.film_value_history(_copies(spark, data_dir)) \
+        .write.mode("overwrite").parquet(f"{out}/history")
+    return spark.read.parquet(f"{out}/history")
+
+
+def extract_detail_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.extract_detail_drift(silver_of(spark, data_dir),
+                                       _detail_silver(spark, data_dir))
+
+
+def catalog_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    latest = landing.latest_detail_per_film(_parsed_details(spark, data_dir))
+    return audits.catalog_churn(silver_of(spark, data_dir), latest,
+                                audits.detail_as_silver(latest))
+
+
+def silver_upsert_from_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store Silver, merge the newest valid detail records into it, return the result."""
+    table = f"{work_dir(spark, data_dir, 'silver_upsert_from_details')}/silver"
+    base = silver_plan.silver_films_with_time(tables.film_extracts(spark, data_dir), AS_OF)
+    merge.write_base(spark, table, base)
+    path = merge.merge_into_silver(spark, table, _detail_silver(spark, data_dir))
+    return spark.read.parquet(path).select(*SILVER_COLUMNS)

@@ -25,3 +25,13 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[Column | str]) ->
               .agg(F.max_by(F.struct(*payload), ordering).alias("_kept")))
     return picked.select(*[F.col(c) if c in keys else F.col(f"_kept.{c}")
                            for c in df.columns])
+
+
+def first_per_key(df: DataFrame, keys: list[str], order: list[Column | str]) -> DataFrame:
+    """For every key keep the row that is smallest by ``order``; see :func:`latest_per_key`."""
+    payload = [c for c in df.columns if c not in keys]
+    ordering = F.struct(*[F.col(o) if isinstance(o, str) else o for o in order])
+    picked = (df.groupBy(*keys)
+              .agg(F.min_by(F.struct(*payload), ordering).alias("_kept")))
+    return picked.select(*[F.col(c) if c in keys else F.col(f"_kept.{c}")
+                           for c in df.columns])

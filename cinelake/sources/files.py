@@ -65,7 +65,7 @@ def write_csv_by(df: DataFrame, path: str, partition_cols: list[str]) -> None:
      .csv(path))
 
 
-def read_csv_files(spark: SparkSession, path: str, schema: StructType,
+def read_csv_files(spark: SparkSession, path: str, schema: StructType | str,
                    pattern: str | None = None) -> DataFrame:
     """Read headered CSV files written by :func:`write_csv` or :func:`write_csv_by`.
 
