@@ -11,7 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from cinelake.plans import bronze as bronze_plan
-from cinelake.plans import audits, crawl, landing, merge, profiling, reports
+from cinelake.plans import (
+    audits,
+    crawl,
+    estimates,
+    graph,
+    landing,
+    merge,
+    models,
+    profiling,
+    reports,
+    similarity,
+)
 from cinelake.plans import silver as silver_plan
 from cinelake.schemas import BRONZE_COLUMNS, SILVER_COLUMNS
 from cinelake.session import work_dir
@@ -316,3 +327,61 @@ def silver_upsert_from_details(spark: SparkSession, data_dir: str) -> DataFrame:
     merge.write_base(spark, table, base)
     path = merge.merge_into_silver(spark, table, _detail_silver(spark, data_dir))
     return spark.read.parquet(path).select(*SILVER_COLUMNS)
+
+
+# --- estimates and graphs -----------------------------------------------------------
+
+SAMPLE_FRACTION = 0.1
+
+
+def approx_distinct_films_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_distinct_films_per_year(_bronze_lineage(spark, data_dir))
+
+
+def approx_budget_quantiles_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_budget_quantiles_by_genre(silver_of(spark, data_dir))
+
+
+def approx_frequent_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_frequent_countries(silver_of(spark, data_dir))
+
+
+def sampled_profit_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue budget, revenue and return estimated from a 10% sample of films."""
+    sample = estimates.sample_films(tables.film_extracts(spark, data_dir), SAMPLE_FRACTION)
+    return estimates.sampled_profit_estimate(silver_plan.silver_films(sample, AS_OF),
+                                             SAMPLE_FRACTION)
+
+
+def coproduction_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.coproduction_components(_stored_silver(spark, data_dir, "graph"))
+
+
+def coproduction_country_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.coproduction_country_rank(_stored_silver(spark, data_dir, "graph"))
+
+
+def _stored_silver(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    """Silver written once to the job's folder, for jobs that read it many times."""
+    path = f"{work_dir(spark, data_dir, job)}/silver"
+    silver_of(spark, data_dir).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+# --- models and similarity --------------------------------------------------------------
+
+def revenue_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.revenue_regression(_stored_silver(spark, data_dir, "models"))
+
+
+def genre_tagger_from_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggested genres, from overview words, for films whose genre list is empty."""
+    return models.genre_tags_for_untagged(_stored_silver(spark, data_dir, "models"))
+
+
+def film_feature_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.feature_clusters(_stored_silver(spark, data_dir, "models"))
+
+
+def overview_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return similarity.near_duplicate_pairs(silver_of(spark, data_dir))

@@ -1,0 +1,68 @@
+"""Bounded-memory summaries: frequent items in one pass.
+
+:func:`frequent_items` runs the Misra-Gries summary inside each task over
+Arrow batches (pre-counted per batch, so the Python work is per distinct item,
+not per row), keeps at most ``counters`` items per task, and merges the task
+summaries by summing.  Every item's summed counter underestimates its true
+count by at most ``M / (counters + 1)``, where ``M`` is the number of items
+seen (Agarwal et al., "Mergeable Summaries", 2012).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+_SUMMARY_SCHEMA = "item string, weight long, seen long"
+
+
+def _misra_gries(column: str, counters: int):
+    """The per-task summary function.
+
+    Built as a closure holding all of its logic, so it is shipped to tasks by
+    value and executors need no copy of this package.
+    """
+
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary: dict[str, int] = {}
+        seen = 0
+        for batch in batches:
+            values = batch[column].dropna()
+            seen += len(values)
+            for item, n in values.value_counts(sort=False).items():
+                summary[item] = summary.get(item, 0) + int(n)
+            if len(summary) > counters:
+                # Subtract the (counters+1)-th largest counter from all; keep positives.
+                cut = sorted(summary.values(), reverse=True)[counters]
+                summary = {k: v - cut for k, v in summary.items() if v > cut}
+        rows = list(summary.items())
+        yield pd.DataFrame({
+            "item": [k for k, _ in rows] + [None],
+            "weight": [v for _, v in rows] + [0],
+            "seen": [0] * len(rows) + [seen],
+        })
+
+    return summarise
+
+
+def frequent_items(df: DataFrame, column: str, support: float,
+                   counters: int) -> DataFrame:
+    """Items whose share of the non-NULL values of ``column`` may reach ``support``.
+
+    Returns (item, approx_count).  Guarantees, with ``eps = 1 / (counters + 1)``
+    and ``eps < support``: every item with count >= support * M is returned; no
+    item with count < (support - eps) * M is; ``approx_count`` is at most eps * M
+    below the true count.
+    """
+    summaries = df.select(column).mapInPandas(_misra_gries(column, counters),
+                                              _SUMMARY_SCHEMA)
+    merged = summaries.groupBy("item").agg(F.sum("weight").alias("approx_count"),
+                                           F.sum("seen").alias("seen"))
+    total = F.sum("seen").over(Window.partitionBy())
+    threshold = (F.lit(support) - F.lit(1.0 / (counters + 1))) * total
+    return (merged.withColumn("_threshold", threshold)
+            .filter(F.col("item").isNotNull() & (F.col("approx_count") >= F.col("_threshold")))
+            .select("item", "approx_count"))
