@@ -20,6 +20,7 @@ from cinelake.plans import (
     merge,
     models,
     profiling,
+    refresh,
     reports,
     similarity,
 )
@@ -385,3 +386,12 @@ def film_feature_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overview_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.near_duplicate_pairs(silver_of(spark, data_dir))
+
+
+# --- the refresh run ----------------------------------------------------------------------
+
+def catalog_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild Bronze, Silver and the seven reports; return rows stored per output."""
+    out = work_dir(spark, data_dir, "catalog_refresh_run")
+    stored = refresh.refresh_catalog(spark, tables.film_extracts(spark, data_dir), AS_OF, out)
+    return stored
