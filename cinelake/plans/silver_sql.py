@@ -18,15 +18,23 @@ def round_half_up(expr: str, scale: int = 2) -> str:
             " AS DOUBLE)")
 
 
-def _whole(c: str) -> str:
+def whole_sql(c: str) -> str:
     return (f"CASE WHEN regexp_full_match({c}, '[+-]?[0-9]+(\\.0)?') "
-            f"THEN TRY_CAST(regexp_replace({c}, '\\.0$', '') AS BIGINT) END AS {c}")
+            f"THEN TRY_CAST(regexp_replace({c}, '\\.0$', '') AS BIGINT) END")
 
 
-def _decimal(c: str) -> str:
+def decimal_sql(c: str) -> str:
     return (f"CASE WHEN regexp_full_match({c}, "
             f"'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
-            f"THEN TRY_CAST({c} AS FLOAT) END AS {c}")
+            f"THEN TRY_CAST({c} AS FLOAT) END")
+
+
+def _whole(c: str) -> str:
+    return f"{whole_sql(c)} AS {c}"
+
+
+def _decimal(c: str) -> str:
+    return f"{decimal_sql(c)} AS {c}"
 
 
 def parse_list_sql(c: str) -> str:
