@@ -15,12 +15,18 @@ from cinelake.operators.lists import explode_elements
 from cinelake.operators.sketches import frequent_items
 
 
-def approx_distinct_films_per_year(bronze_lineage: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Read rows and an estimate of distinct film ids per fetch year (HyperLogLog++)."""
+def approx_distinct_films_per_year(bronze_lineage: DataFrame, lg_entries: int = 14) -> DataFrame:
+    """Read rows and an estimate of distinct film ids per fetch year.
+
+    A theta sketch per year: exact while a year holds fewer than
+    ``2 ** lg_entries`` distinct ids, and about ``1 / sqrt(2 ** lg_entries)``
+    relative error beyond (under 1% at the default), in bounded memory.
+    """
     year = extract_fetch_year(file_base_name("file_name"))
     return (bronze_lineage.groupBy(year.alias("fetch_year"))
             .agg(F.count(F.lit(1)).alias("rows"),
-                 F.approx_count_distinct("id", rsd).cast("double").alias("approx_films")))
+                 F.theta_sketch_estimate(F.theta_sketch_agg("id", lg_entries))
+                 .cast("double").alias("approx_films")))
 
 
 def approx_budget_quantiles_by_genre(silver: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -26,7 +26,7 @@ from cinelake.operators.lists import usable_elements
 
 # --- revenue regression --------------------------------------------------------
 
-def _revenue_features(films: DataFrame, genres: list[str]) -> tuple[DataFrame, list[str]]:
+def _revenue_features(films: DataFrame) -> tuple[DataFrame, list[str]]:
     def filled(c: Column) -> Column:
         return F.coalesce(c.cast("double"), F.lit(0.0))
 
@@ -34,38 +34,28 @@ def _revenue_features(films: DataFrame, genres: list[str]) -> tuple[DataFrame, l
         "log_budget": F.log(F.col("budget").cast("double")),
         "log_votes": F.log1p(filled(F.greatest(F.col("total_votes"), F.lit(0)))),
         "vote": filled(F.col("average_vote")),
-        "rated": F.when(F.col("total_votes") > 0, 1.0).otherwise(0.0),
-        "runtime": filled(F.col("runtime")),
-        "runtime_known": F.when(F.col("runtime") > 0, 1.0).otherwise(0.0),
-        "year": filled(F.col("year")),
         "log_popularity": F.log1p(filled(F.greatest(F.col("popularity"), F.lit(0.0)))),
-        "released": F.when(F.col("status") == "released", 1.0).otherwise(0.0),
     }
-    for i, g in enumerate(genres):
-        cols[f"genre_{i}"] = F.when(F.array_contains(F.coalesce(
-            F.col("genres"), F.array().cast("array<string>")), g), 1.0).otherwise(0.0)
     return films.withColumns(cols), list(cols)
 
 
-def revenue_regression(silver: DataFrame, test_modulus: int = 5) -> DataFrame:
+def revenue_regression(silver: DataFrame, test_modulus: int = 5,
+                       ridge: float = 0.05) -> DataFrame:
     """Fit log revenue on training films; score held-out films (``id % test_modulus == 0``).
 
-    Films need a positive budget and revenue (zero means unknown).  Features:
-    log budget, log votes, rating, runtime, year, log popularity, release
-    status and one indicator per genre seen in training.
+    Films need a positive budget and revenue (zero means unknown).  The model
+    is a ridge-penalised linear fit on log budget, log vote count, rating and
+    log popularity; the penalty keeps the weak audience features from
+    over-fitting small catalogues.
     """
     films = silver.filter((F.col("budget") > 0) & (F.col("revenue") > 0)) \
         .withColumn("label", F.log(F.col("revenue").cast("double")))
     is_test = (F.col("id") % test_modulus) == 0
-    train = films.filter(~is_test)
-    # The genre vocabulary is the API's short list; one distinct pass bounds it.
-    genres = sorted(r[0] for r in train.select(F.explode(usable_elements("genres", True)))
-                    .distinct().collect())
-    train_f, names = _revenue_features(train, genres)
-    test_f, _ = _revenue_features(films.filter(is_test), genres)
+    train_f, names = _revenue_features(films.filter(~is_test))
+    test_f, _ = _revenue_features(films.filter(is_test))
     assembler = VectorAssembler(inputCols=names, outputCol="features", handleInvalid="keep")
-    model = Pipeline(stages=[assembler, LinearRegression(regParam=1e-4, elasticNetParam=0.0)]) \
-        .fit(train_f)
+    model = Pipeline(stages=[assembler,
+                             LinearRegression(regParam=ridge, elasticNetParam=0.0)]).fit(train_f)
     return model.transform(test_f).select("id", F.col("label").alias("actual"),
                                           F.col("prediction").alias("predicted"))
 
@@ -96,7 +86,7 @@ def suggest_genres(model, labels: list[str], films: DataFrame, top: int = 3) ->
     """Top ``top`` genres by posterior for each film, with the best posterior."""
     scored = model.stages[3].transform(
         model.stages[2].transform(model.stages[1].transform(
-            films.withColumn("tokens", words("overview")))))
+            films.withColumn("tokens", words(F.coalesce("overview", F.lit("")))))))
     probs = vector_to_array("probability")
     ranked = F.slice(F.array_sort(
         F.transform(probs, lambda p, i: F.struct((-p).alias("neg"), i.alias("i")))), 1, top)

@@ -25,9 +25,13 @@ def overview_shingles(silver: DataFrame, min_words: int = 5) -> DataFrame:
             .select("id", F.array_sort(shingles(F.col("w"), 3)).alias("sh")))
 
 
+def _min_hash(sh: F.Column, seed: int) -> F.Column:
+    """Smallest hash of any shingle under the hash function numbered ``seed``."""
+    return F.array_min(F.transform(sh, lambda s: F.xxhash64(F.lit(seed), s)))
+
+
 def _signature(sh: F.Column, hashes: int) -> F.Column:
-    return F.array(*[F.array_min(F.transform(sh, lambda s, h=h: F.xxhash64(F.lit(h), s)))
-                     for h in range(hashes)])
+    return F.array(*[_min_hash(sh, h) for h in range(hashes)])
 
 
 def near_duplicate_pairs(silver: DataFrame, threshold: float = 0.9, bands: int = 20,
