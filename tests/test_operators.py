@@ -126,3 +126,14 @@ def test_cap_cuts_inside_the_boundary_year(spark):
         (F.col("id") if c == "id" else F.lit(None)).alias(c) for c in crawl.DETAIL_RECORD_COLUMNS])
     kept = sorted((r.fetch_year, r.page, r.pos) for r in crawl.apply_cap(records, 3).collect())
     assert kept == [(2023, 1, 0), (2024, 1, 0), (2024, 1, 1)]
+
+
+def test_share_of_literal_genre_counts(spark):
+    # The five literal genre counts the original donut chart plotted.
+    from cinelake.operators.ranking import with_share
+
+    df = spark.createDataFrame([("Action", 100), ("Comedy", 80), ("Drama", 60),
+                                ("Horror", 40), ("Sci-Fi", 20)], "genre string, count bigint")
+    got = [(r.genre, r.share_pct) for r in with_share(df, "count").orderBy("genre").collect()]
+    assert got == [("Action", 33.33), ("Comedy", 26.67), ("Drama", 20.0), ("Horror", 13.33),
+                   ("Sci-Fi", 6.67)]
