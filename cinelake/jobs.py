@@ -197,7 +197,8 @@ def silver_min_max_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- landing -------------------------------------------------------------------
 
 def _parsed_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landing.parse_detail_responses(tables.detail_responses(spark, data_dir))
+    """Successful detail records for newest-per-key selections (repeats kept)."""
+    return landing.parse_detail_bodies(tables.detail_responses(spark, data_dir))
 
 
 def flatten_listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:

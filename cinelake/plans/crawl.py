@@ -59,17 +59,21 @@ def year_allowance(records: DataFrame, cap: int,
 
 def apply_cap(records: DataFrame, cap: int,
               already_written: DataFrame | None = None) -> DataFrame:
-    """Keep the first ``cap`` records of each crawl (newest year first, page, pos)."""
+    """Keep the first ``cap`` records of each crawl (newest year first, page, pos).
+
+    Years wholly inside the cap are kept as they are; only the one boundary
+    year of a crawl is ranked, inside its own crawl-year partition.
+    """
     allow = year_allowance(records, cap, already_written) \
         .select("crawl_id", "fetch_year", "n", "allowed")
-    tagged = records.join(allow, ["crawl_id", "fetch_year"], "inner")
-    whole = tagged.filter(F.col("allowed") == F.col("n"))
-    partial = tagged.filter((F.col("allowed") > 0) & (F.col("allowed") < F.col("n")))
+    tagged = records.join(allow, ["crawl_id", "fetch_year"], "inner") \
+        .filter(F.col("allowed") > 0)
     in_year = Window.partitionBy("crawl_id", "fetch_year").orderBy("page", "pos")
-    cut = partial.withColumn("_rank", F.row_number().over(in_year)) \
-        .filter(F.col("_rank") <= F.col("allowed")).drop("_rank")
+    rank = F.when(F.col("allowed") < F.col("n"), F.row_number().over(in_year))
     cols = [*EXTRACT_KEY, *DETAIL_RECORD_COLUMNS]
-    return whole.select(*cols).unionByName(cut.select(*cols))
+    return (tagged.withColumn("_rank", rank)
+            .filter(F.col("_rank").isNull() | (F.col("_rank") <= F.col("allowed")))
+            .select(*cols))
 
 
 def crawl_extract(listing: DataFrame, parsed_details: DataFrame, cap: int = RECORD_CAP,
@@ -179,9 +183,9 @@ def write_crawl_extract(spark: SparkSession, listing: DataFrame, parsed_details:
                 break
             batch = plan[start:start + step]
             keys = spark.createDataFrame(batch, MANIFEST_SCHEMA)
-            write_csv_by(capped.join(keys.select("crawl_id", "fetch_year"),
-                                     ["crawl_id", "fetch_year"], "left_semi"),
-                         f"{out_dir}/data", ["crawl_id", "fetch_year"])
+            rows = capped if len(batch) == len(plan) else capped.join(
+                keys.select("crawl_id", "fetch_year"), ["crawl_id", "fetch_year"], "left_semi")
+            write_csv_by(rows, f"{out_dir}/data", ["crawl_id", "fetch_year"])
             tag = f"{batch[0][0]}_{batch[0][1]}_{len(batch)}"
             keys.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/_manifest/batch={tag}")
             wrote += [(c, y) for c, y, _ in batch]

@@ -27,29 +27,32 @@ def walked_pages(listing: DataFrame) -> DataFrame:
     request id).  The walk goes up from page 1 and ends before a missing page
     number, a non-200 page or a body that is not a JSON object; it ends after
     a taken page whose number reaches ``total_pages`` (absent counts as 0).
-    Each crawl-year is one window partition; a year's pages are bounded by
-    the API's page limit.
+
+    Bodies are parsed first, so only the parsed results travel; both the
+    choice among repeated fetches and the walk run in one window partition
+    per crawl-year (one shuffle), whose size a year's page count bounds.
     """
-    pages = first_per_key(
-        listing.select("crawl_id", "fetch_year", "page", "fetched_at", "request_id",
-                       "http_status", "body"),
-        ["crawl_id", "fetch_year", "page"], ["fetched_at", "request_id"])
-    parsed = pages.select(
-        "crawl_id", "fetch_year", "page", "http_status",
-        ((F.col("http_status") == 200) & is_json_object("body")).alias("good"),
-        F.from_json("body", LISTING_BODY_SCHEMA).alias("j"))
+    good = (F.col("http_status") == 200) & is_json_object("body")
+    light = listing.select(
+        "crawl_id", "fetch_year", "page", "fetched_at", "request_id", "http_status",
+        good.alias("good"),
+        F.when(good, F.from_json("body", LISTING_BODY_SCHEMA)).alias("j"))
     year = Window.partitionBy("crawl_id", "fetch_year")
-    ordered = year.orderBy("page")
-    gap = F.col("page") != F.row_number().over(ordered)
-    failed = ~F.col("good") | gap
+    fetches = year.orderBy("page", "fetched_at", "request_id")
+    prev_page = F.lag("page").over(fetches)
+    first_fetch = prev_page.isNull() | (prev_page != F.col("page"))
+    pages = (light.withColumn("_first", first_fetch)
+             .withColumn("_nth", F.dense_rank().over(year.orderBy("page")))
+             .filter("_first"))
+    failed = ~F.col("good") | (F.col("page") != F.col("_nth"))
     ends = F.col("good") & (F.col("page") >= F.coalesce(F.col("j.total_pages"), F.lit(0)))
     first_fail = F.min(F.when(failed, F.col("page"))).over(year)
     first_end = F.min(F.when(ends, F.col("page"))).over(year)
     taken = ((first_fail.isNull() | (F.col("page") < first_fail))
              & (first_end.isNull() | (F.col("page") <= first_end)))
-    return parsed.select("crawl_id", "fetch_year", "page", "http_status", "good",
-                         F.col("j.total_pages").alias("total_pages"),
-                         F.col("j.results").alias("results"), taken.alias("taken"))
+    return pages.select("crawl_id", "fetch_year", "page", "http_status", "good",
+                        F.col("j.total_pages").alias("total_pages"),
+                        F.col("j.results").alias("results"), taken.alias("taken"))
 
 
 def listing_entries(listing: DataFrame) -> DataFrame:
@@ -100,6 +103,21 @@ def parse_detail_responses(details: DataFrame,
                     *detail_record_columns(F.col("j"))))
 
 
+def parse_detail_bodies(details: DataFrame) -> DataFrame:
+    """Typed rows of every successful, parseable response, repeated deliveries kept.
+
+    For picking the newest record per key this is enough: a repeated delivery
+    is an identical row, so it cannot change which record wins, and skipping
+    the de-duplication saves a shuffle of whole bodies.
+    """
+    ok = (F.col("http_status") == 200) & is_json_object("body")
+    j = F.from_json("body", DETAIL_BODY_SCHEMA)
+    return (details.filter(ok)
+            .select("request_id", "crawl_id", "film_id", "fetched_at", j.alias("j"))
+            .select("request_id", "crawl_id", "film_id", "fetched_at",
+                    *detail_record_columns(F.col("j"))))
+
+
 def latest_detail_per_film(parsed: DataFrame) -> DataFrame:
     """Newest detail record of every film (by body id) across all crawls."""
     rows = parsed.filter(F.col("id").isNotNull())
