@@ -61,3 +61,14 @@ def test_rank_solves_the_random_walk(spark, sf001):
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for name, i in idx.items():
         assert abs(got[name] - r[i]) < 1e-9
+
+
+def test_squaring_and_power_iteration_agree(spark, sf001):
+    from cinelake.plans import graph
+
+    silver = jobs.silver_of(spark, sf001)
+    nodes, edges = graph.country_nodes(silver), graph.country_edges(silver)
+    a = {r.node: r.rank for r in graph.pagerank_by_squaring(nodes, edges).collect()}
+    b = {r.node: r.rank for r in graph.weighted_pagerank(nodes, edges).collect()}
+    assert set(a) == set(b)
+    assert all(abs(a[k] - b[k]) < 1e-10 for k in a)
