@@ -129,7 +129,7 @@ def test_cap_cuts_inside_the_boundary_year(spark):
 
 
 def test_share_of_literal_genre_counts(spark):
-    # The five literal genre counts the original donut chart plotted.
+    # Five literal genre counts, as a genre-share chart would receive them.
     from cinelake.operators.ranking import with_share
 
     df = spark.createDataFrame([("Action", 100), ("Comedy", 80), ("Drama", 60),
