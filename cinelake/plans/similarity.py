@@ -39,10 +39,11 @@ def near_duplicate_pairs(silver: DataFrame, threshold: float = 0.9, bands: int =
     """Pairs ``id_a < id_b`` of different films whose overview shingles have
     Jaccard similarity of at least ``threshold``, with that similarity."""
     films = overview_shingles(silver)
-    # Identical shingle sets share one representative (the smallest id).
+    # Identical shingle sets share one representative (the smallest id); the
+    # hash only routes rows, equality of the sets themselves decides.
     keyed = films.withColumn("_key", F.xxhash64(F.array_join("sh", "\u0001")))
-    groups = keyed.groupBy("_key", "sh").agg(F.min("id").alias("rep"),
-                                             F.collect_list("id").alias("members"))
+    groups = keyed.groupBy("_key", "sh").agg(F.min("id").alias("rep"))
+    members = keyed.join(groups, ["_key", "sh"]).select("rep", "id")
     reps = groups.select("rep", "sh")
     sig = reps.select("rep", "sh", _signature(F.col("sh"), bands * rows).alias("sig"))
     banded = sig.select("rep", F.posexplode(F.transform(
@@ -59,14 +60,11 @@ def near_duplicate_pairs(silver: DataFrame, threshold: float = 0.9, bands: int =
     similar = (candidates.join(sa, "a").join(sb, "b")
                .select("a", "b", (inter / union).alias("jaccard"))
                .filter(F.col("jaccard") >= threshold))
-    members = groups.select("rep", "members")
-    across = (similar.join(members.select(F.col("rep").alias("a"),
-                                          F.explode("members").alias("x")), "a")
-              .join(members.select(F.col("rep").alias("b"),
-                                   F.explode("members").alias("y")), "b")
+    across = (similar.join(members.select(F.col("rep").alias("a"), F.col("id").alias("x")), "a")
+              .join(members.select(F.col("rep").alias("b"), F.col("id").alias("y")), "b")
               .select("x", "y", "jaccard"))
-    within = (members.select("rep", F.explode("members").alias("x"))
-              .join(members.select("rep", F.explode("members").alias("y")), "rep")
+    within = (members.select("rep", F.col("id").alias("x"))
+              .join(members.select("rep", F.col("id").alias("y")), "rep")
               .filter(F.col("x") < F.col("y"))
               .select("x", "y", F.lit(1.0).alias("jaccard")))
     both = across.unionByName(within)
