@@ -20,7 +20,6 @@ from cinelake.functions.columns import (
     profit_percentage,
     strict_date,
 )
-from cinelake.operators.dedup import latest_per_key
 from cinelake.plans.bronze import bronze_with_lineage
 from cinelake.schemas import LINEAGE_COLUMNS, SILVER_COLUMNS
 
@@ -82,8 +81,22 @@ def film_copies(bronze_lineage: DataFrame) -> DataFrame:
 
 
 def newest_copies(copies: DataFrame) -> DataFrame:
-    """One copy per film id: the newest by file time, file name, line number."""
-    return latest_per_key(copies, ["id"], COPY_ORDER)
+    """One copy per film id: the newest by file time, file name, line number.
+
+    The winning copy of each film is found on the light key columns alone (a
+    partial aggregate, so a film with very many copies is reduced before the
+    shuffle), then the copies are semi-joined to the winners.  Only the
+    columns a consumer needs travel through that join, so a report over a
+    few Silver columns never shuffles overviews, and the join key (film,
+    file, line) spreads a heavily copied film across partitions.
+    """
+    newest = F.max(F.struct(*COPY_ORDER))
+    winners = (copies.groupBy("id").agg(newest.alias("_w"))
+               .select("id", F.col("_w.file_name").alias("file_name"),
+                       F.col("_w.line_no").alias("line_no")))
+    kept = copies.join(winners, ["id", "file_name", "line_no"], "left_semi")
+    # A landed line repeated whole would match twice; keep one.
+    return kept.dropDuplicates(["id", "file_name", "line_no"])
 
 
 def silver_from_copies(copies: DataFrame) -> DataFrame:
