@@ -25,6 +25,7 @@ from cinelake.plans import (
     similarity,
 )
 from cinelake.plans import silver as silver_plan
+from cinelake.operators.dedup import newest_rows
 from cinelake.schemas import BRONZE_COLUMNS, SILVER_COLUMNS
 from cinelake.session import work_dir
 from cinelake.sources import tables
@@ -234,9 +235,10 @@ def listing_repeated_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_detail_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    details = newest_rows(_parsed_details(spark, data_dir), ["crawl_id", "film_id"],
+                          ["fetched_at", "request_id"], ["request_id"])
     return landing.listing_detail_mismatch(
-        landing.listing_entries(tables.listing_pages(spark, data_dir)),
-        landing.crawl_details(_parsed_details(spark, data_dir)))
+        landing.listing_entries(tables.listing_pages(spark, data_dir)), details)
 
 
 def crawl_extract_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:

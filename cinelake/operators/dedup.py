@@ -35,3 +35,20 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[Column | str]) ->
               .agg(F.min_by(F.struct(*payload), ordering).alias("_kept")))
     return picked.select(*[F.col(c) if c in keys else F.col(f"_kept.{c}")
                            for c in df.columns])
+
+
+def newest_rows(df: DataFrame, keys: list[str], order: list[str], row_id: list[str]) -> DataFrame:
+    """Rows of ``df`` that are the greatest by ``order`` within each key, in two steps.
+
+    First the winning ``row_id`` of each key is found on the key and order
+    columns alone (partial aggregation, so a hot key is reduced before its
+    shuffle); then ``df`` is semi-joined to the winners.  Unlike
+    :func:`latest_per_key` this lets Spark prune every column the consumer
+    does not read.  ``row_id`` must identify a row within a key, up to exact
+    repeats, which are dropped.
+    """
+    win = F.max(F.struct(*order, *[c for c in row_id if c not in order]))
+    winners = (df.groupBy(*keys).agg(win.alias("_w"))
+               .select(*keys, *[F.col(f"_w.{c}").alias(c) for c in row_id]))
+    on = [*keys, *[c for c in row_id if c not in keys]]
+    return df.join(winners, on, "left_semi").dropDuplicates(on)

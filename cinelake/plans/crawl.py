@@ -113,8 +113,9 @@ def crawl_loss_report(listing: DataFrame, parsed_details: DataFrame) -> DataFram
         F.count_if(~F.col("taken")).alias("pages_lost"))
     entries = (pages.filter("taken")
                .select("crawl_id", "fetch_year", F.explode("results.id").alias("film_id")))
-    have = crawl_details(parsed_details).select("crawl_id", "film_id",
-                                                F.lit(True).alias("_found"))
+    # Only whether a usable detail exists matters here, not which one.
+    have = parsed_details.select("crawl_id", "film_id").distinct() \
+        .withColumn("_found", F.lit(True))
     listed = (entries.join(have, ["crawl_id", "film_id"], "left")
               .groupBy("crawl_id", "fetch_year")
               .agg(F.count(F.lit(1)).alias("listed"),
