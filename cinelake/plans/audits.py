@@ -131,9 +131,10 @@ def unknown_category_values(silver: DataFrame, genres: DataFrame, countries: Dat
 
 def same_title_different_ids(silver: DataFrame) -> DataFrame:
     """Films sharing a cleaned title and release year under different ids."""
+    # Silver holds one row per id, so the group's ids are already distinct.
     return (silver.groupBy("title", "year")
-            .agg(F.array_sort(F.collect_set("id")).alias("ids"),
-                 F.countDistinct("id").alias("films"))
+            .agg(F.array_sort(F.collect_list("id")).alias("ids"),
+                 F.count(F.lit(1)).alias("films"))
             .filter(F.col("films") >= 2))
 
 

@@ -132,10 +132,12 @@ def crawl_loss_report(listing: DataFrame, parsed_details: DataFrame) -> DataFram
 
 @dataclass
 class ExtractRun:
-    """What one (possibly resumed) extract run wrote."""
+    """What one (possibly resumed) extract run wrote, and what the crawl lost."""
 
     years_written: list[tuple[int, int]]
     rows_written: int
+    pages_lost: int = 0
+    details_missing: int = 0
 
 
 MANIFEST_SCHEMA = "crawl_id bigint, fetch_year int, rows bigint"
@@ -191,7 +193,10 @@ def write_crawl_extract(spark: SparkSession, listing: DataFrame, parsed_details:
             keys.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/_manifest/batch={tag}")
             wrote += [(c, y) for c, y, _ in batch]
             total += sum(r for _, _, r in batch)
-        return ExtractRun(wrote, total)
+        losses = crawl_loss_report(listing, parsed_details) \
+            .filter(F.col("fetch_year").between(first_year, last_year)) \
+            .agg(F.sum("pages_lost"), F.sum("details_missing")).first()
+        return ExtractRun(wrote, total, int(losses[0] or 0), int(losses[1] or 0))
     finally:
         capped.unpersist()
         done.unpersist()
