@@ -41,11 +41,22 @@ def _parse(rows: DataFrame) -> DataFrame:
 
 
 def run_detail_landing(spark: SparkSession, landing: str, out_dir: str,
-                       max_files_per_trigger: int | None = None) -> None:
-    """Parse the detail responses landed so far into ``out_dir``; resumable."""
+                       max_files_per_trigger: int | None = None,
+                       dedup_horizon: str | None = None) -> None:
+    """Parse the detail responses landed so far into ``out_dir``; resumable.
+
+    By default every request id ever seen is remembered, which drops a
+    repeated delivery however late it comes.  With ``dedup_horizon`` (such as
+    ``"7 days"``) only deliveries landing within that span of each other are
+    recognised, which bounds the state store.
+    """
     stream = (file_stream(spark, landing, DETAIL_RESPONSE_SCHEMA, max_files_per_trigger)
-              .filter(F.col("http_status") == 200)
-              .dropDuplicates(["request_id"]))
+              .filter(F.col("http_status") == 200))
+    if dedup_horizon:
+        stream = (stream.withWatermark("landed_at", dedup_horizon)
+                  .dropDuplicatesWithinWatermark(["request_id"]))
+    else:
+        stream = stream.dropDuplicates(["request_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn("_ok", is_json_object("body")).persist()
