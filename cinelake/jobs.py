@@ -398,3 +398,8 @@ def catalog_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, data_dir, "catalog_refresh_run")
     stored = refresh.refresh_catalog(spark, tables.film_extracts(spark, data_dir), AS_OF, out)
     return stored
+
+
+def detail_retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How detail lookups whose first request failed turned out, per crawl."""
+    return landing.detail_retry_outcomes(tables.detail_responses(spark, data_dir))

@@ -185,3 +185,31 @@ def listing_detail_mismatch(entries: DataFrame, details: DataFrame) -> DataFrame
     first = first_per_key(mism, ["crawl_id", "id"], ["_y", "page", "pos"])
     return first.select("crawl_id", "id", "listing_title", "detail_title",
                         "listing_release_date", "detail_release_date")
+
+
+def detail_retry_outcomes(details: DataFrame) -> DataFrame:
+    """Per crawl and first response status: how lookups that failed first turned out.
+
+    Each film a crawl requested is classed by its first distinct request
+    (earliest fetch, then smaller request id).  ``retried``: films requested
+    more than once; ``recovered``: films whose first request gave no usable
+    record (non-200 or unparseable) but a later one did; ``unresolved``:
+    films with no usable record at all.  This shows whether retrying
+    rate-limited and failed lookups pays off.
+    """
+    usable = (F.col("http_status") == 200) & is_json_object("body")
+    requests = (details.select("request_id", "crawl_id", "film_id", "http_status",
+                               "fetched_at", usable.alias("usable"))
+                .dropDuplicates(["request_id"]))
+    first = F.struct("fetched_at", "request_id")
+    per_film = (requests.groupBy("crawl_id", "film_id")
+                .agg(F.min_by("http_status", first).alias("first_status"),
+                     F.min_by("usable", first).alias("first_usable"),
+                     F.count(F.lit(1)).alias("requests"),
+                     F.max(F.col("usable").cast("int")).alias("any_usable")))
+    return (per_film.groupBy("crawl_id", "first_status")
+            .agg(F.count(F.lit(1)).alias("films"),
+                 F.count_if(F.col("requests") > 1).alias("retried"),
+                 F.count_if(~F.col("first_usable") & (F.col("any_usable") == 1))
+                 .alias("recovered"),
+                 F.count_if(F.col("any_usable") == 0).alias("unresolved")))

@@ -199,3 +199,21 @@ FROM entries e JOIN crawl_detail d ON d.crawl_id = e.crawl_id AND d.film_id = e.
 WHERE e.title IS DISTINCT FROM d.title OR e.release_date IS DISTINCT FROM d.release_date
 QUALIFY row_number() OVER (PARTITION BY e.crawl_id, e.id
                            ORDER BY e.fetch_year DESC, e.page, e.pos) = 1"""
+
+DETAIL_RETRY_OUTCOMES_SQL = f"""WITH r AS (
+  SELECT request_id, crawl_id, film_id, http_status, fetched_at,
+         http_status = 200 AND {_OBJECT} AS usable
+  FROM detail_responses QUALIFY row_number() OVER (PARTITION BY request_id) = 1
+),
+f AS (
+  SELECT crawl_id, film_id,
+         arg_min(http_status, (fetched_at, request_id)) AS first_status,
+         arg_min(usable, (fetched_at, request_id)) AS first_usable,
+         count(*) AS requests, bool_or(usable) AS any_usable
+  FROM r GROUP BY crawl_id, film_id
+)
+SELECT crawl_id, first_status, count(*) AS films,
+       count(*) FILTER (WHERE requests > 1) AS retried,
+       count(*) FILTER (WHERE NOT first_usable AND any_usable) AS recovered,
+       count(*) FILTER (WHERE NOT any_usable) AS unresolved
+FROM f GROUP BY crawl_id, first_status"""

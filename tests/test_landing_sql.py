@@ -11,7 +11,7 @@ from tests.compare import assert_same
 NAMES = ["flatten_listing_pages", "parse_detail_responses", "film_latest_detail",
          "detail_status_summary", "late_landed_responses", "listing_repeated_ids",
          "crawl_loss_report", "crawl_extract_from_landing", "extract_rows_per_year",
-         "listing_detail_mismatch"]
+         "listing_detail_mismatch", "detail_retry_outcomes"]
 
 
 @pytest.mark.parametrize("name", NAMES)
@@ -20,3 +20,35 @@ def test_landing_matches_reference_sql(spark, request, folder, name):
     path = request.getfixturevalue(folder)
     sql = getattr(landing_sql, f"{name.upper()}_SQL")
     assert_same(getattr(jobs, name)(spark, path), path, sql)
+
+
+def test_retry_outcomes_by_brute_force(spark, sf001):
+    from cinelake.sources import tables
+
+    rows = {r.request_id: r for r in tables.detail_responses(spark, sf001).collect()}
+    import json
+
+    def usable(r):
+        if r.http_status != 200:
+            return False
+        try:
+            return isinstance(json.loads(r.body), dict)
+        except ValueError:
+            return False
+
+    films = {}
+    for r in rows.values():
+        films.setdefault((r.crawl_id, r.film_id), []).append(r)
+    want = {}
+    for (crawl, _), reqs in films.items():
+        reqs.sort(key=lambda r: (r.fetched_at, r.request_id))
+        ok = [usable(r) for r in reqs]
+        k = (crawl, reqs[0].http_status)
+        w = want.setdefault(k, [0, 0, 0, 0])
+        w[0] += 1
+        w[1] += len(reqs) > 1
+        w[2] += (not ok[0]) and any(ok)
+        w[3] += not any(ok)
+    got = {(r.crawl_id, r.first_status): [r.films, r.retried, r.recovered, r.unresolved]
+           for r in jobs.detail_retry_outcomes(spark, sf001).collect()}
+    assert got == want
