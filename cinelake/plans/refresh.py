@@ -12,9 +12,10 @@ Reports read the stored Silver table, so Silver is computed once per run.
 from __future__ import annotations
 
 import hashlib
+import json
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.plans import bronze as bronze_plan
@@ -47,22 +48,44 @@ def input_fingerprint(spark: SparkSession, df: DataFrame, as_of: str) -> str:
 
 
 def _marker(out_dir: str, name: str) -> str:
-    return f"{out_dir}/_done/{name}"
+    return f"{out_dir}/_done/{name}.json"
 
 
-def _is_done(spark: SparkSession, out_dir: str, name: str, fingerprint: str) -> bool:
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _read_marker(spark: SparkSession, out_dir: str, name: str) -> dict | None:
     path = _marker(out_dir, name)
     if not path_exists(spark, path):
-        return False
-    row = spark.read.parquet(path).first()
-    return row is not None and row["fingerprint"] == fingerprint
+        return None
+    hpath, fs = _fs(spark, path)
+    stream = fs.open(hpath)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        return json.loads(reader.readLine())
+    finally:
+        stream.close()
+
+
+def _is_done(spark: SparkSession, out_dir: str, name: str, fingerprint: str) -> bool:
+    marker = _read_marker(spark, out_dir, name)
+    return marker is not None and marker.get("fingerprint") == fingerprint
 
 
 def _mark_done(spark: SparkSession, out_dir: str, name: str, fingerprint: str,
                rows: int) -> None:
-    spark.createDataFrame([(name, fingerprint, rows)],
-                          "output string, fingerprint string, row_count bigint") \
-        .coalesce(1).write.mode("overwrite").parquet(_marker(out_dir, name))
+    """Record a stored output with one small file, written through Hadoop's FileSystem."""
+    hpath, fs = _fs(spark, _marker(out_dir, name))
+    stream = fs.create(hpath, True)
+    try:
+        text = json.dumps({"output": name, "fingerprint": fingerprint, "row_count": rows})
+        stream.write(bytearray(text.encode("utf-8")))
+    finally:
+        stream.close()
 
 
 def refresh_catalog(spark: SparkSession, extracts: DataFrame, as_of: str, out_dir: str,
@@ -75,23 +98,25 @@ def refresh_catalog(spark: SparkSession, extracts: DataFrame, as_of: str, out_di
     interruption would.
     """
     fingerprint = input_fingerprint(spark, extracts, as_of)
-    steps: list[tuple[str, Callable[[], str]]] = []
+    steps: list[tuple[str, Callable[[], int]]] = []
+
+    def counted_write(df: DataFrame, path: str) -> int:
+        seen = Observation()
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        return int(seen.get["rows"])
 
-    def bronze() -> str:
+    def bronze() -> int:
         load = bronze_plan.load_bronze(extracts, as_of, f"{out_dir}/bronze_load_extracts")
-        return load.snapshot_path
-
-    def silver() -> str:
-        path = f"{out_dir}/silver_clean_films"
-        silver_plan.silver_films(extracts, as_of).write.mode("overwrite").parquet(path)
-        return path
-
-    def report(name: str, fn: Callable[[DataFrame], DataFrame]) -> Callable[[], str]:
-        def run() -> str:
-            path = f"{out_dir}/{name}"
-            fn(spark.read.parquet(f"{out_dir}/silver_clean_films")) \
-                .write.mode("overwrite").parquet(path)
-            return path
+        return spark.read.parquet(load.snapshot_path).count()
+
+    def silver() -> int:
+        return counted_write(silver_plan.silver_films(extracts, as_of),
+                             f"{out_dir}/silver_clean_films")
+
+    def report(name: str, fn: Callable[[DataFrame], DataFrame]) -> Callable[[], int]:
+        def run() -> int:
+            stored = spark.read.parquet(f"{out_dir}/silver_clean_films")
+            return counted_write(fn(stored), f"{out_dir}/{name}")
         return run
 
     steps += [("bronze_load_extracts", bronze), ("silver_clean_films", silver)]
@@ -101,14 +126,15 @@ def refresh_catalog(spark: SparkSession, extracts: DataFrame, as_of: str, out_di
             break
         if not rebuild and _is_done(spark, out_dir, name, fingerprint):
             continue
-        path = step()
-        _mark_done(spark, out_dir, name, fingerprint, spark.read.parquet(path).count())
+        _mark_done(spark, out_dir, name, fingerprint, step())
     return stored_outputs(spark, out_dir)
 
 
 def stored_outputs(spark: SparkSession, out_dir: str) -> DataFrame:
     """The done-markers of a refresh folder: output name and rows stored."""
-    paths = [_marker(out_dir, n) for n in OUTPUTS if path_exists(spark, _marker(out_dir, n))]
-    if not paths:
-        return spark.createDataFrame([], "output string, row_count bigint")
-    return spark.read.parquet(*paths).select("output", F.col("row_count").cast("bigint"))
+    rows = []
+    for name in OUTPUTS:
+        marker = _read_marker(spark, out_dir, name)
+        if marker is not None:
+            rows.append((marker["output"], int(marker["row_count"])))
+    return spark.createDataFrame(rows, "output string, row_count bigint")

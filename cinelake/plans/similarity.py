@@ -5,8 +5,8 @@ Films with identical shingle sets are grouped first (an equality join on a
 hash, verified exactly), so only distinct sets enter the MinHash stage.
 MinHash signatures are banded; two sets that agree on a whole band become a
 candidate pair, and every candidate's exact Jaccard similarity decides
-whether it is reported.  With ``bands`` x ``rows`` = 20 x 5, a pair with
-similarity 0.9 is missed with probability about 1e-8.
+whether it is reported.  With ``bands`` x ``rows`` = 16 x 4, a pair with
+similarity 0.9 is missed with probability about 4e-8.
 """
 
 from __future__ import annotations
@@ -25,17 +25,18 @@ def overview_shingles(silver: DataFrame, min_words: int = 5) -> DataFrame:
             .select("id", F.array_sort(shingles(F.col("w"), 3)).alias("sh")))
 
 
-def _min_hash(sh: F.Column, seed: int) -> F.Column:
-    """Smallest hash of any shingle under the hash function numbered ``seed``."""
-    return F.array_min(F.transform(sh, lambda s: F.xxhash64(F.lit(seed), s)))
+def _min_hash(hashed: F.Column, seed: int) -> F.Column:
+    """Smallest value of any shingle under the hash function numbered ``seed``."""
+    return F.array_min(F.transform(hashed, lambda h: F.xxhash64(F.lit(seed), h)))
 
 
-def _signature(sh: F.Column, hashes: int) -> F.Column:
-    return F.array(*[_min_hash(sh, h) for h in range(hashes)])
+def _signature(hashed: F.Column, hashes: int) -> F.Column:
+    """MinHash signature from the shingles' 64-bit hashes (each text hashed once)."""
+    return F.array(*[_min_hash(hashed, h) for h in range(hashes)])
 
 
-def near_duplicate_pairs(silver: DataFrame, threshold: float = 0.9, bands: int = 20,
-                         rows: int = 5) -> DataFrame:
+def near_duplicate_pairs(silver: DataFrame, threshold: float = 0.9, bands: int = 16,
+                         rows: int = 4) -> DataFrame:
     """Pairs ``id_a < id_b`` of different films whose overview shingles have
     Jaccard similarity of at least ``threshold``, with that similarity."""
     films = overview_shingles(silver)
@@ -43,9 +44,17 @@ def near_duplicate_pairs(silver: DataFrame, threshold: float = 0.9, bands: int =
     # hash only routes rows, equality of the sets themselves decides.
     keyed = films.withColumn("_key", F.xxhash64(F.array_join("sh", "\u0001")))
     groups = keyed.groupBy("_key", "sh").agg(F.min("id").alias("rep"))
-    members = keyed.join(groups, ["_key", "sh"]).select("rep", "id")
+    # Join on the 64-bit key only (joining on the arrays themselves is very slow),
+    # then confirm the sets are equal with a check that stays a post-join filter.
+    same_set = ((F.size("sh") == F.size("g_sh"))
+                & (F.size(F.array_except("sh", "g_sh")) == 0))
+    members = (keyed.join(groups.withColumnRenamed("sh", "g_sh"), "_key")
+               .filter(same_set).select("rep", "id"))
     reps = groups.select("rep", "sh")
-    sig = reps.select("rep", "sh", _signature(F.col("sh"), bands * rows).alias("sig"))
+    # The per-shingle hashes get their own projection, so each text is hashed
+    # once rather than once per hash function.
+    hashed = reps.select("rep", F.transform("sh", lambda t: F.xxhash64(t)).alias("hs"))
+    sig = hashed.select("rep", _signature(F.col("hs"), bands * rows).alias("sig"))
     banded = sig.select("rep", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda b: F.xxhash64(b, F.slice("sig", b * rows + 1, F.lit(rows))))).alias("band", "bucket"))
