@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.text import words
 from cinelake.operators.lists import usable_elements
+from cinelake.session import ensure_checkpointing
 
 
 # --- revenue regression --------------------------------------------------------
@@ -143,6 +144,7 @@ def feature_clusters(silver: DataFrame, k: int = 8, seed: int = 7,
     empties is re-seeded at the film farthest from its mean, while fewer
     clusters than ``min(k, distinct films)`` are in use.
     """
+    ensure_checkpointing(silver.sparkSession)
     films = cluster_features(silver)
     assembled = VectorAssembler(inputCols=CLUSTER_FEATURES, outputCol="raw").transform(films)
     scaled = StandardScaler(inputCol="raw", outputCol="z", withMean=True, withStd=True) \
