@@ -53,7 +53,7 @@ def bronze_load_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_clean_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean Bronze into the stored one-row-per-film Silver table and return it."""
     out = work_dir(spark, data_dir, "silver_clean_films")
-    silver_plan.silver_films(tables.film_extracts(spark, data_dir), AS_OF) \
+    silver_plan.silver_films(tables.film_extracts(spark, data_dir), AS_OF, whole_rows=True) \
         .write.mode("overwrite").parquet(f"{out}/silver")
     return spark.read.parquet(f"{out}/silver")
 
@@ -368,7 +368,8 @@ def coproduction_country_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def _stored_silver(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
     """Silver written once to the job's folder, for jobs that read it many times."""
     path = f"{work_dir(spark, data_dir, job)}/silver"
-    silver_of(spark, data_dir).write.mode("overwrite").parquet(path)
+    silver_plan.silver_films(tables.film_extracts(spark, data_dir), AS_OF, whole_rows=True) \
+        .write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

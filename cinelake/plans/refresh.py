@@ -110,7 +110,7 @@ def refresh_catalog(spark: SparkSession, extracts: DataFrame, as_of: str, out_di
         return spark.read.parquet(load.snapshot_path).count()
 
     def silver() -> int:
-        return counted_write(silver_plan.silver_films(extracts, as_of),
+        return counted_write(silver_plan.silver_films(extracts, as_of, whole_rows=True),
                              f"{out_dir}/silver_clean_films")
 
     def report(name: str, fn: Callable[[DataFrame], DataFrame]) -> Callable[[], int]:

@@ -20,6 +20,7 @@ from cinelake.functions.columns import (
     profit_percentage,
     strict_date,
 )
+from cinelake.operators.dedup import latest_per_key
 from cinelake.plans.bronze import bronze_with_lineage
 from cinelake.schemas import LINEAGE_COLUMNS, SILVER_COLUMNS
 
@@ -99,13 +100,27 @@ def newest_copies(copies: DataFrame) -> DataFrame:
     return kept.dropDuplicates(["id", "file_name", "line_no"])
 
 
-def silver_from_copies(copies: DataFrame) -> DataFrame:
-    return with_derived(newest_copies(copies)).select(*SILVER_COLUMNS)
+def newest_whole_copies(copies: DataFrame) -> DataFrame:
+    """The same choice as :func:`newest_copies` in one shuffle of whole rows.
 
+    Cheaper when every column is kept (storing Silver); it cannot prune
+    columns, because the whole row travels inside the aggregate.
+    """
+    return latest_per_key(copies, ["id"], COPY_ORDER)
+
+
+def silver_from_copies(copies: DataFrame, whole_rows: bool = False) -> DataFrame:
+    pick = newest_whole_copies if whole_rows else newest_copies
+    return with_derived(pick(copies)).select(*SILVER_COLUMNS)
 
-def silver_films(extracts: DataFrame, as_of: str) -> DataFrame:
-    """The Silver table of a load of the landed extract rows."""
-    return silver_from_copies(film_copies(bronze_with_lineage(extracts, as_of)))
+
+def silver_films(extracts: DataFrame, as_of: str, whole_rows: bool = False) -> DataFrame:
+    """The Silver table of a load of the landed extract rows.
+
+    ``whole_rows=True`` suits storing the full table; the default suits
+    queries that read a few columns, which Spark then prunes down to the scan.
+    """
+    return silver_from_copies(film_copies(bronze_with_lineage(extracts, as_of)), whole_rows)
 
 
 def silver_films_with_time(extracts: DataFrame, as_of: str) -> DataFrame:

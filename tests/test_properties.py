@@ -92,3 +92,13 @@ def test_repeated_upsert_changes_nothing(spark, sf001):
     second = spark.read.parquet(merge.merge_into_silver(spark, table, updates))
     assert sorted(first.collect(), key=lambda r: r.id) == sorted(second.collect(),
                                                                  key=lambda r: r.id)
+
+
+def test_both_newest_copy_strategies_agree(spark, odd):
+    from cinelake.plans import silver as silver_plan
+    from cinelake.sources import tables
+
+    extracts = tables.film_extracts(spark, odd)
+    a = silver_plan.silver_films(extracts, jobs.AS_OF)
+    b = silver_plan.silver_films(extracts, jobs.AS_OF, whole_rows=True)
+    assert sorted(a.collect(), key=lambda r: r.id) == sorted(b.collect(), key=lambda r: r.id)
