@@ -27,7 +27,7 @@ from cinelake.plans import (
 from cinelake.plans import silver as silver_plan
 from cinelake.operators.dedup import newest_rows
 from cinelake.schemas import BRONZE_COLUMNS, SILVER_COLUMNS
-from cinelake.session import work_dir
+from cinelake.session import ensure_checkpointing, work_dir
 from cinelake.sources import tables
 
 AS_OF = "2024-12-31"
@@ -357,12 +357,18 @@ def sampled_profit_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
                                              SAMPLE_FRACTION)
 
 
+def _country_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each film's country list, checkpointed once for the iterative graph jobs."""
+    ensure_checkpointing(spark)
+    return silver_of(spark, data_dir).select("production_countries").checkpoint()
+
+
 def coproduction_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph.coproduction_components(_stored_silver(spark, data_dir, "graph"))
+    return graph.coproduction_components(_country_lists(spark, data_dir))
 
 
 def coproduction_country_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph.coproduction_country_rank(_stored_silver(spark, data_dir, "graph"))
+    return graph.coproduction_country_rank(_country_lists(spark, data_dir))
 
 
 def _stored_silver(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
