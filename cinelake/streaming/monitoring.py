@@ -4,9 +4,10 @@
   UTC hour of fetch time and response status.  Rows that land more than
   ``late_after`` after their fetch are late: they are not counted in the
   window's requests but stored in a late table and reported per window, so
-  nothing is dropped silently.  The on-time count is a watermarked streaming
-  aggregation: its state for a window is dropped once no on-time row can
-  still arrive, and the running counts are merged into the stored table.
+  nothing is dropped silently.  The on-time count is a watermarked
+  append-mode aggregation: each window is emitted once, when no on-time row
+  can still arrive.  Windows still open when the stream stops are read back
+  from its state store, so the report covers the whole stream.
 * :func:`run_listing_progress` keeps one fact row per landed listing page
   (without its body); the progress report is derived from those facts with
   the same walk rules as the batch listing flattener.
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from cinelake.functions.columns import is_json_object
 from cinelake.operators.dedup import first_per_key
 from cinelake.schemas import DETAIL_RESPONSE_SCHEMA, LISTING_BODY_SCHEMA, LISTING_PAGE_SCHEMA
-from cinelake.sources.paths import child_dirs
+from cinelake.sources.paths import path_exists
 from cinelake.streaming.common import file_stream, read_batches, run_available, write_batch
 
 WINDOW_SCHEMA = "window_start timestamp, http_status int, requests bigint"
@@ -34,33 +35,27 @@ def _lag_seconds() -> F.Column:
 def run_status_windows(spark: SparkSession, landing: str, out_dir: str,
                        late_after_hours: int = 24, window: str = "1 hour",
                        max_files_per_trigger: int | None = None) -> None:
-    """Count on-time detail requests per fetch hour and status; store late rows apart."""
+    """Count on-time detail requests per fetch hour and status; store late rows apart.
+
+    The on-time count is an append-mode aggregation watermarked
+    ``late_after_hours`` on fetch time: a window is emitted exactly once, when
+    no on-time row can still reach it, and its state is then dropped.  Late
+    rows go to their own table, so nothing is dropped silently.
+    """
     raw = file_stream(spark, landing, DETAIL_RESPONSE_SCHEMA, max_files_per_trigger) \
         .select("request_id", "http_status", "fetched_at", "landed_at")
     late_limit = late_after_hours * 3600
     on_time = (raw.filter(_lag_seconds() <= late_limit)
                .withWatermark("fetched_at", f"{late_after_hours} hours")
                .dropDuplicates(["request_id", "fetched_at"])
-               .groupBy(F.window("fetched_at", window).start.alias("window_start"),
-                        "http_status")
-               .agg(F.count(F.lit(1)).alias("requests")))
-    table = f"{out_dir}/windows"
-
-    def handle_counts(changed: DataFrame, batch_id: int) -> None:
-        versions = [d for d in child_dirs(spark, table)
-                    if d.startswith("v=") and int(d[2:]) < batch_id]
-        rows = changed.select("window_start", "http_status", "requests",
-                              F.lit(batch_id).alias("_v"))
-        if versions:
-            old = spark.read.parquet(f"{table}/{versions[-1]}").withColumn("_v", F.lit(-1))
-            rows = old.unionByName(rows)
-        # A window's newest running count replaces the stored one.
-        merged = (rows.groupBy("window_start", "http_status")
-                  .agg(F.max_by("requests", "_v").alias("requests")))
-        merged.write.mode("overwrite").parquet(f"{table}/v={batch_id:09d}")
-
-    run_available(on_time, f"{out_dir}/_checkpoint_windows", handle_counts,
-                  output_mode="update")
+               .groupBy(F.window("fetched_at", window).alias("w"), "http_status")
+               .agg(F.count(F.lit(1)).alias("requests"))
+               .select(F.col("w.start").alias("window_start"), "http_status", "requests"))
+
+    def handle_closed(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, f"{out_dir}/windows", batch_id)
+
+    run_available(on_time, f"{out_dir}/_checkpoint_windows", handle_closed)
 
     late = (raw.filter(_lag_seconds() > late_limit)
             .withWatermark("landed_at", "1 hour")
@@ -72,11 +67,30 @@ def run_status_windows(spark: SparkSession, landing: str, out_dir: str,
     run_available(late, f"{out_dir}/_checkpoint_late", handle_late)
 
 
+def open_windows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Windows still open in the stopped stream's state (not yet emitted)."""
+    checkpoint = f"{out_dir}/_checkpoint_windows"
+    if not path_exists(spark, f"{checkpoint}/state"):
+        return spark.createDataFrame([], WINDOW_SCHEMA)
+    ops = (spark.read.format("state-metadata").load(checkpoint)
+           .filter(F.col("operatorName") == "stateStoreSave").select("operatorId").collect())
+    if not ops:
+        return spark.createDataFrame([], WINDOW_SCHEMA)
+    state = (spark.read.format("statestore").option("operatorId", ops[0][0])
+             .load(checkpoint))
+    # Grouping keys are stored in order (the window struct, then the status);
+    # the value holds the running count as the aggregate's buffer.
+    window_field, status_field = state.schema["key"].dataType.fieldNames()[:2]
+    count_field = state.schema["value"].dataType.fieldNames()[0]
+    return state.select(F.col("key").getField(window_field)["start"].alias("window_start"),
+                        F.col("key").getField(status_field).alias("http_status"),
+                        F.col("value").getField(count_field).cast("bigint").alias("requests"))
+
+
 def read_status_windows(spark: SparkSession, out_dir: str, window: str = "1 hour") -> DataFrame:
-    """Per window and status: on-time requests and late rows."""
-    versions = [d for d in child_dirs(spark, f"{out_dir}/windows") if d.startswith("v=")]
-    counts = (spark.read.parquet(f"{out_dir}/windows/{versions[-1]}") if versions
-              else spark.createDataFrame([], WINDOW_SCHEMA))
+    """Per window and status: on-time requests (emitted or still open) and late rows."""
+    counts = (read_batches(spark, f"{out_dir}/windows", WINDOW_SCHEMA)
+              .unionByName(open_windows(spark, out_dir)))
     late = (read_batches(spark, f"{out_dir}/late", LATE_SCHEMA)
             .dropDuplicates(["request_id"])
             .groupBy(F.window("fetched_at", window).start.alias("window_start"), "http_status")
