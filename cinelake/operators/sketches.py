@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _SUMMARY_SCHEMA = "item string, weight long, seen long"
@@ -57,12 +57,11 @@ def frequent_items(df: DataFrame, column: str, support: float,
     item with count < (support - eps) * M is; ``approx_count`` is at most eps * M
     below the true count.
     """
+    # The one pass over the data: at most ``counters`` + 1 rows per task.
     summaries = df.select(column).mapInPandas(_misra_gries(column, counters),
-                                              _SUMMARY_SCHEMA)
-    merged = summaries.groupBy("item").agg(F.sum("weight").alias("approx_count"),
-                                           F.sum("seen").alias("seen"))
-    total = F.sum("seen").over(Window.partitionBy())
-    threshold = (F.lit(support) - F.lit(1.0 / (counters + 1))) * total
-    return (merged.withColumn("_threshold", threshold)
-            .filter(F.col("item").isNotNull() & (F.col("approx_count") >= F.col("_threshold")))
-            .select("item", "approx_count"))
+                                              _SUMMARY_SCHEMA).persist()
+    total = summaries.agg(F.sum("seen")).first()[0] or 0
+    threshold = (support - 1.0 / (counters + 1)) * total
+    merged = summaries.filter(F.col("item").isNotNull()).groupBy("item") \
+        .agg(F.sum("weight").alias("approx_count"))
+    return merged.filter(F.col("approx_count") >= F.lit(threshold)).select("item", "approx_count")
