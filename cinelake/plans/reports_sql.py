@@ -171,3 +171,11 @@ ORDER BY profit_percentage DESC, id LIMIT 10""")
 
 FILMS_BY_STATUS_SQL = with_silver("""SELECT status, count(*) AS films FROM silver
 GROUP BY status ORDER BY films DESC, status NULLS FIRST""")
+
+OVERVIEW_TOP_WORDS_SQL = with_silver("""WITH w AS (
+  SELECT id, lower(word) AS word
+  FROM (SELECT id, unnest(regexp_extract_all(overview, '\\p{L}+')) AS word
+        FROM silver WHERE overview IS NOT NULL)
+)
+SELECT word, count(*) AS count, count(DISTINCT id) AS films
+FROM w GROUP BY word ORDER BY count DESC, word LIMIT 100""")

@@ -28,6 +28,7 @@ for _name in [
     "country_profitability_with_codes", "budget_coverage_by_year", "genre_by_decade_matrix",
     "country_year_budget_rollup", "genre_count_yoy_change", "genre_rolling_three_year",
     "top_films_by_votes", "top_films_by_profit_percentage", "films_by_status",
+    "overview_top_words",
 ]:
     CASES[_name] = (getattr(jobs, _name), getattr(reports_sql, f"{_name.upper()}_SQL"))
 
@@ -36,7 +37,7 @@ ORDERED = {"top_countries_by_count", "top_films_by_budget", "top_films_by_revenu
            "country_profitability", "yearly_financial_totals", "releases_by_year_month",
            "top_spoken_languages", "runtime_distribution", "top_country_share",
            "budget_coverage_by_year", "genre_count_yoy_change", "top_films_by_votes",
-           "top_films_by_profit_percentage", "films_by_status"}
+           "top_films_by_profit_percentage", "films_by_status", "overview_top_words"}
 
 
 @pytest.mark.parametrize("name", sorted(CASES))

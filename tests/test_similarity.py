@@ -51,3 +51,35 @@ def test_made_up_near_copies_are_found(spark):
     truth = {p for p, j in _all_pairs(rows).items() if j >= 0.9}
     assert truth <= got
     assert (1, 2) in got
+
+
+def _letter_words(text):
+    import unicodedata
+
+    out, cur = [], []
+    for ch in text:
+        if unicodedata.category(ch).startswith("L"):
+            cur.append(ch)
+        elif cur:
+            out.append("".join(cur))
+            cur = []
+    if cur:
+        out.append("".join(cur))
+    return [w.lower() for w in out]
+
+
+def test_top_words_by_brute_force(spark, odd):
+    silver = jobs.silver_of(spark, odd)
+    counts, films = {}, {}
+    for r in silver.select("id", "overview").collect():
+        if r.overview is None:
+            continue
+        ws = _letter_words(r.overview)
+        for w in ws:
+            counts[w] = counts.get(w, 0) + 1
+        for w in set(ws):
+            films[w] = films.get(w, 0) + 1
+    want = sorted(counts, key=lambda w: (-counts[w], w.encode("utf-8")))[:100]
+    got = jobs.overview_top_words(spark, odd).collect()
+    assert [r.word for r in got] == want
+    assert all(r["count"] == counts[r.word] and r.films == films[r.word] for r in got)
