@@ -217,3 +217,30 @@ SELECT crawl_id, first_status, count(*) AS films,
        count(*) FILTER (WHERE NOT first_usable AND any_usable) AS recovered,
        count(*) FILTER (WHERE NOT any_usable) AS unresolved
 FROM f GROUP BY crawl_id, first_status"""
+
+STREAM_FETCH_STATUS_WINDOWS_SQL = f"""WITH d AS (
+  SELECT * FROM detail_responses QUALIFY row_number() OVER (PARTITION BY request_id) = 1
+)
+SELECT time_bucket(INTERVAL 1 HOUR, fetched_at) AS window_start, http_status,
+       count(*) FILTER (WHERE {_LAG} <= 86400000000) AS requests,
+       count(*) FILTER (WHERE {_LAG} > 86400000000) AS late
+FROM d GROUP BY window_start, http_status"""
+
+STREAM_LISTING_PROGRESS_SQL = f"""WITH {WALK_CTE},
+landed AS (
+  SELECT crawl_id, fetch_year, count(DISTINCT page) AS pages_landed,
+         count(DISTINCT page) FILTER (WHERE http_status = 200) AS pages_ok,
+         CAST(max(CASE WHEN http_status = 200 AND {_OBJECT} THEN {_int('$.total_pages')} END)
+              AS INTEGER) AS total_pages
+  FROM listing_pages GROUP BY crawl_id, fetch_year
+),
+last_taken AS (
+  SELECT crawl_id, fetch_year, count(*) AS pages_taken,
+         arg_max(page, page) AS last_page,
+         arg_max({_int('$.total_pages')}, page) AS last_total
+  FROM walked WHERE taken GROUP BY crawl_id, fetch_year
+)
+SELECT l.crawl_id, l.fetch_year, l.pages_landed, l.pages_ok, l.total_pages,
+       coalesce(t.pages_taken, 0) AS pages_taken,
+       coalesce(t.last_total IS NOT NULL AND t.last_page >= t.last_total, false) AS complete
+FROM landed l LEFT JOIN last_taken t USING (crawl_id, fetch_year)"""

@@ -179,3 +179,17 @@ OVERVIEW_TOP_WORDS_SQL = with_silver("""WITH w AS (
 )
 SELECT word, count(*) AS count, count(DISTINCT id) AS films
 FROM w GROUP BY word ORDER BY count DESC, word LIMIT 100""")
+
+COPRODUCTION_COMPONENTS_SQL = with_silver(f"""WITH RECURSIVE {_COUNTRIES},
+d AS (SELECT DISTINCT id, country FROM countries),
+edges AS (SELECT a.country AS a, b.country AS b FROM d a JOIN d b
+          ON a.id = b.id AND a.country <> b.country),
+nodes AS (SELECT DISTINCT country FROM d),
+reach(node, other) AS (
+  SELECT country, country FROM nodes
+  UNION
+  SELECT r.node, e.b FROM reach r JOIN edges e ON e.a = r.other
+),
+comp AS (SELECT node, min(other) AS component FROM reach GROUP BY node)
+SELECT node AS country, component, count(*) OVER (PARTITION BY component) AS size
+FROM comp""")

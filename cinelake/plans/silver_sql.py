@@ -119,6 +119,8 @@ silver AS (
 def with_silver(body: str) -> str:
     """Prefix a statement over ``silver`` (and ``bronze``, ``copies``) with their CTEs."""
     body = body.strip()
+    if body[:14].upper() == "WITH RECURSIVE":
+        return f"WITH RECURSIVE {SILVER_CTE},\n{body[14:].strip()}"
     if body[:4].upper() == "WITH":
         return f"WITH {SILVER_CTE},\n{body[4:].strip()}"
     return f"WITH {SILVER_CTE}\n{body}"

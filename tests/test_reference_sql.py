@@ -50,3 +50,12 @@ def test_matches_reference_sql(spark, sf001, name):
 def test_matches_reference_sql_on_odd_rows(spark, odd, name):
     job, sql = CASES[name]
     assert_same(job(spark, odd), odd, sql, ordered=name in ORDERED)
+
+
+def test_components_and_refresh_match_reference_sql(spark, sf001):
+    from cinelake.plans import refresh_sql
+
+    assert_same(jobs.coproduction_components(spark, sf001), sf001,
+                reports_sql.COPRODUCTION_COMPONENTS_SQL)
+    assert_same(jobs.catalog_refresh_run(spark, sf001), sf001,
+                refresh_sql.CATALOG_REFRESH_RUN_SQL)
