@@ -137,3 +137,42 @@ def test_share_of_literal_genre_counts(spark):
     got = [(r.genre, r.share_pct) for r in with_share(df, "count").orderBy("genre").collect()]
     assert got == [("Action", 33.33), ("Comedy", 26.67), ("Drama", 20.0), ("Horror", 13.33),
                    ("Sci-Fi", 6.67)]
+
+
+def _extract_rows(spark, rows):
+    from cinelake.schemas import EXTRACT_COLUMNS, EXTRACT_ROW_SCHEMA
+
+    base = {c: None for c in EXTRACT_COLUMNS}
+    out = []
+    for file_name, line, minute, cells in rows:
+        r = dict(base, **cells)
+        out.append((file_name, line, dt.datetime(2024, 9, 5, 2, minute),
+                    *[r[c] for c in EXTRACT_COLUMNS]))
+    return spark.createDataFrame(out, EXTRACT_ROW_SCHEMA)
+
+
+def test_silver_validates_before_keeping_the_newest_copy(spark):
+    from cinelake.plans.silver import silver_films
+
+    # Made-up extract lines: film 1's newest copy has no title, film 2 only has bad dates.
+    rows = [
+        ("run=a/movies_data_2020.csv", 2, 1, {"id": "1", "title": "  Old Title ",
+                                              "release_date": "2020-01-02", "budget": "100.0",
+                                              "revenue": "150", "status": " Released "}),
+        ("run=b/movies_data_2020.csv", 2, 9, {"id": "1", "title": None,
+                                              "release_date": "2020-01-02"}),
+        ("run=a/movies_data_2019.csv", 3, 1, {"id": "2", "title": "x",
+                                              "release_date": "2019-02-30"}),
+        ("run=a/movies_data_2019.csv.tmp", 4, 1, {"id": "3", "title": "skipped",
+                                                  "release_date": "2019-01-01"}),
+        ("run=a/movies_data_2018.csv", 5, 1, {"id": "4", "title": "None",
+                                              "release_date": "2018-07-01", "video": "nan",
+                                              "genres": "[]"}),
+    ]
+    got = {r.id: r for r in silver_films(_extract_rows(spark, rows), "2024-12-31").collect()}
+    assert set(got) == {1, 4}
+    assert got[1].title == "old title" and got[1].status == "released"
+    assert got[1].budget == 100 and got[1].profit_percentage == 50.0
+    assert got[1].month_name == "January" and got[1].year == 2020
+    assert got[4].title == "none" and got[4].video is None and got[4].genres == []
+    assert got[4].profit_percentage == 0.0 and got[4].sample_date == "2024-12-31"

@@ -102,3 +102,15 @@ def test_both_newest_copy_strategies_agree(spark, odd):
     a = silver_plan.silver_films(extracts, jobs.AS_OF)
     b = silver_plan.silver_films(extracts, jobs.AS_OF, whole_rows=True)
     assert sorted(a.collect(), key=lambda r: r.id) == sorted(b.collect(), key=lambda r: r.id)
+
+
+def test_results_do_not_depend_on_ansi_mode(spark, odd):
+    old = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+        a = sorted(jobs.silver_of(spark, odd).collect(), key=lambda r: r.id)
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        b = sorted(jobs.silver_of(spark, odd).collect(), key=lambda r: r.id)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", old)
+    assert a == b
