@@ -61,19 +61,20 @@ def apply_cap(records: DataFrame, cap: int,
               already_written: DataFrame | None = None) -> DataFrame:
     """Keep the first ``cap`` records of each crawl (newest year first, page, pos).
 
-    Years wholly inside the cap are kept as they are; only the one boundary
-    year of a crawl is ranked, inside its own crawl-year partition.
+    Years wholly inside the cap pass through as they are, with no further
+    shuffle; only the rows of the one boundary year of a crawl are ranked,
+    inside their own crawl-year partition.
     """
     allow = year_allowance(records, cap, already_written) \
         .select("crawl_id", "fetch_year", "n", "allowed")
-    tagged = records.join(allow, ["crawl_id", "fetch_year"], "inner") \
-        .filter(F.col("allowed") > 0)
-    in_year = Window.partitionBy("crawl_id", "fetch_year").orderBy("page", "pos")
-    rank = F.when(F.col("allowed") < F.col("n"), F.row_number().over(in_year))
+    tagged = records.join(allow, ["crawl_id", "fetch_year"], "inner")
     cols = [*EXTRACT_KEY, *DETAIL_RECORD_COLUMNS]
-    return (tagged.withColumn("_rank", rank)
-            .filter(F.col("_rank").isNull() | (F.col("_rank") <= F.col("allowed")))
-            .select(*cols))
+    whole = tagged.filter(F.col("allowed") == F.col("n")).select(*cols)
+    boundary = tagged.filter((F.col("allowed") > 0) & (F.col("allowed") < F.col("n")))
+    in_year = Window.partitionBy("crawl_id", "fetch_year").orderBy("page", "pos")
+    cut = (boundary.withColumn("_rank", F.row_number().over(in_year))
+           .filter(F.col("_rank") <= F.col("allowed")).select(*cols))
+    return whole.unionByName(cut)
 
 
 def crawl_extract(listing: DataFrame, parsed_details: DataFrame, cap: int = RECORD_CAP,

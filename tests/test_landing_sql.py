@@ -52,3 +52,37 @@ def test_retry_outcomes_by_brute_force(spark, sf001):
     got = {(r.crawl_id, r.first_status): [r.films, r.retried, r.recovered, r.unresolved]
            for r in jobs.detail_retry_outcomes(spark, sf001).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("cap", [1, 100, 777])
+def test_small_caps_cut_inside_a_year(spark, sf001, cap):
+    from cinelake.plans import crawl, landing
+    from cinelake.sources import tables
+
+    listing = tables.listing_pages(spark, sf001)
+    parsed = landing.parse_detail_bodies(tables.detail_responses(spark, sf001))
+    got = crawl.crawl_extract(listing, parsed, cap=cap)
+    sql = landing_sql.CRAWL_EXTRACT_FROM_LANDING_SQL.replace("106632", str(cap))
+    assert_same(got, sf001, sql)
+    per_year = crawl.extract_rows_per_year(listing, got, cap=cap)
+    sql_years = landing_sql.EXTRACT_ROWS_PER_YEAR_SQL.replace("106632", str(cap))
+    assert_same(per_year, sf001, sql_years)
+
+
+def test_resumed_write_carries_the_cap(spark, sf001):
+    import tempfile
+
+    from cinelake.plans import crawl, landing
+    from cinelake.sources import tables
+
+    listing = tables.listing_pages(spark, sf001)
+    parsed = landing.parse_detail_bodies(tables.detail_responses(spark, sf001))
+    out = tempfile.mkdtemp(prefix="extract-")
+    first = crawl.write_crawl_extract(spark, listing, parsed, out, cap=300,
+                                      years_per_batch=4, stop_after_batches=2)
+    assert len(first.years_written) == 8
+    rest = crawl.write_crawl_extract(spark, listing, parsed, out, cap=300, years_per_batch=4)
+    again = crawl.write_crawl_extract(spark, listing, parsed, out, cap=300, years_per_batch=4)
+    assert again.rows_written == 0 and first.rows_written + rest.rows_written == 600
+    sql = landing_sql.CRAWL_EXTRACT_FROM_LANDING_SQL.replace("106632", "300")
+    assert_same(crawl.read_crawl_extract(spark, out), sf001, sql)
