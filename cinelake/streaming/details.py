@@ -7,8 +7,9 @@
   still recognised.
 * :func:`run_latest_film_state` keeps the newest record of every film: a
   streaming ``max_by`` aggregation keyed by film id holds the newest row in
-  the state store, and each batch merges the films it changed into the
-  stored table.  A row with an older fetch never replaces a newer one.
+  the state store; each batch stores the films it changed, and changes are
+  merged by film id into periodic snapshots (and on read).  A row with an
+  older fetch never replaces a newer one.
 """
 
 from __future__ import annotations
@@ -81,45 +82,67 @@ STATE_COLUMNS = ["id", "request_id", "crawl_id", "film_id", "fetched_at", "adult
                  "vote_average", "vote_count"]
 
 
-def _current_state(spark: SparkSession, table: str, before_batch: int) -> DataFrame | None:
-    versions = [d for d in child_dirs(spark, table)
-                if d.startswith("v=") and int(d[2:]) < before_batch]
-    return spark.read.parquet(f"{table}/{versions[-1]}") if versions else None
+def _state_schema() -> str:
+    return ", ".join(f"{c} {t}" for c, t in _STATE_TYPES)
+
+
+def _batches(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    return sorted(int(d[len(prefix):]) for d in child_dirs(spark, folder)
+                  if d.startswith(prefix))
+
+
+def _newest_per_film(rows: DataFrame) -> DataFrame:
+    payload = [c for c in STATE_COLUMNS if c != "id"]
+    return (rows.groupBy("id")
+            .agg(F.max_by(F.struct(*payload), F.struct("fetched_at", "request_id"))
+                 .alias("r"))
+            .select("id", "r.*"))
+
+
+def _state_as_of(spark: SparkSession, out_dir: str, upto: int) -> DataFrame:
+    """The film state after batch ``upto``: newest snapshot plus later changes."""
+    snaps = [b for b in _batches(spark, f"{out_dir}/snapshots", "upto=") if b <= upto]
+    changes = [b for b in _batches(spark, f"{out_dir}/changes", "batch=")
+               if b <= upto and (not snaps or b > snaps[-1])]
+    parts = [spark.read.parquet(f"{out_dir}/snapshots/upto={snaps[-1]:09d}")] if snaps else []
+    parts += [spark.read.parquet(f"{out_dir}/changes/batch={b:09d}") for b in changes]
+    if not parts:
+        return spark.createDataFrame([], _state_schema())
+    rows = parts[0].select(*STATE_COLUMNS)
+    for p in parts[1:]:
+        rows = rows.unionByName(p.select(*STATE_COLUMNS))
+    return _newest_per_film(rows)
 
 
 def run_latest_film_state(spark: SparkSession, landing: str, out_dir: str,
-                          max_files_per_trigger: int | None = None) -> None:
-    """Maintain the newest successful detail record per film id; resumable."""
+                          max_files_per_trigger: int | None = None,
+                          compact_every: int = 20) -> None:
+    """Maintain the newest successful detail record per film id; resumable.
+
+    A streaming ``max_by`` aggregation keyed by film id holds the newest
+    record in the state store; each micro-batch writes only the films it
+    changed (merge on read, so a batch costs what it changed, not the table),
+    and every ``compact_every`` batches the changes are merged by film id into
+    a new snapshot.  Writes are keyed by batch id, so a replayed batch
+    rewrites its own output.
+    """
     raw = file_stream(spark, landing, DETAIL_RESPONSE_SCHEMA, max_files_per_trigger)
     parsed = _parse(raw.filter((F.col("http_status") == 200) & is_json_object("body"))) \
         .filter(F.col("id").isNotNull())
-    payload = [c for c in STATE_COLUMNS if c != "id"]
-    newest = (parsed.groupBy("id")
-              .agg(F.max_by(F.struct(*payload), F.struct("fetched_at", "request_id"))
-                   .alias("r"))
-              .select("id", "r.*"))
-    table = f"{out_dir}/state"
+    newest = _newest_per_film(parsed.select(*STATE_COLUMNS))
 
     def handle(changed: DataFrame, batch_id: int) -> None:
-        current = _current_state(spark, table, batch_id)
-        rows = changed.select(*STATE_COLUMNS)
-        if current is not None:
-            rows = current.select(*STATE_COLUMNS).unionByName(rows)
-        merged = (rows.groupBy("id")
-                  .agg(F.max_by(F.struct(*payload), F.struct("fetched_at", "request_id"))
-                       .alias("r"))
-                  .select("id", "r.*"))
-        merged.write.mode("overwrite").parquet(f"{table}/v={batch_id:09d}")
+        write_batch(changed.select(*STATE_COLUMNS), f"{out_dir}/changes", batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            _state_as_of(spark, out_dir, batch_id).write.mode("overwrite") \
+                .parquet(f"{out_dir}/snapshots/upto={batch_id:09d}")
 
     run_available(newest, f"{out_dir}/_checkpoint", handle, output_mode="update")
 
 
 def read_latest_film_state(spark: SparkSession, out_dir: str) -> DataFrame:
-    current = _current_state(spark, f"{out_dir}/state", 1 << 62)
-    if current is None:
-        return spark.createDataFrame([], ", ".join(
-            f"{c} {t}" for c, t in _STATE_TYPES))
-    return current.select(*STATE_COLUMNS)
+    """The current film state: the newest snapshot merged with later changes."""
+    return _state_as_of(spark, out_dir, 1 << 62).select(*STATE_COLUMNS)
 
 
 _STATE_TYPES = [("id", "bigint"), ("request_id", "bigint"), ("crawl_id", "bigint"),
