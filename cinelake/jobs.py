@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from cinelake.plans import bronze as bronze_plan
+from cinelake.operators.dedup import newest_rows
 from cinelake.plans import (
     audits,
     crawl,
@@ -24,8 +24,8 @@ from cinelake.plans import (
     reports,
     similarity,
 )
+from cinelake.plans import bronze as bronze_plan
 from cinelake.plans import silver as silver_plan
-from cinelake.operators.dedup import newest_rows
 from cinelake.schemas import BRONZE_COLUMNS, SILVER_COLUMNS
 from cinelake.session import ensure_checkpointing, work_dir
 from cinelake.sources import tables
@@ -34,10 +34,12 @@ AS_OF = "2024-12-31"
 
 
 def bronze_of(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """The Bronze snapshot of a catalogue folder, as a lazy plan (nothing stored)."""
     return bronze_plan.bronze_snapshot(tables.film_extracts(spark, data_dir), as_of)
 
 
 def silver_of(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """The Silver table of a catalogue folder, as a lazy plan that reports prune."""
     return silver_plan.silver_films(tables.film_extracts(spark, data_dir), as_of)
 
 
