@@ -63,7 +63,7 @@ def revenue_regression(silver: DataFrame, test_modulus: int = 5,
 
 # --- genre tagging -------------------------------------------------------------
 
-def genre_tagger(silver: DataFrame, features: int = 1 << 18) -> tuple:
+def genre_tagger(silver: DataFrame, features: int = 1 << 16) -> tuple:
     """Train a genre model on overviews; return (fitted pipeline, genre names by label).
 
     Each (film, genre) pair is one training row, so a film with three genres
