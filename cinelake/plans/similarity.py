@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.functions.text import shingles, words
+from cinelake.session import ensure_checkpointing
 
 
 def overview_shingles(silver: DataFrame, min_words: int = 5) -> DataFrame:
@@ -39,17 +40,22 @@ def near_duplicate_pairs(silver: DataFrame, threshold: float = 0.9, bands: int =
                          rows: int = 4) -> DataFrame:
     """Pairs ``id_a < id_b`` of different films whose overview shingles have
     Jaccard similarity of at least ``threshold``, with that similarity."""
+    # The shingle table, its groups and their members are each read several
+    # times below; checkpointing them (to the shared checkpoint folder) keeps
+    # the catalogue from being read and de-duplicated once per use, and cuts
+    # the lineage a lost executor would otherwise replay.
+    ensure_checkpointing(silver.sparkSession)
     films = overview_shingles(silver)
     # Identical shingle sets share one representative (the smallest id); the
     # hash only routes rows, equality of the sets themselves decides.
-    keyed = films.withColumn("_key", F.xxhash64(F.array_join("sh", "\u0001")))
-    groups = keyed.groupBy("_key", "sh").agg(F.min("id").alias("rep"))
+    keyed = films.withColumn("_key", F.xxhash64(F.array_join("sh", "\u0001"))).checkpoint()
+    groups = keyed.groupBy("_key", "sh").agg(F.min("id").alias("rep")).checkpoint()
     # Join on the 64-bit key only (joining on the arrays themselves is very slow),
     # then confirm the sets are equal with a check that stays a post-join filter.
     same_set = ((F.size("sh") == F.size("g_sh"))
                 & (F.size(F.array_except("sh", "g_sh")) == 0))
     members = (keyed.join(groups.withColumnRenamed("sh", "g_sh"), "_key")
-               .filter(same_set).select("rep", "id"))
+               .filter(same_set).select("rep", "id")).checkpoint()
     reps = groups.select("rep", "sh")
     # The per-shingle hashes get their own projection, so each text is hashed
     # once rather than once per hash function.
