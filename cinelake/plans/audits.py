@@ -24,7 +24,7 @@ from cinelake.functions.columns import (
     strict_date,
     whole_number,
 )
-from cinelake.operators.lists import explode_elements
+from cinelake.operators.lists import usable_elements
 from cinelake.plans.bronze import is_extract_file, read_extract_rows
 from cinelake.schemas import (
     COMPARED_COLUMNS,
@@ -113,18 +113,26 @@ def unknown_category_values(silver: DataFrame, genres: DataFrame, countries: Dat
                             languages: DataFrame) -> DataFrame:
     """Genre, country and language names that the API's own lists do not contain.
 
-    The API lists are fixed and small, so they are broadcast.
+    Silver is read once: the three list columns are tagged with their kind and
+    exploded together.  The API lists are fixed and small, so they are broadcast.
     """
     checks = [("genre", "genres", genres.select(F.col("name").alias("value"))),
               ("country", "production_countries",
                countries.select(F.col("english_name").alias("value"))),
               ("language", "spoken_languages", languages.select(F.col("name").alias("value")))]
-    parts = []
-    for kind, col, known in checks:
-        used = explode_elements(silver, col, "value", ["id"], distinct=True)
-        parts.append(used.join(F.broadcast(known), "value", "left_anti")
-                     .select(F.lit(kind).alias("kind"), "value", "id"))
-    return (reduce(DataFrame.unionByName, parts)
+    tagged_type = "array<struct<kind:string,value:string>>"
+
+    def tag(kind: str, col: str) -> Column:
+        elements = F.transform(usable_elements(col, distinct=True),
+                               lambda v: F.struct(F.lit(kind).alias("kind"), v.alias("value")))
+        return F.coalesce(elements, F.array().cast(tagged_type))
+
+    tagged = [tag(kind, col) for kind, col, _ in checks]
+    used = (silver.select("id", F.explode(F.concat(*tagged)).alias("_u"))
+            .select("_u.kind", "_u.value", "id"))
+    known = reduce(DataFrame.unionByName,
+                   [names.select(F.lit(kind).alias("kind"), "value") for kind, _, names in checks])
+    return (used.join(F.broadcast(known), ["kind", "value"], "left_anti")
             .groupBy("kind", "value").agg(F.count(F.lit(1)).alias("films"))
             .orderBy(F.col("films").desc(), "kind", "value"))
 
