@@ -253,8 +253,9 @@ def crawl_extract_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_rows_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     listing = tables.listing_pages(spark, data_dir)
-    extract = crawl.crawl_extract(listing, _parsed_details(spark, data_dir))
-    return crawl.extract_rows_per_year(listing, extract)
+    records = crawl.crawl_records(landing.listing_entries(listing),
+                                  _parsed_details(spark, data_dir))
+    return crawl.extract_rows_per_year(listing, records)
 
 
 def crawl_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:

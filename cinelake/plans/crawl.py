@@ -84,10 +84,13 @@ def crawl_extract(listing: DataFrame, parsed_details: DataFrame, cap: int = RECO
     return apply_cap(records, cap)
 
 
-def extract_rows_per_year(listing: DataFrame, extract: DataFrame, cap: int = RECORD_CAP,
+def extract_rows_per_year(listing: DataFrame, records: DataFrame, cap: int = RECORD_CAP,
                           first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> DataFrame:
     """Records written per crawl and fetch year, for every year the crawl walks.
 
+    ``records`` are a crawl's records before the cap (:func:`crawl_records`).
+    The rows the cap keeps in a year are its allowance, so the report comes
+    from the per-year counts alone and the capped rows are never built.
     Years are walked newest first, and the walk ends with the year in which
     the cap is reached; a walked year with no records reports 0.
     """
@@ -95,7 +98,8 @@ def extract_rows_per_year(listing: DataFrame, extract: DataFrame, cap: int = REC
     years = crawls.select("crawl_id", F.explode(F.sequence(F.lit(last_year),
                                                            F.lit(first_year), F.lit(-1)))
                           .alias("fetch_year"))
-    counts = extract.groupBy("crawl_id", "fetch_year").agg(F.count(F.lit(1)).alias("records"))
+    counts = year_allowance(records, cap).select("crawl_id", "fetch_year",
+                                                 F.col("allowed").alias("records"))
     walked = years.join(counts, ["crawl_id", "fetch_year"], "left") \
         .withColumn("records", F.coalesce("records", F.lit(0)).cast("bigint"))
     newest_first = Window.partitionBy("crawl_id").orderBy(F.col("fetch_year").desc())
