@@ -229,12 +229,19 @@ def country_year_budget_rollup(silver: DataFrame) -> DataFrame:
 
 
 def _filled_years(counts: DataFrame, group: list[str]) -> DataFrame:
-    """Every year from each group's first to last year, with counts (0 for gaps)."""
-    spans = (counts.groupBy(*group)
-             .agg(F.min("year").alias("_lo"), F.max("year").alias("_hi"))
-             .select(*group, F.explode(F.sequence("_lo", "_hi")).alias("year")))
-    return (spans.join(counts, [*group, "year"], "left")
-            .withColumn("count", F.coalesce("count", F.lit(0)).cast("bigint")))
+    """Every year from each group's first to last year, with counts (0 for gaps).
+
+    One pass over ``counts``: each year also emits the missing years up to the
+    group's next year, so the counts are computed once, not joined back.
+    """
+    w = Window.partitionBy(*group).orderBy("year")
+    upto = F.coalesce(F.lead("year").over(w), F.col("year") + 1) - 1
+    return (counts.withColumn("_upto", upto)
+            .select(*group, "count",
+                    F.posexplode(F.sequence(F.col("year"), F.col("_upto"))).alias("_i", "year"))
+            .select(*group, "year",
+                    F.when(F.col("_i") == 0, F.col("count")).otherwise(F.lit(0))
+                    .cast("bigint").alias("count")))
 
 
 def genre_count_yoy_change(silver: DataFrame, genre: str = "Drama") -> DataFrame:
