@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinelake.operators.components import connected_components
 from cinelake.operators.lists import element_pairs, usable_elements
 from cinelake.session import ensure_checkpointing
 
@@ -26,30 +27,6 @@ def country_edges(silver: DataFrame) -> DataFrame:
             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("w")))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame,
-                         max_rounds: int = 100) -> DataFrame:
-    """Label every node with the smallest node name of its component.
-
-    Min-label propagation: each round a node takes the smallest label among
-    itself and its neighbours; it stops when no label changes.
-    """
-    ensure_checkpointing(nodes.sparkSession)
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"),
-                                                           F.col("a").alias("b")))
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offered = (both.join(labels.withColumnRenamed("node", "a"), "a")
-                   .select(F.col("b").alias("node"), "label"))
-        new = (labels.unionByName(offered).groupBy("node")
-               .agg(F.min("label").alias("label"))).checkpoint()
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "node")
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
-    return labels
-
-
 def coproduction_components(silver: DataFrame) -> DataFrame:
     """Each country with its component (smallest member name) and component size."""
     labels = connected_components(country_nodes(silver), country_edges(silver))
@@ -59,8 +36,7 @@ def coproduction_components(silver: DataFrame) -> DataFrame:
 
 
 def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
-                      tol: float = 1e-13, rounds_per_checkpoint: int = 10,
-                      max_rounds: int = 400) -> DataFrame:
+                      tol: float = 1e-13, rounds_per_checkpoint: int = 10) -> DataFrame:
     """Damped random-walk rank of an undirected weighted graph; ranks sum to 1.
 
     Walkers follow an edge in proportion to its weight; walkers on a node
@@ -80,8 +56,7 @@ def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
                      (F.col("w") / F.col("wa")).alias("p"))).checkpoint()
     base = (1.0 - damping) / n
     x = nodes.select("node", F.lit(1.0 / n).alias("x")).checkpoint()
-    done = 0
-    while done < max_rounds:
+    while True:
         prev = x
         for _ in range(rounds_per_checkpoint):
             flow = (trans.join(x.withColumnRenamed("node", "src"), "src")
@@ -90,7 +65,6 @@ def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
                  .select("node", (F.lit(base) + F.lit(damping)
                                   * F.coalesce("s", F.lit(0.0))).alias("x")))
         x = x.checkpoint()
-        done += rounds_per_checkpoint
         # Only the direction of x matters (it is normalised at the end), and
         # the direction converges much faster than the scale, so compare
         # normalised vectors.
@@ -104,58 +78,9 @@ def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))
 
 
-# Graphs with at most this many nodes (a checked count) are ranked by repeated
-# squaring: the squared transition matrix has at most this many squared entries.
-SQUARING_MAX_NODES = 2_000
-
-
-def pagerank_by_squaring(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
-                         doublings: int = 8) -> DataFrame:
-    """The rank of :func:`weighted_pagerank`, reached in logarithmically many steps.
-
-    With ``M = damping * P^T`` and ``b = (1 - damping) / N``, the unnormalised
-    rank is ``x = sum_k M^k b``.  Keeping ``x_t = sum_{k<t} M^k b`` and
-    ``M^t``, one step doubles ``t``: ``x_2t = (I + M^t) x_t`` and
-    ``M^2t = M^t M^t`` (sparse products as joins and sums).  ``doublings``
-    steps cover ``2 ** doublings`` power-iteration rounds; the default 256
-    rounds leave a relative error below ``damping ** 256`` (about 1e-18).
-    Only the matrix is checkpointed; the rank vector's lineage grows by one
-    join per step.  ``M^t`` can fill up to ``N^2`` entries, so callers use
-    this only for small graphs.
-    """
-    ensure_checkpointing(nodes.sparkSession)
-    n = nodes.count()
-    both = edges.select("a", "b", "w").unionByName(
-        edges.select(F.col("b").alias("a"), F.col("a").alias("b"), "w"))
-    out_w = both.groupBy("a").agg(F.sum("w").alias("wa"))
-    m = (both.join(out_w, "a")
-         .select(F.col("b").alias("i"), F.col("a").alias("j"),
-                 (F.lit(damping) * F.col("w") / F.col("wa")).alias("v"))).checkpoint()
-    identity = nodes.select(F.col("node").alias("i"), F.col("node").alias("j"),
-                            F.lit(1.0).alias("v"))
-    x = nodes.select("node", F.lit((1.0 - damping) / n).alias("x"))
-    for step in range(doublings):
-        step_matrix = m.unionByName(identity)
-        x = (step_matrix.join(x.withColumnRenamed("node", "j"), "j")
-             .groupBy(F.col("i").alias("node"))
-             .agg(F.sum(F.col("v") * F.col("x")).alias("x")))
-        if step + 1 < doublings:
-            m = (m.join(m.select(F.col("i").alias("j"), F.col("j").alias("k"),
-                                 F.col("v").alias("v2")), "j")
-                 .groupBy("i", F.col("k").alias("j"))
-                 .agg(F.sum(F.col("v") * F.col("v2")).alias("v"))
-                 .filter(F.col("v") > 0)).checkpoint()
-    x = x.checkpoint()
-    total = x.agg(F.sum("x")).first()[0]
-    return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))
-
-
 def coproduction_country_rank(silver: DataFrame, damping: float = 0.85) -> DataFrame:
     """Each country's damped random-walk rank in the co-production network."""
     nodes = country_nodes(silver).checkpoint()
     edges = country_edges(silver).checkpoint()
-    if nodes.count() <= SQUARING_MAX_NODES:
-        ranks = pagerank_by_squaring(nodes, edges, damping)
-    else:
-        ranks = weighted_pagerank(nodes, edges, damping)
+    ranks = weighted_pagerank(nodes, edges, damping)
     return ranks.select(F.col("node").alias("country"), "rank")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from cinelake import jobs
+from cinelake.operators.components import connected_components
 
 
 def _graph(spark, folder):
@@ -63,12 +64,13 @@ def test_rank_solves_the_random_walk(spark, sf001):
         assert abs(got[name] - r[i]) < 1e-9
 
 
-def test_squaring_and_power_iteration_agree(spark, sf001):
-    from cinelake.plans import graph
-
-    silver = jobs.silver_of(spark, sf001)
-    nodes, edges = graph.country_nodes(silver), graph.country_edges(silver)
-    a = {r.node: r.rank for r in graph.pagerank_by_squaring(nodes, edges).collect()}
-    b = {r.node: r.rank for r in graph.weighted_pagerank(nodes, edges).collect()}
-    assert set(a) == set(b)
-    assert all(abs(a[k] - b[k]) < 1e-10 for k in a)
+def test_long_chains_rings_and_lone_nodes_get_whole_components(spark):
+    chain = [(i, i + 1) for i in range(300)]
+    shuffled = [(1000 + (i * 7) % 53, 1000 + ((i + 1) * 7) % 53) for i in range(53)]
+    edges = spark.createDataFrame([*chain, *shuffled, (5, 5), (4, 5), (None, 2)], "a long, b long")
+    nodes = spark.createDataFrame([(i,) for i in [*range(301), *range(1000, 1053), 9999]],
+                                  "node long")
+    got = {r.node: r.label for r in connected_components(nodes, edges).collect()}
+    assert got == ({i: 0 for i in range(301)} | {i: 1000 for i in range(1000, 1053)}
+                   | {9999: 9999})
+    assert connected_components(nodes, edges.limit(0)).filter("node != label").count() == 0
