@@ -18,6 +18,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cinelake.llm.batches import sliced, texts_of
 from cinelake.session import ensure_checkpointing
@@ -156,7 +157,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     cuts = repeated_lines(docs, min_words).select(
         F.col("doc_id").alias("_cut_id"), F.col("version").alias("_cut_version"),
         F.col("cut").alias("_cut"))
-    schema = docs.schema.add("lines_cut", "long")
+    schema = T.StructType([*docs.schema.fields, T.StructField("lines_cut", T.LongType())])
     names = docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,6 +18,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cinelake.llm.batches import sliced, texts_of
 from cinelake.sources.tables import read_table
@@ -199,7 +200,8 @@ def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame
                 [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
                 names=["page_id", "url", "text"])
 
-    schema = rows.select("page_id", "url").schema.add("text", "string")
+    schema = T.StructType([*rows.select("page_id", "url").schema.fields,
+                           T.StructField("text", T.StringType())])
     return rows.join(templates, "host", "left").select(
         "page_id", "url", "html", "template").mapInArrow(run, schema)
 
