@@ -5,7 +5,7 @@ all documents still makes one link for each holder, not a pair for each two of t
 later document is aligned with each of the documents its lines lead to by patience diff:
 lines that occur once on both sides are the anchors, the longest run of anchors in the
 same order holds, and the gaps between anchors are filled the same way.  Blocks of
-aligned lines are deleted from the later document.
+aligned lines are deleted from the later document, and so are blocks that were moved.
 """
 
 from __future__ import annotations
@@ -95,8 +95,16 @@ def _blocks(matches: list[dict], min_words: int) -> list[int]:
     by_doc = sorted(matches, key=lambda m: m["first_id"])
     for _, group in groupby(by_doc, key=lambda m: m["first_id"]):
         own = {m["at"]: m for m in group}
-        for at in patience([(m["at"], m["first_at"], m["once"]) for m in own.values()]):
-            aligned[at] = own[at]
+        in_place = set(patience([(m["at"], m["first_at"], m["once"]) for m in own.values()]))
+        aligned |= {at: own[at] for at in in_place}
+        # What is left was moved or repeated: runs of lines that follow one another in both.
+        run: list[int] = []
+        for at in [*sorted(own.keys() - in_place), None]:
+            if run and (at != run[-1] + 1 or own[at]["first_at"] != own[run[-1]]["first_at"] + 1):
+                if sum(own[r]["words"] for r in run) >= min_words:
+                    aligned |= {r: own[r] for r in run}
+                run = []
+            run.append(at)
     cut, block = [], []
     for at in [*sorted(aligned), None]:
         if block and at != block[-1] + 1:
