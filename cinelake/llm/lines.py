@@ -135,9 +135,10 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """
     ensure_checkpointing(docs.sparkSession)
     lines = _lines(docs).checkpoint()
+    # Stored, so that the join below is free to split a line that very many documents hold.
     first = (lines.groupBy("line").agg(
         F.min(F.struct("doc_id", "at", "once")).alias("first"), F.max("doc_id").alias("last"))
-        .filter(F.col("last") > F.col("first.doc_id")).select("line", "first"))
+        .filter(F.col("last") > F.col("first.doc_id")).select("line", "first").checkpoint())
     matches = (lines.join(first, "line").filter(F.col("doc_id") > F.col("first.doc_id"))
                .groupBy("doc_id", "version").agg(F.collect_list(F.struct(
                    "at", "words", F.col("first.doc_id").alias("first_id"),
