@@ -25,6 +25,8 @@ from cinelake.sources.tables import read_table
 
 #: Fewer pages than this do not show which text belongs to the template.
 MIN_PAGES = 5
+#: Parts that the pages of one host are dealt to.
+SLICES = 32
 
 TOKEN = re.compile(r"""(?isx)
     <!--.*?(?:-->|$) | <!\[CDATA\[.*?(?:\]\]>|$)
@@ -189,8 +191,11 @@ def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame
     decoded and white space in a block becomes one space.  A null page has an empty text.
     Pages without a host are read by their own markup alone.
     """
-    templates = host_templates(pages, min_pages)
-    rows = pages.select("page_id", "url", "html", _host(F.col("url")).alias("host"))
+    # A host may hold a third of all pages: its pages go to ``SLICES`` partitions.
+    templates = host_templates(pages, min_pages).withColumn(
+        "slice", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))))
+    rows = pages.select("page_id", "url", "html", _host(F.col("url")).alias("host"),
+                        F.pmod(F.xxhash64("url", "page_id"), F.lit(SLICES)).cast("int").alias("slice"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "html"):
@@ -202,7 +207,7 @@ def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame
 
     schema = T.StructType([*rows.select("page_id", "url").schema.fields,
                            T.StructField("text", T.StringType())])
-    return rows.join(templates, "host", "left").select(
+    return rows.join(templates, ["host", "slice"], "left").select(
         "page_id", "url", "html", "template").mapInArrow(run, schema)
 
 
