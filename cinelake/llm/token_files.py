@@ -51,17 +51,21 @@ class WordTokenizer:
         self.library = Tokenizer.from_buffer(content)
         self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
         probe = "Thé, (x) Ab.*"
-        whole, parts = self._whole([probe, "thé", ",", "(x)", "ab", ".*"])[0:2]
-        ends = np.cumsum(parts)
-        if whole[:ends[0]].tolist() != whole[ends[0]:].tolist():
+        whole = self.library.encode(probe, add_special_tokens=False).ids
+        if whole != self._parts(["thé", ",", "(x)", "ab", ".*"])[0].tolist():
             raise ValueError("the tokenizer does not split words and punctuation by itself")
-        self.pieces = WordCodes(self._whole, most=600_000)
+        self.pieces = WordCodes(self._parts, most=600_000)
         self.words = WordCodes(self._words, most=600_000)
 
-    def _whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [e.ids for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
-        return (np.fromiter((i for one in ids for i in one), np.uint32),
-                np.fromiter(map(len, ids), np.int64, len(ids)))
+    def _parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of distinct parts; plain letters need no splitting and go to the model directly."""
+        plain = [p for p in parts if p.isascii() and p.isalpha()]
+        rest = [p for p in parts if not (p.isascii() and p.isalpha())]
+        found = {p: [t.id for t in self.library.model.tokenize(p)] for p in plain}
+        found |= {p: e.ids for p, e in zip(rest, self.library.encode_batch_fast(
+            rest, add_special_tokens=False))}
+        return (np.fromiter((i for p in parts for i in found[p]), np.uint32),
+                np.fromiter((len(found[p]) for p in parts), np.int64, len(parts)))
 
     def _words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of distinct words; case and punctuation variants share the ids of their parts."""
@@ -80,7 +84,7 @@ class WordTokenizer:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Flat ids of all texts, and the number of ids of each."""
-        words = [t.split(" ") for t in texts]
+        words = [t.replace("\n", " ").split(" ") for t in texts]
         ids, sizes = self.words([w for ws in words for w in ws])
         ends = np.concatenate(([0], np.cumsum(sizes)))
         return ids, np.diff(ends[np.concatenate(([0], np.cumsum([len(ws) for ws in words])))])
