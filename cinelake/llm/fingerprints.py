@@ -9,6 +9,8 @@ low bits agree by chance.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cinelake.llm.batches import with_text_columns
+from cinelake.llm.batches import sliced, texts_of
 
 SHINGLE_WORDS = 5
 BINS = 256
@@ -82,24 +84,27 @@ def minhash_codes(texts: list[str], hashes: _WordHashes | None = None) -> list[b
     return [row.tobytes() if any_ else b"" for row, any_ in zip(packed, full.any(axis=1))]
 
 
-def with_fingerprint(docs: DataFrame, column: str = "text",
-                     name: str = "fingerprint") -> DataFrame:
-    """``docs`` with the binary column ``name``, the fingerprint of the text in ``column``.
+def with_fingerprints(docs: DataFrame, names: dict[str, str]) -> DataFrame:
+    """``docs`` with binary fingerprints; ``names`` maps each text column to its new column.
 
     Whole texts are hashed, in shingles of five words split at white space.  Null texts
     and texts without words have an empty fingerprint.  Equal texts have equal
-    fingerprints.  A column that already has that name is replaced.
+    fingerprints.  Columns that already have a new name are replaced.
     """
-    def start():
-        hashes = _WordHashes()
+    new = {n.lower() for n in names.values()}
+    kept = [f for f in docs.schema.fields if f.name.lower() not in new]
 
-        def compute(texts: list[str]) -> list[pa.Array]:
-            if len(hashes) > 500_000:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = _WordHashes()
+        for batch in sliced(batches, next(iter(names)), 1 << 20):
+            if len(hashes) > 200_000:
                 hashes.clear()
-            return [pa.array(minhash_codes(texts, hashes), pa.binary())]
-        return compute
+            codes = [pa.array(minhash_codes(texts_of(batch, c), hashes), pa.binary()) for c in names]
+            yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in kept), *codes],
+                                             names=[*(f.name for f in kept), *names.values()])
 
-    return with_text_columns(docs, column, [T.StructField(name, T.BinaryType())], start)
+    return docs.mapInArrow(run, T.StructType(
+        [*kept, *(T.StructField(n, T.BinaryType()) for n in names.values())]))
 
 
 def likenesses(a: list[bytes], b: list[bytes]) -> np.ndarray:
