@@ -184,7 +184,8 @@ def score_documents(docs: DataFrame, common: list[str], weights: np.ndarray,
             owner = np.repeat(np.arange(len(texts)), counts)
             sums = np.bincount(owner, chances[numbers[2:-2] > 0], minlength=len(texts))
             means = np.divide(sums, counts, out=np.full(len(texts), np.nan), where=counts > 0)
-            return [pa.array(counts), pa.array(sums), pa.array(means, from_pandas=True)]
+            return [pa.array(counts, pa.int64()), pa.array(sums, pa.float64()),
+                    pa.array(means, pa.float64(), from_pandas=True)]
         return compute
 
     return with_text_columns(docs, column, [
