@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 # A whole number as the extract files write it: optional sign, digits, and an
 # optional ".0" tail left behind when a column was written as floating point.
-WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.0)?$"
+WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.0)?\z"
 # Plain decimal text, with an optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Calendar dates are accepted only in this exact shape.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # The names the per-year extract files carry; copies like "x (1).csv" match.
 EXTRACT_FILE_PATTERN = r"^movies_data_.*\.csv$"
 
@@ -34,7 +34,7 @@ def whole_number(c: Column | str) -> Column:
     Any other text, and values beyond 64 bits, give NULL.
     """
     c = _col(c)
-    digits = F.regexp_replace(c, r"\.0$", "")
+    digits = F.regexp_replace(c, r"\.0\z", "")
     return F.when(c.rlike(WHOLE_NUMBER_PATTERN), digits.try_cast("bigint"))
 
 
@@ -54,11 +54,14 @@ def parse_flag(c: Column | str) -> Column:
 def parse_list_text(c: Column | str) -> Column:
     """List text such as ``['A', "B's"]`` as an array of its elements.
 
-    ``[]`` gives an empty array; text that is not a list (``nan``, ``[None]``)
-    gives NULL.  Both quote styles, commas and apostrophes inside an element
+    ``[]`` gives an empty array; text that is not a list (``nan``, ``[None]``) or goes
+    on after it gives NULL.  Both quote styles, commas and apostrophes inside an element
     survive intact.
     """
-    return F.from_json(_col(c), "array<string>", {"allowSingleQuotes": "true"})
+    # Read as the only element of an outer list, since the parser ignores what follows a value.
+    outer = F.from_json(F.concat(F.lit("["), _col(c), F.lit("]")), "array<array<string>>",
+                        {"allowSingleQuotes": "true"})
+    return F.when(F.size(outer) == 1, F.get(outer, F.lit(0)))
 
 
 def strict_date(c: Column | str) -> Column:
@@ -108,8 +111,9 @@ def list_names(c: Column | str, field: str = "name") -> Column:
 
 
 def is_json_object(c: Column | str) -> Column:
-    """True when the text parses as a JSON object (not an array, scalar or truncation)."""
-    return F.json_object_keys(_col(c)).isNotNull()
+    """True when the text is one JSON object (no array, scalar or truncation, nothing after it)."""
+    alone = F.json_array_length(F.concat(F.lit("["), _col(c), F.lit("]"))) == 1
+    return F.json_object_keys(_col(c)).isNotNull() & F.coalesce(alone, F.lit(False))
 
 
 def file_base_name(c: Column | str) -> Column:

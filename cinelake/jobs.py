@@ -9,6 +9,7 @@ extract jobs is :data:`AS_OF`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from cinelake.operators.dedup import newest_rows
 from cinelake.plans import (
@@ -141,6 +142,10 @@ def country_profitability_with_codes(spark: SparkSession, data_dir: str) -> Data
         silver_of(spark, data_dir), tables.country_list(spark, data_dir))
 
 
+def country_report_with_other(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.country_report(silver_of(spark, data_dir))
+
+
 def budget_coverage_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.budget_coverage_by_year(silver_of(spark, data_dir))
 
@@ -243,11 +248,22 @@ def listing_detail_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
         landing.listing_entries(tables.listing_pages(spark, data_dir)), details)
 
 
+def _landed(rows: DataFrame) -> str:
+    """A mark of the requests that have landed: it changes when more arrive."""
+    n, mark = rows.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("request_id", "landed_at"))).first()
+    return f"{n}_{(mark or 0) & 0xFFFFFFFFFFFFFFFF:x}"
+
+
 def crawl_extract_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each crawl's per-year extract files and return the records written."""
-    out = work_dir(spark, data_dir, "crawl_extract_from_landing")
-    crawl.write_crawl_extract(spark, tables.listing_pages(spark, data_dir),
-                              _parsed_details(spark, data_dir), out)
+    """Write each crawl's per-year extract files and return the records written.
+
+    A rerun over the same landed requests resumes or reuses the files; once more requests
+    have landed, a new set of files is written.
+    """
+    listing, details = tables.listing_pages(spark, data_dir), tables.detail_responses(spark, data_dir)
+    out = (f"{work_dir(spark, data_dir, 'crawl_extract_from_landing')}/"
+           f"{_landed(listing)}-{_landed(details)}")
+    crawl.write_crawl_extract(spark, listing, _parsed_details(spark, data_dir), out)
     return crawl.read_crawl_extract(spark, out)
 
 
@@ -385,16 +401,16 @@ def _stored_silver(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
 # --- models and similarity --------------------------------------------------------------
 
 def revenue_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.revenue_regression(_stored_silver(spark, data_dir, "models"))
+    return models.revenue_regression(_stored_silver(spark, data_dir, "revenue_regression"))
 
 
 def genre_tagger_from_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggested genres, from overview words, for films whose genre list is empty."""
-    return models.genre_tags_for_untagged(_stored_silver(spark, data_dir, "models"))
+    return models.genre_tags_for_untagged(_stored_silver(spark, data_dir, "genre_tagger_from_overview"))
 
 
 def film_feature_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.feature_clusters(_stored_silver(spark, data_dir, "models"))
+    return models.feature_clusters(_stored_silver(spark, data_dir, "film_feature_clusters"))
 
 
 def overview_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.functions.columns import extract_fetch_year, file_base_name, pooled_return
+from cinelake.functions.columns import (
+    extract_fetch_year,
+    file_base_name,
+    pooled_return,
+    whole_number,
+)
 from cinelake.operators.lists import explode_elements
-from cinelake.operators.sketches import frequent_items
 
 
 def approx_distinct_films_per_year(bronze_lineage: DataFrame, lg_entries: int = 14) -> DataFrame:
@@ -39,21 +43,28 @@ def approx_budget_quantiles_by_genre(silver: DataFrame, accuracy: int = 10_000)
             .select("genre", "films", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")))
 
 
-def approx_frequent_countries(silver: DataFrame, support: float = 0.01,
-                              counters: int = 400) -> DataFrame:
-    """Countries holding at least ``support`` of all country mentions, approximately counted."""
+def approx_frequent_countries(silver: DataFrame, support: float = 0.01) -> DataFrame:
+    """Countries holding at least ``support`` of all country mentions, approximately counted.
+
+    One frequent-items sketch of bounded size sees every mention once.  The bar lies at three
+    quarters of ``support``, so that the sketch's error drops no country.
+    """
     mentions = explode_elements(silver, "production_countries", "country", [])
-    return frequent_items(mentions, "country", support, counters) \
-        .select(F.col("item").alias("country"), F.col("approx_count"))
+    top = mentions.agg(F.expr(f"approx_top_k(country, {int(2 / support)}, 10000)").alias("top"),
+                       F.count("country").alias("total"))
+    return (top.select("total", F.inline("top").alias("country", "approx_count"))
+            .filter(F.col("country").isNotNull()
+                    & (F.col("approx_count") >= F.lit(0.75 * support) * F.col("total")))
+            .select("country", "approx_count"))
 
 
 def sample_films(extract_rows: DataFrame, fraction: float, seed: int = 17) -> DataFrame:
-    """Keep every extract row of a seeded random sample of films (by hashed id text).
+    """Keep every extract row of a seeded random sample of films (by hashed id).
 
     Sampling whole films (all their copies) keeps the cleaning rules exact on
     the sample, and the filter runs before any shuffle.
     """
-    bucket = F.pmod(F.xxhash64(F.lit(seed), F.trim(F.col("id"))), F.lit(1_000_000))
+    bucket = F.pmod(F.xxhash64(F.lit(seed), whole_number("id")), F.lit(1_000_000))
     return extract_rows.filter(bucket < F.lit(int(round(fraction * 1_000_000))))
 
 

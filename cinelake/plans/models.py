@@ -63,7 +63,7 @@ def revenue_regression(silver: DataFrame, test_modulus: int = 5,
 
 # --- genre tagging -------------------------------------------------------------
 
-def genre_tagger(silver: DataFrame, features: int = 1 << 16) -> tuple:
+def genre_tagger(silver: DataFrame, features: int = 1 << 18) -> tuple:
     """Train a genre model on overviews; return (fitted pipeline, genre names by label).
 
     Each (film, genre) pair is one training row, so a film with three genres
@@ -134,8 +134,7 @@ def _assign(df: DataFrame, cols: list[str], centers: list[list[float]]) -> DataF
     return df.withColumn("cluster", F.array_min(dists)["k"])
 
 
-def feature_clusters(silver: DataFrame, k: int = 8, seed: int = 7,
-                     max_refine: int = 50) -> DataFrame:
+def feature_clusters(silver: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
     """Cluster films into ``k`` groups of similar standardised features.
 
     Spark ML's k-means gives the start; Lloyd rounds (assign to the nearest
@@ -161,7 +160,7 @@ def feature_clusters(silver: DataFrame, k: int = 8, seed: int = 7,
     model = km.fit(VectorAssembler(inputCols=zcols, outputCol="v").transform(points))
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     assigned = _assign(points, zcols, centers).checkpoint()
-    for _ in range(max_refine):
+    while True:
         means = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in zcols]) \
             .orderBy("cluster").collect()
         centers = [[float(m[c]) for c in zcols] for m in means]

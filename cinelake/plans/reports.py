@@ -91,6 +91,20 @@ def country_totals(silver: DataFrame, empty_label: str | None = None) -> DataFra
         "total_movies")
 
 
+def country_report(silver: DataFrame, empty_label: str = "Other") -> DataFrame:
+    """Every country's films and pooled return with its place by either; films that list no
+    country count under ``empty_label``.
+
+    The ranks number the few countries, after all films are summed up.
+    """
+    by_count = Window.orderBy(F.col("total_movies").desc(), "country")
+    by_return = Window.orderBy(F.col("profit_percentage").desc_nulls_last(), "country")
+    return country_totals(silver, empty_label).select(
+        "country", "total_movies", "total_budget", "total_revenue", "profit", "profit_percentage",
+        F.row_number().over(by_count).alias("count_rank"),
+        F.row_number().over(by_return).alias("return_rank"))
+
+
 # --- further reports --------------------------------------------------------
 
 def country_films_by_year(silver: DataFrame) -> DataFrame:

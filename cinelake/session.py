@@ -46,7 +46,8 @@ def work_dir(spark: SparkSession, data_dir: str, job: str) -> str:
     Reruns of the same job over the same input reuse (and overwrite) it, so
     repeated runs replace their outputs instead of appending.
     """
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    place = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
+    tag = hashlib.sha1(place.encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/cinelake/{tag}/{job}"
 
 

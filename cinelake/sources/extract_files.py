@@ -9,9 +9,10 @@ quotes, commas and newlines, so files are parsed as multi-line CSV; each file
 is then read by one task, which is also what keeps record numbers exact.
 
 Files whose header lists the sixteen columns in the usual order are scanned
-together in one pass.  A file with the same columns in another order is read
-on its own and aligned by column name.  Files that cannot be read, are empty
-or lack a column are reported as skipped; the load goes on without them.
+together in one pass.  A file with another header is read on its own and aligned by
+column name: a missing column is NULL, an unknown one is left out.  Files that cannot be
+read, are empty or have none of the columns are reported as skipped; the load goes on
+without them.
 """
 
 from __future__ import annotations
@@ -86,10 +87,12 @@ def read_extract_files(spark: SparkSession, folder: str,
         except Exception:  # unreadable or empty file
             skipped.append(path)
             continue
-        if sorted(own.columns) != sorted(EXTRACT_COLUMNS) or own.limit(1).count() == 0:
+        if not set(EXTRACT_COLUMNS) & set(own.columns) or own.limit(1).count() == 0:
             skipped.append(path)
             continue
-        parts.append(_with_lineage(own.select(*EXTRACT_COLUMNS)))
+        parts.append(_with_lineage(own.select(*(
+            F.col(c) if c in own.columns else F.lit(None).cast("string").alias(c)
+            for c in EXTRACT_COLUMNS))))
         read.append(path)
     rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     return ExtractFiles(rows, sorted(read), skipped)

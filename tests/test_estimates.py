@@ -63,15 +63,6 @@ def test_frequent_countries_guarantees(spark, sf001):
         assert abs(a - exact[c]) <= 0.005 * m
 
 
-def test_frequent_items_with_few_counters_keeps_bounds(spark):
-    # Made-up skewed mentions: one item holds a third of all rows.
-    rows = [("hot",)] * 300 + [(f"k{i % 40}",) for i in range(600)]
-    df = spark.createDataFrame(rows, "item string").repartition(4)
-    from cinelake.operators.sketches import frequent_items
-
-    got = {r.item: r.approx_count for r in frequent_items(df, "item", 0.1, 30).collect()}
-    assert "hot" in got and 300 - 900 / 31 <= got["hot"] <= 300
-
 
 def test_sample_of_everything_is_exact(spark, sf001):
     extracts = tables.film_extracts(spark, sf001)

@@ -42,9 +42,13 @@ def test_folder_of_extract_files(spark):
            [[_row(4, "Other")[c] for c in reordered]])
     _write(os.path.join(run, "movies_data_2018.csv.tmp"), EXTRACT_COLUMNS, [])
     open(os.path.join(run, "movies_data_2017.csv"), "w").close()
+    other = [c for c in EXTRACT_COLUMNS if c != "video"] + ["tagline"]
+    _write(os.path.join(run, "movies_data_2016.csv"), other,
+           [[(_row(5, "Wide") | {"tagline": "extra"})[c] for c in other]])
     got = read_extract_files(spark, root)
     rows = {r.id: r for r in got.rows.collect()}
-    assert set(rows) == {"1", "2", "3", "4"}
+    assert set(rows) == {"1", "2", "3", "4", "5"}
+    assert rows["5"].title == "Wide" and rows["5"].video is None
     assert [rows[k].line_no for k in ("1", "2", "3")] == [2, 3, 4]
     assert rows["2"].overview == "line one\nline two, with comma"
     assert rows["2"].title == 'Quote "q"'
@@ -54,5 +58,5 @@ def test_folder_of_extract_files(spark):
     assert any(p.endswith("movies_data_2017.csv") for p in got.skipped)
     assert not any(p.endswith(".tmp") for p in got.read + got.skipped)
     films = silver.silver_films(got.rows, jobs.AS_OF)
-    assert {r.id for r in films.collect()} == {1, 2, 4}
-    assert bronze.bronze_snapshot(got.rows, jobs.AS_OF).count() == 4
+    assert {r.id for r in films.collect()} == {1, 2, 4, 5}
+    assert bronze.bronze_snapshot(got.rows, jobs.AS_OF).count() == 5

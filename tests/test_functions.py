@@ -102,3 +102,11 @@ def test_json_object_check(session):
     vals = ['{"a": 1}', "[1, 2]", "null", '{"a": ', "", None, '"text"']
     assert _apply(session, C.is_json_object, vals) == [
         True, False, False, False, False, False, False]
+
+
+def test_text_after_a_value_spoils_it(spark):
+    # Made-up cells with something after the number, list or object.
+    rows = spark.createDataFrame([("12\n", "['A'] junk", '{"id": 3} junk'), ("12.0", "['A', \"B's\"]", '{"id": 3}')],
+                                 "n string, l string, o string")
+    got = rows.select(C.whole_number("n"), C.parse_list_text("l"), C.is_json_object("o")).collect()
+    assert [tuple(r) for r in got] == [(None, None, False), (12, ["A", "B's"], True)]
