@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -86,7 +87,7 @@ class WordCodes:
         """Flat codes of ``words`` in order, and the number of codes of each word."""
         if len(self.at) > self.most:
             self._clear()
-        if missing := list(set(words) - self.at.keys()):
+        if missing := list(filterfalse(self.at.__contains__, set(words))):
             codes, counts = self.encode(missing)
             self.at.update(zip(missing, range(len(self.at), len(self.at) + len(missing))))
             self.starts = np.concatenate((self.starts, len(self.codes) + np.cumsum(counts) - counts))

@@ -20,6 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyarrow import fs
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cinelake.llm.batches import WordCodes, sliced, texts_of, tokenizer_file
+from cinelake.llm.batches import WordCodes, ranges, sliced, texts_of, tokenizer_file
 from cinelake.session import checkpoint_root
 from cinelake.sources.tables import read_table
 
@@ -49,7 +50,8 @@ class WordTokenizer:
     def __init__(self, content: bytes):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.library = Tokenizer.from_buffer(content)
-        self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
+        special = [re.escape(t.content) for t in self.library.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(special) or "(?!)")
         probe = "Thé, (x) Ab.*"
         whole = self.library.encode(probe, add_special_tokens=False).ids
         if whole != self._parts(["thé", ",", "(x)", "ab", ".*"])[0].tolist():
@@ -72,7 +74,7 @@ class WordTokenizer:
         parts, counts = [], []
         for word in words:
             match = PLAIN.fullmatch(word)
-            if match and not any(s in word for s in self.special):
+            if match and not self.special.search(word):
                 own = [p for p in (match[1].lower(), match[2]) if p]
             else:
                 own = [word]
@@ -84,10 +86,16 @@ class WordTokenizer:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Flat ids of all texts, and the number of ids of each."""
-        words = [t.replace("\n", " ").split(" ") for t in texts]
-        ids, sizes = self.words([w for ws in words for w in ws])
-        ends = np.concatenate(([0], np.cumsum(sizes)))
-        return ids, np.diff(ends[np.concatenate(([0], np.cumsum([len(ws) for ws in words])))])
+        lines = pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " ")
+        words = pc.split_pattern(lines, " ")
+        # Most words repeat: only the distinct ones become Python strings.
+        coded = words.flatten().dictionary_encode()
+        ids, sizes = self.words(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
+        at = coded.indices.to_numpy()
+        own = sizes[at]
+        ends = np.concatenate(([0], np.cumsum(own)))
+        per_text = np.diff(ends[words.offsets.to_numpy()])
+        return ids[ranges((np.cumsum(sizes) - sizes)[at], own)], per_text
 
 
 @lru_cache(maxsize=1)
