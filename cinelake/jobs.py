@@ -18,6 +18,7 @@ from cinelake.plans import (
     estimates,
     graph,
     landing,
+    losses,
     merge,
     models,
     profiling,
@@ -279,6 +280,13 @@ def crawl_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
                                    _parsed_details(spark, data_dir))
 
 
+def refresh_loss_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many pages, lookups, bodies and rows every stage up to Silver loses, and why."""
+    return losses.refresh_loss_totals(tables.listing_pages(spark, data_dir),
+                                      tables.detail_responses(spark, data_dir),
+                                      tables.film_extracts(spark, data_dir))
+
+
 # --- audits ----------------------------------------------------------------------
 
 def _bronze_lineage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,15 +81,22 @@ def bronze_cast_failures(extracts: DataFrame) -> DataFrame:
     return wide.select(F.inline(entries))
 
 
+REJECTION_REASONS = ("missing_id", "missing_title", "bad_release_date", "missing_release_date")
+
+
+def rejection_reason() -> F.Column:
+    """The first Silver rule that a Bronze row fails, NULL for a valid row."""
+    date_ok = strict_date("release_date").isNotNull()
+    return (F.when(F.col("id").isNull(), "missing_id")
+            .when(F.col("title").isNull(), "missing_title")
+            .when(F.col("release_date").isNotNull() & ~date_ok, "bad_release_date")
+            .when(F.col("release_date").isNull(), "missing_release_date"))
+
+
 def silver_rejected_rows(bronze_lineage: DataFrame) -> DataFrame:
     """Read rows that Silver validation drops, each with its first failed rule."""
-    date_ok = strict_date("release_date").isNotNull()
-    reason = (F.when(F.col("id").isNull(), "missing_id")
-              .when(F.col("title").isNull(), "missing_title")
-              .when(F.col("release_date").isNotNull() & ~date_ok, "bad_release_date")
-              .when(F.col("release_date").isNull(), "missing_release_date"))
     return (bronze_lineage.select("file_name", "line_no", "id", "title", "release_date",
-                                  reason.alias("reason"))
+                                  rejection_reason().alias("reason"))
             .filter(F.col("reason").isNotNull()))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cinelake.plans.landing import crawl_details, listing_entries, walked_pages
 from cinelake.schemas import DETAIL_RECORD_COLUMNS
-from cinelake.sources.files import read_csv_files, write_csv_by
+from cinelake.sources.files import write_csv_by
 from cinelake.sources.paths import path_exists
 
 FIRST_YEAR, LAST_YEAR = 1970, 2024
@@ -194,6 +194,10 @@ def write_crawl_extract(spark: SparkSession, listing: DataFrame, parsed_details:
             rows = capped if len(batch) == len(plan) else capped.join(
                 keys.select("crawl_id", "fetch_year"), ["crawl_id", "fetch_year"], "left_semi")
             write_csv_by(rows, f"{out_dir}/data", ["crawl_id", "fetch_year"])
+            # CSV cannot tell every text from a missing one; this copy can.
+            (rows.repartition("crawl_id", "fetch_year").write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("crawl_id", "fetch_year")
+             .parquet(f"{out_dir}/records"))
             tag = f"{batch[0][0]}_{batch[0][1]}_{len(batch)}"
             keys.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/_manifest/batch={tag}")
             wrote += [(c, y) for c, y, _ in batch]
@@ -207,19 +211,18 @@ def write_crawl_extract(spark: SparkSession, listing: DataFrame, parsed_details:
         done.unpersist()
 
 
-EXTRACT_FILE_SCHEMA = (
-    "page int, pos int, adult boolean, budget bigint, genres string, id bigint, "
-    "overview string, popularity float, production_countries string, "
-    "release_date string, revenue bigint, runtime bigint, spoken_languages string, "
+EXTRACT_SCHEMA = (
+    "page int, pos int, adult boolean, budget bigint, genres array<string>, id bigint, "
+    "overview string, popularity float, production_countries array<string>, "
+    "release_date string, revenue bigint, runtime bigint, spoken_languages array<string>, "
     "status string, title string, video boolean, vote_average float, vote_count bigint, "
     "crawl_id bigint, fetch_year int"
 )
 
 
 def read_crawl_extract(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Read back the per-year extract files of a folder, lists parsed to arrays."""
-    raw = read_csv_files(spark, f"{out_dir}/data", EXTRACT_FILE_SCHEMA)
-    lists = {c: F.from_json(c, "array<string>") for c in
-             ("genres", "production_countries", "spoken_languages")}
-    return raw.withColumns(lists).select(*EXTRACT_KEY, *DETAIL_RECORD_COLUMNS)
-
+    """The records of a folder's per-year extract files, from the exact copy beside them."""
+    if not path_exists(spark, f"{out_dir}/records"):
+        return spark.createDataFrame([], EXTRACT_SCHEMA).select(*EXTRACT_KEY, *DETAIL_RECORD_COLUMNS)
+    return spark.read.schema(EXTRACT_SCHEMA).parquet(f"{out_dir}/records") \
+        .select(*EXTRACT_KEY, *DETAIL_RECORD_COLUMNS)

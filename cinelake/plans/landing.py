@@ -16,6 +16,7 @@ from cinelake.operators.dedup import first_per_key, latest_per_key
 from cinelake.schemas import DETAIL_BODY_SCHEMA, DETAIL_RECORD_COLUMNS, LISTING_BODY_SCHEMA
 
 LIST_FIELDS = ("genres", "production_countries", "spoken_languages")
+TEXT_FIELDS = ("overview", "release_date", "status", "title")
 
 
 # --- listing pages ------------------------------------------------------------
@@ -73,14 +74,30 @@ def flatten_listing_pages(listing: DataFrame) -> DataFrame:
 # --- detail responses -----------------------------------------------------------
 
 def detail_record_columns(j: F.Column) -> list[F.Column]:
-    """The typed detail record fields of a parsed body, list fields as name arrays."""
+    """The typed detail record fields of a parsed body, list fields as name arrays.
+
+    A field of another JSON type than its column is NULL.
+    """
     out = []
     for c in DETAIL_RECORD_COLUMNS:
         field = j.getField(c)
-        out.append((list_names(field) if c in LIST_FIELDS else field).alias(c))
+        if c in LIST_FIELDS:
+            field = list_names(field)
+        elif c in TEXT_FIELDS:
+            field = F.when(F.schema_of_variant(field) == "STRING",
+                           F.try_variant_get(field, "$", "string"))
+        out.append(field.alias(c))
     return out
 
 
+def typed_records(details: DataFrame) -> DataFrame:
+    """The typed record in the body of each response, with its request, crawl and film."""
+    j = F.from_json("body", DETAIL_BODY_SCHEMA, {"allowNonNumericNumbers": "false"})
+    return (details.select("request_id", "crawl_id", "film_id", "fetched_at", j.alias("j"))
+            .select("request_id", "crawl_id", "film_id", "fetched_at",
+                    *detail_record_columns(F.col("j"))))
+
+
 def parse_detail_responses(details: DataFrame,
                            observation: Observation | None = None) -> DataFrame:
     """One typed row per distinct successful request whose body is a JSON object.
@@ -96,11 +113,7 @@ def parse_detail_responses(details: DataFrame,
         rows = rows.observe(observation,
                             F.count_if(~ok).alias("non_200"),
                             F.count_if(ok & ~parseable).alias("unparseable"))
-    kept = rows.filter(ok & parseable).dropDuplicates(["request_id"])
-    j = F.from_json("body", DETAIL_BODY_SCHEMA)
-    return (kept.select("request_id", "crawl_id", "film_id", "fetched_at", j.alias("j"))
-            .select("request_id", "crawl_id", "film_id", "fetched_at",
-                    *detail_record_columns(F.col("j"))))
+    return typed_records(rows.filter(ok & parseable).dropDuplicates(["request_id"]))
 
 
 def parse_detail_bodies(details: DataFrame) -> DataFrame:
@@ -111,11 +124,7 @@ def parse_detail_bodies(details: DataFrame) -> DataFrame:
     the de-duplication saves a shuffle of whole bodies.
     """
     ok = (F.col("http_status") == 200) & is_json_object("body")
-    j = F.from_json("body", DETAIL_BODY_SCHEMA)
-    return (details.filter(ok)
-            .select("request_id", "crawl_id", "film_id", "fetched_at", j.alias("j"))
-            .select("request_id", "crawl_id", "film_id", "fetched_at",
-                    *detail_record_columns(F.col("j"))))
+    return typed_records(details.filter(ok))
 
 
 def latest_detail_per_film(parsed: DataFrame) -> DataFrame:

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from cinelake.operators.dedup import latest_per_key
 from cinelake.schemas import SILVER_COLUMNS
-from cinelake.sources.paths import child_dirs
+from cinelake.sources.paths import child_dirs, complete_dirs
 
 
 def current_version(spark: SparkSession, table_dir: str) -> str | None:
-    versions = [d for d in child_dirs(spark, table_dir) if d.startswith("v=")]
+    """The newest version whose write was finished."""
+    versions = complete_dirs(spark, table_dir, "v=")
     return f"{table_dir}/{versions[-1]}" if versions else None
 
 

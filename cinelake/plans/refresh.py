@@ -3,9 +3,10 @@
 Landed extract rows → Bronze snapshot (with its CSV export and file report)
 → Silver → the seven catalogue reports.  Every output is written with
 overwrite, so a rerun replaces instead of appending.  After an output is
-stored, a small done-marker records the input fingerprint and ``as_of`` it
+stored, a small marker records the input fingerprint and ``as_of`` it
 was built from; a run started again after a stop skips the outputs whose
-marker matches and rebuilds the rest, so no output is ever stored twice.
+marker matches and rebuilds the rest, so no output is ever stored twice.  The
+marker is reset before its output is replaced, so a half-written output is rebuilt.
 Reports read the stored Silver table, so Silver is computed once per run.
 """
 
@@ -76,9 +77,12 @@ def _is_done(spark: SparkSession, out_dir: str, name: str, fingerprint: str) ->
     return marker is not None and marker.get("fingerprint") == fingerprint
 
 
-def _mark_done(spark: SparkSession, out_dir: str, name: str, fingerprint: str,
-               rows: int) -> None:
-    """Record a stored output with one small file, written through Hadoop's FileSystem."""
+def _mark(spark: SparkSession, out_dir: str, name: str, fingerprint: str | None,
+          rows: int = 0) -> None:
+    """Record a stored output with one small file, written through Hadoop's FileSystem.
+
+    Without a fingerprint, the output counts as unfinished.
+    """
     hpath, fs = _fs(spark, _marker(out_dir, name))
     stream = fs.create(hpath, True)
     try:
@@ -126,7 +130,8 @@ def refresh_catalog(spark: SparkSession, extracts: DataFrame, as_of: str, out_di
             break
         if not rebuild and _is_done(spark, out_dir, name, fingerprint):
             continue
-        _mark_done(spark, out_dir, name, fingerprint, step())
+        _mark(spark, out_dir, name, None)
+        _mark(spark, out_dir, name, fingerprint, step())
     return stored_outputs(spark, out_dir)
 
 
@@ -135,6 +140,6 @@ def stored_outputs(spark: SparkSession, out_dir: str) -> DataFrame:
     rows = []
     for name in OUTPUTS:
         marker = _read_marker(spark, out_dir, name)
-        if marker is not None:
+        if marker is not None and marker["fingerprint"]:
             rows.append((marker["output"], int(marker["row_count"])))
     return spark.createDataFrame(rows, "output string, row_count bigint")

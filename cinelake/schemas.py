@@ -14,6 +14,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampType,
+    VariantType,
 )
 
 # The sixteen record fields in the header order of a per-year extract file.
@@ -87,21 +88,22 @@ COMPARED_COLUMNS = [
 
 _NAMED = ArrayType(StructType([StructField("name", StringType())]))
 
-# The fields of a detail response body that the catalogue keeps.
+# The fields of a detail response body that the catalogue keeps.  Text fields are variants,
+# which remember whether the body really held text.
 DETAIL_BODY_SCHEMA = StructType([
     StructField("adult", BooleanType()),
     StructField("budget", LongType()),
     StructField("genres", _NAMED),
     StructField("id", LongType()),
-    StructField("overview", StringType()),
+    StructField("overview", VariantType()),
     StructField("popularity", FloatType()),
     StructField("production_countries", _NAMED),
-    StructField("release_date", StringType()),
+    StructField("release_date", VariantType()),
     StructField("revenue", LongType()),
     StructField("runtime", LongType()),
     StructField("spoken_languages", _NAMED),
-    StructField("status", StringType()),
-    StructField("title", StringType()),
+    StructField("status", VariantType()),
+    StructField("title", VariantType()),
     StructField("video", BooleanType()),
     StructField("vote_average", FloatType()),
     StructField("vote_count", LongType()),

@@ -13,6 +13,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def complete_dirs(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Child folders named ``prefix...`` whose Spark write was finished."""
+    return [d for d in child_dirs(spark, path)
+            if d.startswith(prefix) and path_exists(spark, f"{path}/{d}/_SUCCESS")]
+
+
 def child_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly under ``path`` (empty when it does not exist)."""
     if not path_exists(spark, path):

@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.functions.columns import is_json_object
-from cinelake.plans.landing import detail_record_columns
-from cinelake.schemas import DETAIL_BODY_SCHEMA, DETAIL_RESPONSE_SCHEMA
-from cinelake.sources.paths import child_dirs
+from cinelake.plans.landing import typed_records
+from cinelake.schemas import DETAIL_RESPONSE_SCHEMA
+from cinelake.sources.paths import complete_dirs
 from cinelake.streaming.common import file_stream, read_batches, run_available, write_batch
 
 PARSED_SCHEMA = (
@@ -34,13 +34,6 @@ DEAD_LETTER_SCHEMA = ("request_id bigint, crawl_id bigint, film_id bigint, http_
                       "body string, fetched_at timestamp, landed_at timestamp")
 
 
-def _parse(rows: DataFrame) -> DataFrame:
-    j = F.from_json("body", DETAIL_BODY_SCHEMA)
-    return (rows.select("request_id", "crawl_id", "film_id", "fetched_at", j.alias("j"))
-            .select("request_id", "crawl_id", "film_id", "fetched_at",
-                    *detail_record_columns(F.col("j"))))
-
-
 def run_detail_landing(spark: SparkSession, landing: str, out_dir: str,
                        max_files_per_trigger: int | None = None,
                        dedup_horizon: str | None = None) -> None:
@@ -61,7 +54,7 @@ def run_detail_landing(spark: SparkSession, landing: str, out_dir: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn("_ok", is_json_object("body")).persist()
-        write_batch(_parse(batch.filter("_ok")), f"{out_dir}/details", batch_id)
+        write_batch(typed_records(batch.filter("_ok")), f"{out_dir}/details", batch_id)
         write_batch(batch.filter(~F.col("_ok")).drop("_ok"), f"{out_dir}/dead_letter", batch_id)
         batch.unpersist()
 
@@ -87,8 +80,7 @@ def _state_schema() -> str:
 
 
 def _batches(spark: SparkSession, folder: str, prefix: str) -> list[int]:
-    return sorted(int(d[len(prefix):]) for d in child_dirs(spark, folder)
-                  if d.startswith(prefix))
+    return sorted(int(d[len(prefix):]) for d in complete_dirs(spark, folder, prefix))
 
 
 def _newest_per_film(rows: DataFrame) -> DataFrame:
@@ -127,7 +119,7 @@ def run_latest_film_state(spark: SparkSession, landing: str, out_dir: str,
     rewrites its own output.
     """
     raw = file_stream(spark, landing, DETAIL_RESPONSE_SCHEMA, max_files_per_trigger)
-    parsed = _parse(raw.filter((F.col("http_status") == 200) & is_json_object("body"))) \
+    parsed = typed_records(raw.filter((F.col("http_status") == 200) & is_json_object("body"))) \
         .filter(F.col("id").isNotNull())
     newest = _newest_per_film(parsed.select(*STATE_COLUMNS))
 

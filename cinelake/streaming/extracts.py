@@ -1,13 +1,11 @@
 """Bronze ingest of extract files as they land.
 
-The landing folder receives files of extract rows (one landed CSV file's
-rows arrive together).  Each micro-batch types the rows of the files it
-took exactly as the batch Bronze load does, stamps them with the batch's
-load date, and replaces the stored rows of those files: the table is
-partitioned by source file name and written with dynamic partition
-overwrite, so a file landing again under the same name with a later file
-time replaces its earlier rows, and a replayed batch rewrites the same
-partitions.  Files outside the extract name pattern are skipped.
+Each micro-batch types the rows it took exactly as the batch Bronze load does,
+stamps them with the batch's load date and stores them under its batch number, so a
+replayed batch rewrites its own rows.  The rows of one extract file may land in
+several parts and batches; they share the file's time.  Readers keep the rows of
+the latest time of each file name, so a file that lands again replaces its earlier
+rows.  Files outside the extract name pattern are skipped.
 """
 
 from __future__ import annotations
@@ -16,11 +14,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cinelake.plans.bronze import bronze_with_lineage
 from cinelake.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, EXTRACT_ROW_SCHEMA
-from cinelake.sources.paths import path_exists
-from cinelake.streaming.common import file_stream, run_available
+from cinelake.streaming.common import file_stream, read_batches, run_available, write_batch
+
+STORED_SCHEMA = StructType([*EXTRACT_ROW_SCHEMA.fields[:3], *BRONZE_SCHEMA.fields])
 
 
 def run_bronze_ingest(spark: SparkSession, landing: str, out_dir: str,
@@ -30,20 +30,13 @@ def run_bronze_ingest(spark: SparkSession, landing: str, out_dir: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         load_date = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d")
-        # Within a batch, only the newest landing of each file counts.
-        newest = (batch.groupBy("file_name").agg(F.max("file_time").alias("file_time")))
-        rows = batch.join(newest, ["file_name", "file_time"], "left_semi")
-        typed = bronze_with_lineage(rows, load_date)
-        (typed.repartition("file_name").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("file_name").parquet(f"{out_dir}/bronze"))
+        write_batch(bronze_with_lineage(batch, load_date), f"{out_dir}/bronze", batch_id)
 
     run_available(stream, f"{out_dir}/_checkpoint", handle)
 
 
 def read_streamed_bronze(spark: SparkSession, out_dir: str) -> DataFrame:
-    path = f"{out_dir}/bronze"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], BRONZE_SCHEMA)
-    return spark.read.parquet(path).select(*BRONZE_COLUMNS)
-
+    """The Bronze rows of the latest landing of every extract file."""
+    stored = read_batches(spark, f"{out_dir}/bronze", STORED_SCHEMA)
+    latest = stored.groupBy("file_name").agg(F.max("file_time").alias("file_time"))
+    return stored.join(latest, ["file_name", "file_time"], "left_semi").select(*BRONZE_COLUMNS)
