@@ -270,8 +270,8 @@ def crawl_extract_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_rows_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     listing = tables.listing_pages(spark, data_dir)
-    records = crawl.crawl_records(landing.listing_entries(listing),
-                                  _parsed_details(spark, data_dir))
+    records = crawl.with_usable_detail(crawl.listed_films(landing.listing_entries(listing)),
+                                       _parsed_details(spark, data_dir))
     return crawl.extract_rows_per_year(listing, records)
 
 

@@ -25,17 +25,37 @@ FIRST_YEAR, LAST_YEAR = 1970, 2024
 RECORD_CAP = 106_632
 
 EXTRACT_KEY = ["crawl_id", "fetch_year", "page", "pos"]
+FILM_YEAR = ["crawl_id", "film_id", "fetch_year"]
 
 
-def crawl_records(entries: DataFrame, parsed_details: DataFrame,
-                  first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> DataFrame:
-    """Every listed occurrence in the year range that has a detail, before the cap."""
-    occ = entries.filter(F.col("fetch_year").between(first_year, last_year)) \
+def listed_films(entries: DataFrame, first_year: int = FIRST_YEAR,
+                 last_year: int = LAST_YEAR) -> DataFrame:
+    """Every listed occurrence in the year range: its place and its film."""
+    return entries.filter(F.col("fetch_year").between(first_year, last_year)) \
         .select(*EXTRACT_KEY, F.col("id").alias("film_id"))
-    det = crawl_details(parsed_details).select("crawl_id", "film_id",
-                                               *DETAIL_RECORD_COLUMNS)
-    return occ.join(det, ["crawl_id", "film_id"], "inner") \
-        .select(*EXTRACT_KEY, *DETAIL_RECORD_COLUMNS)
+
+
+def with_usable_detail(listed: DataFrame, parsed_details: DataFrame,
+                       how: str = "left_semi") -> DataFrame:
+    """Listed occurrences whose crawl has a detail for the film (``left_anti``: has none).
+
+    A film pinned to every page fills a large share of the listing.  It is looked up once
+    for each crawl and year, and its occurrences are then matched year by year.
+    """
+    have = parsed_details.select("crawl_id", "film_id")
+    found = listed.select(*FILM_YEAR).distinct().join(have, ["crawl_id", "film_id"], how)
+    return listed.join(found, FILM_YEAR, "left_semi")
+
+
+def with_details(listed: DataFrame, parsed_details: DataFrame) -> DataFrame:
+    """Each listed occurrence with the detail record its crawl uses for the film.
+
+    As in :func:`with_usable_detail`, records are first spread over the years that list
+    the film, so that no task holds all occurrences of a pinned one.
+    """
+    det = crawl_details(parsed_details).select("crawl_id", "film_id", *DETAIL_RECORD_COLUMNS)
+    by_year = listed.select(*FILM_YEAR).distinct().join(det, ["crawl_id", "film_id"])
+    return listed.join(by_year, FILM_YEAR).select(*EXTRACT_KEY, *DETAIL_RECORD_COLUMNS)
 
 
 def year_allowance(records: DataFrame, cap: int,
@@ -61,14 +81,14 @@ def apply_cap(records: DataFrame, cap: int,
               already_written: DataFrame | None = None) -> DataFrame:
     """Keep the first ``cap`` records of each crawl (newest year first, page, pos).
 
-    Years wholly inside the cap pass through as they are, with no further
+    ``records`` are places in the listing; their details are joined after the cut.  Years wholly inside the cap pass through as they are, with no further
     shuffle; only the rows of the one boundary year of a crawl are ranked,
     inside their own crawl-year partition.
     """
     allow = year_allowance(records, cap, already_written) \
         .select("crawl_id", "fetch_year", "n", "allowed")
     tagged = records.join(allow, ["crawl_id", "fetch_year"], "inner")
-    cols = [*EXTRACT_KEY, *DETAIL_RECORD_COLUMNS]
+    cols = records.columns
     whole = tagged.filter(F.col("allowed") == F.col("n")).select(*cols)
     boundary = tagged.filter((F.col("allowed") > 0) & (F.col("allowed") < F.col("n")))
     in_year = Window.partitionBy("crawl_id", "fetch_year").orderBy("page", "pos")
@@ -80,15 +100,17 @@ def apply_cap(records: DataFrame, cap: int,
 def crawl_extract(listing: DataFrame, parsed_details: DataFrame, cap: int = RECORD_CAP,
                   first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> DataFrame:
     """The capped extract records of every crawl."""
-    records = crawl_records(listing_entries(listing), parsed_details, first_year, last_year)
-    return apply_cap(records, cap)
+    listed = listed_films(listing_entries(listing), first_year, last_year)
+    kept = apply_cap(with_usable_detail(listed, parsed_details), cap)
+    return with_details(kept, parsed_details)
 
 
 def extract_rows_per_year(listing: DataFrame, records: DataFrame, cap: int = RECORD_CAP,
                           first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> DataFrame:
     """Records written per crawl and fetch year, for every year the crawl walks.
 
-    ``records`` are a crawl's records before the cap (:func:`crawl_records`).
+    ``records`` are the places in the listing that have a detail, before the cap
+    (:func:`with_usable_detail`).
     The rows the cap keeps in a year are its allowance, so the report comes
     from the per-year counts alone and the capped rows are never built.
     Years are walked newest first, and the walk ends with the year in which
@@ -112,19 +134,20 @@ def extract_rows_per_year(listing: DataFrame, records: DataFrame, cap: int = REC
 
 def crawl_loss_report(listing: DataFrame, parsed_details: DataFrame) -> DataFrame:
     """Per crawl and fetch year: pages taken and lost, listed films and failed lookups."""
-    pages = walked_pages(listing)
-    page_counts = pages.groupBy("crawl_id", "fetch_year").agg(
+    page_counts = walked_pages(listing).groupBy("crawl_id", "fetch_year").agg(
         F.count_if("taken").alias("pages_taken"),
         F.count_if(~F.col("taken")).alias("pages_lost"))
-    entries = (pages.filter("taken")
-               .select("crawl_id", "fetch_year", F.explode("results.id").alias("film_id")))
+    # Occurrences are counted first, so a pinned film is one row for each crawl and year.
+    films = (listing_entries(listing)
+             .groupBy("crawl_id", "fetch_year", F.col("id").alias("film_id"))
+             .agg(F.count(F.lit(1)).alias("n")))
     # Only whether a usable detail exists matters here, not which one.
     have = parsed_details.select("crawl_id", "film_id").distinct() \
         .withColumn("_found", F.lit(True))
-    listed = (entries.join(have, ["crawl_id", "film_id"], "left")
+    listed = (films.join(have, ["crawl_id", "film_id"], "left")
               .groupBy("crawl_id", "fetch_year")
-              .agg(F.count(F.lit(1)).alias("listed"),
-                   F.count_if(F.col("_found").isNull()).alias("details_missing")))
+              .agg(F.sum("n").alias("listed"),
+                   F.sum(F.when(F.col("_found").isNull(), F.col("n"))).alias("details_missing")))
     return (page_counts.join(listed, ["crawl_id", "fetch_year"], "left")
             .select("crawl_id", "fetch_year", "pages_taken", "pages_lost",
                     F.coalesce("listed", F.lit(0)).cast("bigint").alias("listed"),
@@ -173,11 +196,11 @@ def write_crawl_extract(spark: SparkSession, listing: DataFrame, parsed_details:
     ends the run early, as an interruption would.
     """
     done = read_manifest(spark, out_dir).persist()
-    records = crawl_records(listing_entries(listing), parsed_details, first_year, last_year)
-    pending = records.join(done.select("crawl_id", "fetch_year"),
+    listed = listed_films(listing_entries(listing), first_year, last_year)
+    pending = with_usable_detail(listed, parsed_details).join(done.select("crawl_id", "fetch_year"),
                            ["crawl_id", "fetch_year"], "left_anti")
     already = done.groupBy("crawl_id").agg(F.sum("rows").alias("rows"))
-    capped = apply_cap(pending, cap, already).persist()
+    capped = with_details(apply_cap(pending, cap, already), parsed_details).persist()
     try:
         # One row per pending crawl-year: bounded by crawls x years.
         counts = capped.groupBy("crawl_id", "fetch_year").count() \

@@ -29,15 +29,13 @@ def walked_pages(listing: DataFrame) -> DataFrame:
     number, a non-200 page or a body that is not a JSON object; it ends after
     a taken page whose number reaches ``total_pages`` (absent counts as 0).
 
-    Bodies are parsed first, so only the parsed results travel; both the
-    choice among repeated fetches and the walk run in one window partition
-    per crawl-year (one shuffle), whose size a year's page count bounds.
+    The walk runs in one window partition per crawl-year, over a few numbers for
+    each page; what a page lists stays behind (see :func:`listing_entries`).
     """
     good = (F.col("http_status") == 200) & is_json_object("body")
     light = listing.select(
-        "crawl_id", "fetch_year", "page", "fetched_at", "request_id", "http_status",
-        good.alias("good"),
-        F.when(good, F.from_json("body", LISTING_BODY_SCHEMA)).alias("j"))
+        "crawl_id", "fetch_year", "page", "fetched_at", "request_id", good.alias("good"),
+        F.when(good, F.from_json("body", "total_pages bigint").total_pages).alias("total_pages"))
     year = Window.partitionBy("crawl_id", "fetch_year")
     fetches = year.orderBy("page", "fetched_at", "request_id")
     prev_page = F.lag("page").over(fetches)
@@ -46,21 +44,23 @@ def walked_pages(listing: DataFrame) -> DataFrame:
              .withColumn("_nth", F.dense_rank().over(year.orderBy("page")))
              .filter("_first"))
     failed = ~F.col("good") | (F.col("page") != F.col("_nth"))
-    ends = F.col("good") & (F.col("page") >= F.coalesce(F.col("j.total_pages"), F.lit(0)))
+    ends = F.col("good") & (F.col("page") >= F.coalesce("total_pages", F.lit(0)))
     first_fail = F.min(F.when(failed, F.col("page"))).over(year)
     first_end = F.min(F.when(ends, F.col("page"))).over(year)
     taken = ((first_fail.isNull() | (F.col("page") < first_fail))
              & (first_end.isNull() | (F.col("page") <= first_end)))
-    return pages.select("crawl_id", "fetch_year", "page", "http_status", "good",
-                        F.col("j.total_pages").alias("total_pages"),
-                        F.col("j.results").alias("results"), taken.alias("taken"))
+    return pages.select("crawl_id", "fetch_year", "page", "request_id", taken.alias("taken"))
 
 
 def listing_entries(listing: DataFrame) -> DataFrame:
-    """Every entry on a taken listing page: id, title and release date, in page order."""
-    taken = walked_pages(listing).filter("taken")
-    return (taken.select("crawl_id", "fetch_year", "page",
-                         F.posexplode("results").alias("pos", "e"))
+    """Every entry on a taken listing page: id, title and release date, in page order.
+
+    The pages are joined to the walk by request, which spreads a long year over many tasks.
+    """
+    taken = walked_pages(listing).filter("taken").select("request_id")
+    entries = F.from_json("body", LISTING_BODY_SCHEMA).results
+    return (listing.join(taken, "request_id", "left_semi")
+            .select("crawl_id", "fetch_year", "page", F.posexplode(entries).alias("pos", "e"))
             .select("crawl_id", "fetch_year", "page", F.col("pos").cast("int").alias("pos"),
                     F.col("e.id").alias("id"), F.col("e.title").alias("title"),
                     F.col("e.release_date").alias("release_date")))

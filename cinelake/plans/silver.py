@@ -84,24 +84,18 @@ def film_copies(bronze_lineage: DataFrame) -> DataFrame:
 def newest_copies(copies: DataFrame) -> DataFrame:
     """One copy per film id: the newest by file time, file name, line number.
 
-    The winning copy of each film is found on the light key columns alone (a
-    partial aggregate, so a film with very many copies is reduced before the
-    shuffle), then the copies are semi-joined to the winners.  Only the
-    columns a consumer needs travel through that join, so a report over a
-    few Silver columns never shuffles overviews, and the join key (film,
-    file, line) spreads a heavily copied film across partitions.
+    Every column is picked by an aggregate of its own.  Spark drops the aggregates a
+    consumer does not read, so a report over a few Silver columns scans the extracts once
+    and never reads overviews.  A film with very many copies is reduced before the shuffle.
     """
-    newest = F.max(F.struct(*COPY_ORDER))
-    winners = (copies.groupBy("id").agg(newest.alias("_w"))
-               .select("id", F.col("_w.file_name").alias("file_name"),
-                       F.col("_w.line_no").alias("line_no")))
-    kept = copies.join(winners, ["id", "file_name", "line_no"], "left_semi")
-    # A landed line repeated whole would match twice; keep one.
-    return kept.dropDuplicates(["id", "file_name", "line_no"])
+    order = F.struct(*COPY_ORDER)
+    return (copies.groupBy("id")
+            .agg(*(F.max_by(c, order).alias(c) for c in copies.columns if c != "id"))
+            .select(copies.columns))
 
 
 def newest_whole_copies(copies: DataFrame) -> DataFrame:
-    """The same choice as :func:`newest_copies` in one shuffle of whole rows.
+    """The same choice as :func:`newest_copies` with one aggregate of whole rows.
 
     Cheaper when every column is kept (storing Silver); it cannot prune
     columns, because the whole row travels inside the aggregate.
@@ -125,5 +119,5 @@ def silver_films(extracts: DataFrame, as_of: str, whole_rows: bool = False) -> D
 
 def silver_films_with_time(extracts: DataFrame, as_of: str) -> DataFrame:
     """Silver rows plus ``valid_at``, the file time of the copy each row came from."""
-    kept = newest_copies(film_copies(bronze_with_lineage(extracts, as_of)))
+    kept = newest_whole_copies(film_copies(bronze_with_lineage(extracts, as_of)))
     return with_derived(kept).select(*SILVER_COLUMNS, F.col("file_time").alias("valid_at"))

@@ -64,7 +64,7 @@ def test_small_caps_cut_inside_a_year(spark, sf001, cap):
     got = crawl.crawl_extract(listing, parsed, cap=cap)
     sql = landing_sql.CRAWL_EXTRACT_FROM_LANDING_SQL.replace("106632", str(cap))
     assert_same(got, sf001, sql)
-    records = crawl.crawl_records(landing.listing_entries(listing), parsed)
+    records = crawl.with_usable_detail(crawl.listed_films(landing.listing_entries(listing)), parsed)
     per_year = crawl.extract_rows_per_year(listing, records, cap=cap)
     sql_years = landing_sql.EXTRACT_ROWS_PER_YEAR_SQL.replace("106632", str(cap))
     assert_same(per_year, sf001, sql_years)
