@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cinelake.operators.dedup import newest_rows
 from cinelake.plans import (
     audits,
+    backfill,
     crawl,
     estimates,
     graph,
@@ -23,14 +24,16 @@ from cinelake.plans import (
     models,
     profiling,
     refresh,
+    removals,
     reports,
+    reports_run,
     similarity,
 )
 from cinelake.plans import bronze as bronze_plan
 from cinelake.plans import silver as silver_plan
 from cinelake.schemas import BRONZE_COLUMNS, SILVER_COLUMNS
 from cinelake.session import ensure_checkpointing, work_dir
-from cinelake.sources import tables
+from cinelake.sources import extract_files, tables
 
 AS_OF = "2024-12-31"
 
@@ -54,6 +57,17 @@ def bronze_load_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(load.snapshot_path).select(*BRONZE_COLUMNS)
 
 
+def load_extract_folder(spark: SparkSession, folder: str, out: str, as_of: str = AS_OF) -> DataFrame:
+    """Load a folder of extract CSV files into the Bronze snapshot ``out``/bronze.
+
+    ``out``/files tells which files were skipped and why.
+    """
+    extract_files.extract_file_report(spark, folder).write.mode("overwrite").parquet(f"{out}/files")
+    bronze_plan.bronze_snapshot(extract_files.read_extract_files(spark, folder), as_of) \
+        .write.mode("overwrite").parquet(f"{out}/bronze")
+    return spark.read.parquet(f"{out}/bronze")
+
+
 def silver_clean_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean Bronze into the stored one-row-per-film Silver table and return it."""
     out = work_dir(spark, data_dir, "silver_clean_films")
@@ -255,19 +269,37 @@ def _landed(rows: DataFrame) -> str:
     return f"{n}_{(mark or 0) & 0xFFFFFFFFFFFFFFFF:x}"
 
 
+def _crawl_dir(spark: SparkSession, data_dir: str, job: str) -> str:
+    """The job's folder for the requests that have landed so far."""
+    return (f"{work_dir(spark, data_dir, job)}/{_landed(tables.listing_pages(spark, data_dir))}-"
+            f"{_landed(tables.detail_responses(spark, data_dir))}")
+
+
 def crawl_extract_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each crawl's per-year extract files and return the records written.
 
     A rerun over the same landed requests resumes or reuses the files; once more requests
     have landed, a new set of files is written.
     """
-    listing, details = tables.listing_pages(spark, data_dir), tables.detail_responses(spark, data_dir)
-    out = (f"{work_dir(spark, data_dir, 'crawl_extract_from_landing')}/"
-           f"{_landed(listing)}-{_landed(details)}")
-    crawl.write_crawl_extract(spark, listing, _parsed_details(spark, data_dir), out)
+    out = _crawl_dir(spark, data_dir, "crawl_extract_from_landing")
+    crawl.write_crawl_extract(spark, tables.listing_pages(spark, data_dir),
+                              _parsed_details(spark, data_dir), out)
     return crawl.read_crawl_extract(spark, out)
 
 
+def backfill_lost_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add backfilled details to the crawls' extracts for films whose lookup failed."""
+    lost = backfill.lost_occurrences(tables.listing_pages(spark, data_dir),
+                                     _parsed_details(spark, data_dir))
+    return backfill.write_backfill(spark, lost, tables.detail_backfill(spark, data_dir),
+                                   work_dir(spark, data_dir, "backfill_lost_films"))
+
+
+def detail_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.detail_field_types({"crawl": tables.detail_responses(spark, data_dir),
+                                       "backfill": tables.detail_backfill(spark, data_dir)})
+
+
 def extract_rows_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     listing = tables.listing_pages(spark, data_dir)
     records = crawl.with_usable_detail(crawl.listed_films(landing.listing_entries(listing)),
@@ -360,6 +392,18 @@ def silver_upsert_from_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*SILVER_COLUMNS)
 
 
+def remove_deleted_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete films that the API no longer knows from stored Silver, and return them."""
+    out = work_dir(spark, data_dir, "remove_deleted_films")
+    base = silver_plan.silver_films_with_time(tables.film_extracts(spark, data_dir), AS_OF)
+    stored = spark.read.parquet(merge.write_base(spark, f"{out}/silver", base))
+    removals.deleted_films(stored, tables.detail_responses(spark, data_dir)) \
+        .write.mode("overwrite").parquet(f"{out}/deleted")
+    deleted = spark.read.parquet(f"{out}/deleted")
+    merge.remove_from_silver(spark, f"{out}/silver", deleted)
+    return deleted
+
+
 # --- estimates and graphs -----------------------------------------------------------
 
 SAMPLE_FRACTION = 0.1
@@ -437,3 +481,10 @@ def catalog_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def detail_retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How detail lookups whose first request failed turned out, per crawl."""
     return landing.detail_retry_outcomes(tables.detail_responses(spark, data_dir))
+
+
+def crawl_to_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From landed API responses to the contents of the seven reports, in one run."""
+    return reports_run.run_to_reports(spark, tables.listing_pages(spark, data_dir),
+                                      _parsed_details(spark, data_dir), AS_OF,
+                                      _crawl_dir(spark, data_dir, "crawl_to_reports_run"))

@@ -166,3 +166,18 @@ rows AS (
 )
 SELECT {SILVER_COLUMNS_SQL} FROM rows
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY valid_at DESC, src DESC) = 1""")
+
+REMOVE_DELETED_FILMS_SQL = with_silver("""WITH answers AS (
+  SELECT DISTINCT film_id, http_status, fetched_at, request_id FROM detail_responses
+  WHERE http_status IN (200, 404)
+),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY film_id ORDER BY fetched_at, request_id) AS n
+  FROM answers
+),
+last_200 AS (SELECT film_id, max(n) AS n FROM numbered WHERE http_status = 200 GROUP BY film_id)
+SELECT s.id, any_value(s.title) AS title,
+       max(a.fetched_at) FILTER (WHERE a.http_status = 200) AS last_found,
+       min(a.fetched_at) FILTER (WHERE a.n > coalesce(l.n, 0)) AS gone_since
+FROM silver s JOIN numbered a ON s.id = a.film_id LEFT JOIN last_200 l ON l.film_id = a.film_id
+GROUP BY s.id HAVING max(a.n) > coalesce(max(l.n), 0)""")

@@ -97,11 +97,17 @@ def apply_cap(records: DataFrame, cap: int,
     return whole.unionByName(cut)
 
 
+def extracted_places(listing: DataFrame, parsed_details: DataFrame, cap: int = RECORD_CAP,
+                     first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> DataFrame:
+    """The places in the listing whose records the capped extract of each crawl holds."""
+    listed = listed_films(listing_entries(listing), first_year, last_year)
+    return apply_cap(with_usable_detail(listed, parsed_details), cap)
+
+
 def crawl_extract(listing: DataFrame, parsed_details: DataFrame, cap: int = RECORD_CAP,
                   first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> DataFrame:
     """The capped extract records of every crawl."""
-    listed = listed_films(listing_entries(listing), first_year, last_year)
-    kept = apply_cap(with_usable_detail(listed, parsed_details), cap)
+    kept = extracted_places(listing, parsed_details, cap, first_year, last_year)
     return with_details(kept, parsed_details)
 
 

@@ -8,8 +8,11 @@ ids they listed, and which detail record each film got.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, VariantType
 
 from cinelake.functions.columns import is_json_object, list_names, round_half_up
 from cinelake.operators.dedup import first_per_key, latest_per_key
@@ -127,6 +130,45 @@ def parse_detail_bodies(details: DataFrame) -> DataFrame:
     return typed_records(details.filter(ok))
 
 
+# The JSON type in which each detail field should arrive; the others are numbers.
+EXPECTED_TYPES = {
+    "string": list(TEXT_FIELDS),
+    "array": list(LIST_FIELDS),
+    "boolean": ["adult", "video"],
+}
+
+
+def detail_field_types(responses: dict[str, DataFrame]) -> DataFrame:
+    """How many detail records of each source hold each field in which JSON type.
+
+    ``responses`` maps a source's name to its detail responses.  A record without the
+    field counts as ``absent``.  Requests delivered twice count once.
+    """
+    fields = StructType([StructField(c, VariantType()) for c in DETAIL_RECORD_COLUMNS])
+    parts = [df.filter((F.col("http_status") == 200) & is_json_object("body"))
+             .select(F.lit(source).alias("source"), "request_id", "body")
+             .dropDuplicates(["request_id"]) for source, df in responses.items()]
+    rows = reduce(DataFrame.unionByName, parts)
+
+    def json_type(field: str) -> F.Column:
+        kind = F.regexp_extract(F.schema_of_variant(F.col("j").getField(field)), r"^[A-Z]+", 0)
+        return (F.when(~F.array_contains("keys", field), "absent")
+                .when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean")
+                .when(kind == "ARRAY", "array").when(kind == "OBJECT", "object")
+                .when(F.coalesce(kind, F.lit("VOID")) == "VOID", "null").otherwise("number"))
+
+    expected = F.lit("number")
+    for kind, names in EXPECTED_TYPES.items():
+        expected = F.when(F.col("field").isin(names), kind).otherwise(expected)
+    return (rows.select("source", F.json_object_keys("body").alias("keys"),
+                        F.from_json("body", fields).alias("j"))
+            .select("source", F.explode(F.array(*(
+                F.struct(F.lit(c).alias("field"), json_type(c).alias("json_type"))
+                for c in DETAIL_RECORD_COLUMNS))).alias("e"))
+            .groupBy("source", "e.field", "e.json_type").agg(F.count(F.lit(1)).alias("records"))
+            .withColumn("expected", F.col("json_type") == expected))
+
+
 def latest_detail_per_film(parsed: DataFrame) -> DataFrame:
     """Newest detail record of every film (by body id) across all crawls."""
     rows = parsed.filter(F.col("id").isNotNull())

@@ -244,3 +244,39 @@ SELECT l.crawl_id, l.fetch_year, l.pages_landed, l.pages_ok, l.total_pages,
        coalesce(t.pages_taken, 0) AS pages_taken,
        coalesce(t.last_total IS NOT NULL AND t.last_page >= t.last_total, false) AS complete
 FROM landed l LEFT JOIN last_taken t USING (crawl_id, fetch_year)"""
+
+BACKFILL_LOST_FILMS_SQL = f"""WITH {WALK_CTE},
+usable AS (
+  SELECT DISTINCT crawl_id, film_id FROM detail_responses WHERE http_status = 200 AND {_OBJECT}
+),
+record AS (
+  SELECT film_id, {RECORD_SQL} FROM detail_backfill WHERE http_status = 200 AND {_OBJECT}
+  QUALIFY row_number() OVER (PARTITION BY film_id ORDER BY fetched_at DESC, request_id DESC) = 1
+)
+SELECT e.crawl_id, e.fetch_year, e.page, e.pos, r.* EXCLUDE (film_id)
+FROM entries e JOIN record r ON e.id = r.film_id
+WHERE e.fetch_year BETWEEN 1970 AND 2024
+  AND NOT EXISTS (SELECT 1 FROM usable u WHERE u.crawl_id = e.crawl_id AND u.film_id = e.id)"""
+
+_TYPE_NAMES = {"VARCHAR": "string", "BOOLEAN": "boolean", "ARRAY": "array", "OBJECT": "object",
+               "NULL": "null"}
+_TYPE_CASES = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in _TYPE_NAMES.items())
+
+DETAIL_FIELD_TYPES_SQL = f"""WITH record AS (
+  SELECT 'crawl' AS source, request_id, body FROM detail_responses
+  WHERE http_status = 200 AND {_OBJECT}
+  QUALIFY row_number() OVER (PARTITION BY request_id) = 1
+  UNION ALL
+  SELECT 'backfill', request_id, body FROM detail_backfill WHERE http_status = 200 AND {_OBJECT}
+),
+typed AS (
+  SELECT source, field, CASE WHEN json_type(body, '$.' || field) IS NULL THEN 'absent'
+    ELSE CASE json_type(body, '$.' || field) {_TYPE_CASES} ELSE 'number' END END AS json_type
+  FROM record, (SELECT unnest(string_split('{RECORD_COLUMNS}', ', ')) AS field)
+)
+SELECT source, field, json_type, count(*) AS records, json_type = CASE
+    WHEN field IN ('adult', 'video') THEN 'boolean'
+    WHEN field IN ('genres', 'production_countries', 'spoken_languages') THEN 'array'
+    WHEN field IN ('overview', 'release_date', 'status', 'title') THEN 'string'
+    ELSE 'number' END AS expected
+FROM typed GROUP BY ALL"""

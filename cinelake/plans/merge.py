@@ -53,3 +53,14 @@ def merge_into_silver(spark: SparkSession, table_dir: str, updates: DataFrame) -
     path = _next_version(spark, table_dir)
     merged.write.mode("overwrite").parquet(path)
     return path
+
+
+def remove_from_silver(spark: SparkSession, table_dir: str, films: DataFrame) -> str:
+    """Delete the films with the ids in ``films`` from the stored table; other rows stay as they are."""
+    current = current_version(spark, table_dir)
+    if current is None:
+        raise FileNotFoundError(f"no stored Silver table under {table_dir}")
+    path = _next_version(spark, table_dir)
+    spark.read.parquet(current).join(films.select("id"), "id", "left_anti") \
+        .select(*SILVER_COLUMNS, "valid_at").write.mode("overwrite").parquet(path)
+    return path

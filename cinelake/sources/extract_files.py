@@ -1,103 +1,161 @@
-"""Landed CSV extract files on disk, read into extract rows.
-
-A crawl writes one headered CSV file per release year
-(``movies_data_<year>.csv``).  This source reads a folder tree of such files
-into the same shape as the landed ``film_extracts`` table: the source file,
-the record number (the header is record 1), the file's modification time,
-and the sixteen cells as text (an empty cell is NULL).  Free text may hold
-quotes, commas and newlines, so files are parsed as multi-line CSV; each file
-is then read by one task, which is also what keeps record numbers exact.
-
-Files whose header lists the sixteen columns in the usual order are scanned
-together in one pass.  A file with another header is read on its own and aligned by
-column name: a missing column is NULL, an unknown one is left out.  Files that cannot be
-read, are empty or have none of the columns are reported as skipped; the load goes on
-without them.
+"""CSV extract files on disk, read into extract rows.
+
+A crawl writes one headered CSV file per release year (``movies_data_<year>.csv``).
+This source reads a folder tree of such files into the shape of the landed
+``film_extracts`` table: the source file, the record number (the header is record 1), the
+file's modification time, and the sixteen cells as text (an empty cell is NULL).
+
+Fields in double quotes may hold commas, line breaks and doubled quotes, so only a file
+read from its start shows where records end.  Each file goes to one task whole; the
+crawl's record cap bounds its size.  Columns are found by header name: a missing column is
+NULL, an unknown one is left out.  A damaged file is skipped whole, and
+:func:`extract_file_report` says why.
 """
 
 from __future__ import annotations
 
-import fnmatch
-from dataclasses import dataclass
-from functools import reduce
+import re
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.schemas import EXTRACT_COLUMNS
-
-CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "quote": '"',
-               "mode": "PERMISSIVE"}
-ROW_COLUMNS = ["file_name", "line_no", "file_time", *EXTRACT_COLUMNS]
-
-
-@dataclass
-class ExtractFiles:
-    """Rows read from an extract folder, and which files were read or skipped."""
-
-    rows: DataFrame
-    read: list[str]
-    skipped: list[str]
-
-
-def list_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """Every file below ``folder`` whose name matches the glob ``pattern``."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(folder)
+from cinelake.plans.bronze import is_extract_file
+from cinelake.schemas import EXTRACT_COLUMNS, EXTRACT_ROW_SCHEMA
+
+FILE_PATTERN = "movies_data_*.csv"
+REPORT_SCHEMA = "file_name string, reason string, row_count bigint, header array<string>"
+ROWS_PER_BATCH = 5_000
+
+# A field: an optional quoted part and its closing quote, plain text, and what ends the field.
+_FIELD = re.compile(r'(?:"([^"]*(?:""[^"]*)*)("?))?([^,\n]*)(,|\n|\Z)')
+
+
+class DamagedFile(Exception):
+    """A file that cannot be loaded; its text is the reason."""
+
+
+def csv_records(text: str) -> Iterator[list[str]]:
+    """The records of a CSV text.  Empty lines are none; an unclosed quote ends in an error."""
+    at, record = 0, []
+    while at < len(text) or record:
+        field = _FIELD.match(text, at)
+        quoted, closing, plain, end = field.groups()
+        if quoted is not None and not closing:
+            raise DamagedFile("unclosed_quote")
+        if end == "\n":
+            plain = plain.removesuffix("\r")
+        record.append((quoted or "").replace('""', '"') + plain)
+        at = field.end()
+        if end != ",":
+            if len(record) > 1 or record[0] or quoted is not None:
+                yield record
+            record = []
+
+
+def read_records(content: bytes) -> tuple[list[str], list[list[str]]]:
+    """Header and records of an extract file, once all of it has proved sound."""
+    records = list(csv_records(content.decode("utf-8", "replace")))
+    if not records:
+        raise DamagedFile("empty")
+    header, rows = records[0], records[1:]
+    if "adult" not in header:
+        raise DamagedFile("no_adult")
+    if any(len(r) > len(header) for r in rows):
+        raise DamagedFile("long_record")
+    return header, rows
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            try:
+                header, rows = read_records(batch.column("content")[i].as_py())
+            except DamagedFile:
+                continue
+            places = [header.index(c) if c in header else len(header) for c in EXTRACT_COLUMNS]
+            for start in range(0, len(rows), ROWS_PER_BATCH):
+                part = rows[start:start + ROWS_PER_BATCH]
+                cells = [pa.array([r[p] or None if p < len(r) else None for r in part], pa.string())
+                         for p in places]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([batch.column("file_name")[i].as_py()] * len(part), pa.string()),
+                     pa.array(range(start + 2, start + 2 + len(part)), pa.int32()),
+                     pa.array([batch.column("file_time")[i].as_py()] * len(part),
+                              batch.schema.field("file_time").type), *cells],
+                    ["file_name", "line_no", "file_time", *EXTRACT_COLUMNS])
+
+
+def _reports(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        out = []
+        for name, content in zip(batch.column("file_name"), batch.column("content")):
+            try:
+                header, rows = read_records(content.as_py())
+                out.append((name.as_py(), None, len(rows), header))
+            except DamagedFile as damage:
+                out.append((name.as_py(), str(damage), 0, None))
+        names, reasons, counts, headers = zip(*out) if out else ((), (), (), ())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(names, pa.string()), pa.array(reasons, pa.string()),
+             pa.array(counts, pa.int64()), pa.array(headers, pa.list_(pa.string()))],
+            ["file_name", "reason", "row_count", "header"])
+
+
+def _root(spark: SparkSession, folder: str):
+    """The folder's file system and its full path."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    it = fs.listFiles(root, True)
-    out = []
-    while it.hasNext():
-        path = it.next().getPath()
-        if fnmatch.fnmatchcase(path.getName(), pattern):
-            out.append(path.toString())
-    return sorted(out)
-
-
-def _with_lineage(df: DataFrame) -> DataFrame:
-    """Add file name, record number and file time to rows read by one task per file."""
-    order = F.monotonically_increasing_id()
-    tagged = df.select("*", F.col("_metadata.file_path").alias("file_name"),
-                       F.col("_metadata.file_modification_time").alias("file_time"),
-                       order.alias("_order"))
-    line = F.row_number().over(Window.partitionBy("file_name").orderBy("_order")) + 1
-    return tagged.withColumn("line_no", line.cast("int")).select(*ROW_COLUMNS)
-
-
-def read_extract_files(spark: SparkSession, folder: str,
-                       pattern: str = "movies_data_*.csv") -> ExtractFiles:
-    """Read the extract files of ``folder`` (recursively) that match ``pattern``."""
-    files = list_files(spark, folder, pattern)
-    if not files:
-        return ExtractFiles(spark.createDataFrame([], _row_schema()), [], [])
-    schema = ", ".join(f"`{c}` string" for c in EXTRACT_COLUMNS)
-    usual = (spark.read.schema(schema).options(**CSV_OPTIONS)
-             .option("enforceSchema", "false").option("ignoreCorruptFiles", "true")
-             .csv(files))
-    parts = [_with_lineage(usual)]
-    seen = {r.f for r in usual.select(F.col("_metadata.file_path").alias("f"))
-            .distinct().collect()}
-    read, skipped = sorted(seen), []
-    for path in files:
-        if path in seen:
-            continue
-        # Not in the usual layout: align by header name, or skip.
-        try:
-            own = spark.read.options(**CSV_OPTIONS).csv(path)
-        except Exception:  # unreadable or empty file
-            skipped.append(path)
-            continue
-        if not set(EXTRACT_COLUMNS) & set(own.columns) or own.limit(1).count() == 0:
-            skipped.append(path)
-            continue
-        parts.append(_with_lineage(own.select(*(
-            F.col(c) if c in own.columns else F.lit(None).cast("string").alias(c)
-            for c in EXTRACT_COLUMNS))))
-        read.append(path)
-    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    return ExtractFiles(rows, sorted(read), skipped)
-
-
-def _row_schema() -> str:
-    cells = ", ".join(f"`{c}` string" for c in EXTRACT_COLUMNS)
-    return f"file_name string, line_no int, file_time timestamp, {cells}"
+    return fs, fs.makeQualified(root)
+
+
+def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Names of the files without content, which Spark's sources pass over.
+
+    A crawl writes one file a year, so the list is short.
+    """
+    fs, root = _root(spark, folder)
+    files, names = fs.listFiles(root, True), []
+    while files.hasNext():
+        file = files.next()
+        if file.getLen() == 0:
+            names.append((file.getPath().toString()[len(root.toString()) + 1:],))
+    return spark.createDataFrame(names, "file_name string")
+
+
+def _files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """The files below ``folder`` that have content, each named by its path from there."""
+    above = len(_root(spark, folder)[1].toString()) + 1
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", pattern).load(folder)
+            .select(F.expr(f"substring(path, {above + 1})").alias("file_name"),
+                    F.col("modificationTime").alias("file_time"), "content"))
+
+
+def read_extract_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of all sound extract files below ``folder``."""
+    return _files(spark, folder, FILE_PATTERN).mapInArrow(_rows, EXTRACT_ROW_SCHEMA)
+
+
+def extract_file_report(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per file below ``folder``: whether it loads, why not, and how its columns differ.
+
+    ``reason`` is the first that applies: ``name`` (not an extract file), ``empty`` (no
+    header), ``unclosed_quote``, ``no_adult`` (no such column) or ``long_record`` (more
+    fields than the header).  ``missing_columns`` and ``extra_columns`` are sorted, and NULL
+    for a file that does not load.
+    """
+    read = _files(spark, folder, FILE_PATTERN).select("file_name", "content") \
+        .mapInArrow(_reports, REPORT_SCHEMA)
+    empty = _empty_files(spark, folder)
+    others = _files(spark, folder).filter(~is_extract_file("file_name")).select("file_name") \
+        .unionByName(empty).select(
+        "file_name", F.when(is_extract_file("file_name"), "empty").otherwise("name").alias("reason"),
+        F.lit(0).cast("bigint").alias("row_count"),
+        F.lit(None).cast("array<string>").alias("header"))
+    expected = F.array(*(F.lit(c) for c in EXTRACT_COLUMNS))
+    return read.unionByName(others).select(
+        "file_name", F.col("reason").isNull().alias("loaded"), "reason", "row_count",
+        F.array_sort(F.array_except(expected, "header")).alias("missing_columns"),
+        F.array_sort(F.array_except("header", expected)).alias("extra_columns"))

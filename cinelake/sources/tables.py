@@ -3,7 +3,8 @@
 A catalogue folder holds one Parquet table per landing table:
 ``film_extracts`` (one row per data line of a landed CSV extract file),
 ``listing_pages`` and ``detail_responses`` (raw API responses), and the API's
-own lists ``genre_list``, ``country_list`` and ``language_list``.
+own lists ``genre_list``, ``country_list`` and ``language_list``.  ``detail_backfill``
+holds later requests for films whose detail lookup failed.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 LANDING_TABLES = (
-    "film_extracts", "listing_pages", "detail_responses",
+    "film_extracts", "listing_pages", "detail_responses", "detail_backfill",
     "genre_list", "country_list", "language_list",
 )
 
@@ -43,3 +44,7 @@ def country_list(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_list(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "language_list")
+
+
+def detail_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "detail_backfill")

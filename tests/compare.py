@@ -10,7 +10,7 @@ import os
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ["film_extracts", "listing_pages", "detail_responses", "genre_list", "country_list",
+TABLES = ["film_extracts", "listing_pages", "detail_responses", "detail_backfill", "genre_list", "country_list",
           "language_list"]
 
 

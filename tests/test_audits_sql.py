@@ -11,7 +11,7 @@ from tests.compare import assert_same
 NAMES = ["extract_file_inventory", "silver_rejected_rows", "unknown_category_values",
          "same_title_different_ids", "bronze_cast_failures", "film_copy_conflicts",
          "film_value_history", "extract_detail_drift", "catalog_churn",
-         "silver_upsert_from_details"]
+         "silver_upsert_from_details", "remove_deleted_films"]
 
 
 @pytest.mark.parametrize("name", NAMES)

@@ -39,3 +39,18 @@ def test_per_genre_top_k_limits_before_the_shuffle(spark, sf001):
     df = jobs.top_films_per_genre_by_revenue(spark, sf001)
     text = df._jdf.queryExecution().optimizedPlan().toString()
     assert "WindowGroupLimit" in text
+
+
+@pytest.mark.parametrize("name", REPORTS[:7])
+def test_silver_reports_scan_the_extracts_once(spark, sf001, name):
+    plan = _plan(getattr(jobs, name)(spark, sf001)).split("== Initial Plan ==")[-1]
+    assert plan.count("FileScan parquet") == 1 and "Join" not in plan
+
+
+def test_listing_walk_carries_no_page_contents(spark, sf001):
+    from cinelake.plans.landing import walked_pages
+    from cinelake.sources import tables
+
+    plan = _plan(walked_pages(tables.listing_pages(spark, sf001)))
+    above_scan = plan[:plan.index("Exchange")]
+    assert "results" not in plan and "body" not in above_scan
