@@ -152,10 +152,11 @@ def simhash_groups(docs: DataFrame, words: int = SHINGLE_WORDS,
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is the smallest of its group, all columns kept.
 
-    Rows without a ``doc_id`` cannot be told apart and stay.
+    A row repeated with the same text stays once.  Rows without a ``doc_id`` cannot be told
+    apart and stay.
     """
     keep = simhash_groups(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    return (docs.join(keep, "doc_id", "left_semi")
+    return (docs.join(keep, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
             .unionByName(docs.filter(F.col("doc_id").isNull())))
 
 

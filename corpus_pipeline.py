@@ -25,14 +25,27 @@ from cinelake.sources.tables import read_table
 MAX_PHRASE_RATE = 0.6
 
 
+def _set_aside(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, with all other columns in one, where no operator replaces them."""
+    return docs.select("doc_id", "text", F.struct(*(c for c in docs.columns if c not in ("doc_id", "text")))
+                       .alias("others"))
+
+
+def _restored(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns that :func:`_set_aside` put away, in their old order."""
+    return rows.select(*(c if c in ("doc_id", "text") else F.col("others").getField(c).alias(c)
+                         for c in columns))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose text resembles one of the labelled languages.
 
-    Null texts and texts without letters go, too.
+    Null texts and texts without letters go, too.  A language of which only a few thousand
+    letters are labelled is hardly known, and some of its texts go.
     """
-    found = identify_languages(docs, language_samples(docs.filter(~is_held_out())))
-    return found.filter((F.col("lang_pred") != "und") & (F.col("phrase_rate") <= MAX_PHRASE_RATE)) \
-        .select(docs.columns)
+    found = identify_languages(_set_aside(docs), language_samples(docs.filter(~is_held_out())))
+    known = found.filter((F.col("lang_pred") != "und") & (F.col("phrase_rate") <= MAX_PHRASE_RATE))
+    return _restored(known, docs.columns)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -40,9 +53,10 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
     A document with no text left is a copy and goes.
     """
-    cut = drop_repeated_lines(docs).filter((F.col("lines_cut") == 0) | (F.trim("text") != ""))
-    return cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) \
-        .select(docs.columns)
+    cut = drop_repeated_lines(_set_aside(docs)) \
+        .filter((F.col("lines_cut") == 0) | (F.trim("text") != ""))
+    return _restored(cut, docs.columns) \
+        .withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
