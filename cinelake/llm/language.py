@@ -96,7 +96,9 @@ class CrossParser:
             sample, _ = self._symbols([samples[lang]])
             moves = _automaton(sample.tolist())
             self.roots.append(base)
-            self.bits.append(np.log2(max(2, len(sample))))
+            # A phrase names a place in the sample or a letter of its own, so that a language
+            # with hardly any sample gets no cheap phrases.
+            self.bits.append(np.log2(len(sample) + SYMBOLS))
             # Each entry: the next state's row, and how many phrases end on the way.
             root = np.full(SYMBOLS, base << 2 | 1, np.int32)
             root[list(moves[0])] = [(base + to * SYMBOLS) << 2 for to in moves[0].values()]

@@ -101,6 +101,8 @@ def test_languages_of_held_out_documents(spark, sf001):
     samples = {"a": "abab abba baab", "b": "cdcd cddc dccd"}
     got = language.identify_languages(frame(spark, [None, "12 !", "abba", "DCCD!"]), samples).collect()
     assert [r.lang_pred for r in got] == ["und", "und", "a", "b"]
+    tiny = {"long": words(1, 3_000), "tiny": "b"}
+    assert language.identify_languages(frame(spark, [words(1, 2_000)[-900:]]), tiny).first().lang_pred == "long"
     assert language.identify_languages(frame(spark, ["abba"]), {}).first().lang_pred == "und"
 
 
