@@ -1,19 +1,22 @@
 """Line de-duplication by aligning overlapping documents.
 
-Every line leads to the first document that holds it, so a line shared by a third of
-all documents still makes one link for each holder, not a pair for each two of them.  A
-later document is aligned with each of the documents its lines lead to by patience diff:
-lines that occur once on both sides are the anchors, the longest run of anchors in the
-same order holds, and the gaps between anchors are filled the same way.  Blocks of
-aligned lines are deleted from the later document, and so are blocks that were moved.
+Documents overlap if both hold the same run of lines with enough words.  Every such run
+leads to the first document that holds it, so a run shared by a third of all documents
+still makes one pair for each holder, not one for each two of them.  The full line lists of
+both are then aligned by patience diff: lines that occur once on both sides are the
+anchors, the longest series of anchors in the same order holds, and the gaps between anchors
+are aligned the same way.  Blocks of aligned lines are deleted from the later document, and
+so are blocks that were moved or repeated.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import batched
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -24,33 +27,47 @@ from cinelake.llm.batches import sliced, texts_of
 from cinelake.session import ensure_checkpointing
 from cinelake.sources.tables import read_table
 
-#: A block of aligned lines with fewer words is too slight to be a copy and stays.
+#: A run of lines with fewer words is too slight to be a copy and stays.
 MIN_WORDS = 5
+#: Bits that the alignment of a gap may keep; a larger gap is halved first.
+GAP_BITS = 1 << 28
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """One row for each line with text: its place, its hash, its words, and whether its
-    document holds it once."""
+    """One row for each document: the hashes of its lines with text, and their words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text"):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts_of(batch)):
-                version = xxhash.xxh64_intdigest(text) >> 1
                 split = [words for line in text.split("\n") if (words := line.split())]
-                lines = [(at, " ".join(words), len(words)) for at, words in enumerate(split)]
-                hashes = [xxhash.xxh3_64_intdigest(line) >> 1 for _, line, _ in lines]
-                seen: dict[int, int] = {}
-                for h in hashes:
-                    seen[h] = seen.get(h, 0) + 1
-                rows += [(doc_id, version, at, h, n, seen[h] == 1)
-                         for (at, _, n), h in zip(lines, hashes)]
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=names)
-
-    names = ["doc_id", "version", "at", "line", "words", "once"]
+                rows.append((doc_id, xxhash.xxh64_intdigest(text) >> 1,
+                             [xxhash.xxh3_64_intdigest(" ".join(words)) >> 1 for words in split],
+                             [len(words) for words in split]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
+
+    names = ["doc_id", "version", "lines", "words"]
+    types = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
     return (docs.filter("doc_id IS NOT NULL AND text IS NOT NULL")
-            .select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-                run, "doc_id long, version long, at long, line long, words long, once boolean"))
+            .select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+            .mapInArrow(run, "doc_id long, version long, lines array<long>, words array<long>")
+            .filter(F.size("lines") > 0).dropDuplicates(["doc_id", "version"]))
+
+
+def shortest_runs(lines: list[int], words: list[int], min_words: int) -> list[tuple[int, int, int]]:
+    """First line, end and hash of the shortest runs with ``min_words`` words, from each line
+    on and up to each line.
+
+    Together they cover every line of any longer run.
+    """
+    total = np.cumsum([0, *words])
+    ends = np.searchsorted(total, total[:-1] + min_words)
+    starts = np.searchsorted(total, total[1:] - min_words, side="right") - 1
+    runs = {(i, j) for i, j in enumerate(ends.tolist()) if j <= len(lines)}
+    runs |= {(i, j) for j, i in enumerate(starts.tolist(), 1) if i >= 0}
+    joined = np.array(lines, np.int64).tobytes()
+    return [(i, j, lines[i] if j == i + 1 else xxhash.xxh3_64_intdigest(joined[8 * i:8 * j]) >> 1)
+            for i, j in sorted(runs)]
 
 
 def _in_order(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -69,47 +86,89 @@ def _in_order(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return run[::-1]
 
 
-def patience(pairs: list[tuple[int, int, bool]]) -> list[int]:
-    """Lines of the later document that align with the earlier one.
+def _rows(a: list[int], b: list[int]) -> Iterator[int]:
+    """After each line of ``a``, the places of ``b`` where the longest common series grows, as 0 bits."""
+    places: dict[int, int] = {}
+    for j, line in enumerate(b):
+        places[line] = places.get(line, 0) | 1 << j
+    full = row = (1 << len(b)) - 1
+    for line in a:
+        met = row & places.get(line, 0)
+        row = (row + met | row - met) & full
+        yield row
+
+
+def _lengths(a: list[int], b: list[int]) -> np.ndarray:
+    """The length of the longest common series of ``a`` and each start of ``b``."""
+    for row in _rows(a, b):
+        pass
+    bits = np.unpackbits(np.frombuffer(row.to_bytes(len(b) // 8 + 1, "little"), np.uint8),
+                         count=len(b), bitorder="little")
+    return np.concatenate(([0], np.cumsum(1 - bits.astype(np.int64))))
+
+
+def common_series(a: list[int], b: list[int]) -> list[int]:
+    """Places in ``a`` of a longest series of lines that ``b`` holds in the same order."""
+    found, parts = [], [(0, a, b)]
+    while parts:
+        start, a, b = parts.pop()
+        if len(a) > 1 and len(a) * len(b) > GAP_BITS:
+            half = len(a) // 2
+            cut = int((_lengths(a[:half], b) + _lengths(a[half:][::-1], b[::-1])[::-1]).argmax())
+            parts += [(start, a[:half], b[:cut]), (start + half, a[half:], b[cut:])]
+            continue
+        rows = list(_rows(a, b))
+        i, j = len(a), len(b)
+        while i and j:
+            if rows[i - 1] >> j - 1 & 1:
+                j -= 1
+                continue
+            i -= 1
+            if not i or rows[i - 1] >> j - 1 & 1:
+                found.append(start + i)
+                j -= 1
+    return sorted(found)
 
-    ``pairs`` holds the places of equal lines in both documents, and whether the line
-    occurs once in each.
+
+def patience(a: list[int], b: list[int]) -> list[int]:
+    """Places of the lines of ``a`` that align with lines of ``b``."""
+    aligned, gaps = [], [(0, len(a), 0, len(b))]
+    while gaps:
+        lo, hi, blo, bhi = gaps.pop()
+        while lo < hi and blo < bhi and a[lo] == b[blo]:
+            aligned.append(lo)
+            lo, blo = lo + 1, blo + 1
+        while lo < hi and blo < bhi and a[hi - 1] == b[bhi - 1]:
+            hi, bhi = hi - 1, bhi - 1
+            aligned.append(hi)
+        here, there = Counter(a[lo:hi]), Counter(b[blo:bhi])
+        once = {b[j]: j for j in range(blo, bhi) if there[b[j]] == here[b[j]] == 1}
+        anchors = _in_order([(i, once[a[i]]) for i in range(lo, hi) if a[i] in once])
+        if anchors:
+            aligned += [i for i, _ in anchors]
+            gaps += [(i + 1, k, j + 1, m) for (i, j), (k, m)
+                     in zip([(lo - 1, blo - 1), *anchors], [*anchors, (hi, bhi)])]
+        elif shared := [i for i in range(lo, hi) if a[i] in there]:
+            series = common_series([a[i] for i in shared], [x for x in b[blo:bhi] if x in here])
+            aligned += [shared[i] for i in series]
+    return sorted(aligned)
+
+
+def copied_lines(lines: list[int], runs: list[tuple[int, int, int]], earlier: list[int],
+                 earlier_runs: set[int]) -> set[int]:
+    """Places of the lines that one document shares in blocks with an earlier one.
+
+    ``runs`` are the document's :func:`shortest_runs`, ``earlier_runs`` the hashes of the other's.
+    A block holds such a run of both; aligned lines next to it belong to it.
     """
-    pairs = sorted(pairs)
-    anchors = _in_order([(a, b) for a, b, once in pairs if once])
-    aligned, start = [a for a, _ in anchors], 0
-    for (lo, blo), (hi, bhi) in zip([(-1, -1), *anchors], [*anchors, (1 << 62, 1 << 62)]):
-        gap = []
-        while start < len(pairs) and pairs[start][0] < hi:
-            a, b, once = pairs[start]
-            if a > lo and blo < b < bhi and not once:
-                gap.append((a, b))
-            start += 1
-        aligned += [a for a, _ in _in_order(gap)]
-    return aligned
-
-
-def _blocks(matches: list[dict], min_words: int) -> list[int]:
-    """Lines to delete from one document, from its matches with all earlier documents."""
-    aligned: dict[int, dict] = {}
-    by_doc = sorted(matches, key=lambda m: m["first_id"])
-    for _, group in groupby(by_doc, key=lambda m: m["first_id"]):
-        own = {m["at"]: m for m in group}
-        in_place = set(patience([(m["at"], m["first_at"], m["once"]) for m in own.values()]))
-        aligned |= {at: own[at] for at in in_place}
-        # What is left was moved or repeated: runs of lines that follow one another in both.
-        run: list[int] = []
-        for at in [*sorted(own.keys() - in_place), None]:
-            if run and (at != run[-1] + 1 or own[at]["first_at"] != own[run[-1]]["first_at"] + 1):
-                if sum(own[r]["words"] for r in run) >= min_words:
-                    aligned |= {r: own[r] for r in run}
-                run = []
-            run.append(at)
-    cut, block = [], []
-    for at in [*sorted(aligned), None]:
+    held = {at for i, j, run in runs if run in earlier_runs for at in range(i, j)}
+    if len(held) == len(lines):
+        return held
+    cut, block = set(held), []
+    for at in [*patience(lines, earlier), None]:
         if block and at != block[-1] + 1:
-            if sum(aligned[b]["words"] for b in block) >= min_words:
-                cut += block
+            if not held.isdisjoint(block):
+                cut.update(block)
             block = []
         block.append(at)
     return cut
@@ -129,31 +188,63 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``doc_id, version, cut``: the lines that each document shares in aligned blocks
     with documents of smaller ``doc_id``, as numbers from 0 among its lines with text.
 
-    Lines are equal if their words are.  ``version`` is a hash of the text: rows that
+    Lines are equal if their words are.  At least ``min_words`` words of a block follow one
+    another in one earlier document, too.  ``version`` is a hash of the text: rows that
     repeat a ``doc_id`` with other texts are told apart by it, and not compared with one
     another.  Documents without such a block have no row.
     """
     ensure_checkpointing(docs.sparkSession)
     lines = _lines(docs).checkpoint()
-    # Stored, so that the join below is free to split a line that very many documents hold.
-    first = (lines.groupBy("line").agg(
-        F.min(F.struct("doc_id", "at", "once")).alias("first"), F.max("doc_id").alias("last"))
-        .filter(F.col("last") > F.col("first.doc_id")).select("line", "first").checkpoint())
-    matches = (lines.join(first, "line").filter(F.col("doc_id") > F.col("first.doc_id"))
-               .groupBy("doc_id", "version").agg(F.collect_list(F.struct(
-                   "at", "words", F.col("first.doc_id").alias("first_id"),
-                   F.col("first.at").alias("first_at"),
-                   (F.col("once") & F.col("first.once")).alias("once"))).alias("matches")))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cuts = [_blocks(found, min_words) for found in batch.column("matches").to_pylist()]
+            runs = [{run for _, _, run in shortest_runs(*row, min_words)} for row in
+                    zip(batch.column("lines").to_pylist(), batch.column("words").to_pylist())]
+            owner = pa.array(np.repeat(np.arange(len(runs)), [len(r) for r in runs]))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(owner), batch.column("version").take(owner),
+                 pa.array([run for found in runs for run in found], pa.int64())],
+                names=["doc_id", "version", "run"])
+
+    runs = lines.mapInArrow(runs_of, "doc_id long, version long, run long")
+    # Stored, so that the join below is free to split a run that very many documents hold.
+    first = (runs.groupBy("run").agg(
+        F.min(F.struct("doc_id", "version")).alias("first"), F.max("doc_id").alias("last"))
+        .filter(F.col("last") > F.col("first.doc_id"))
+        .select("run", F.col("first.doc_id").alias("first_id"),
+                F.col("first.version").alias("first_version")).checkpoint())
+    pairs = (runs.join(first, "run").filter(F.col("doc_id") > F.col("first_id"))
+             .select("doc_id", "version", "first_id", "first_version").distinct())
+    earlier = lines.select(F.col("doc_id").alias("first_id"), F.col("version").alias("first_version"),
+                           "lines", "words")
+    # Each document's own lines, then those of one earlier document after the other.
+    sides = (lines.withColumn("first_id", F.lit(None).cast("long")).unionByName(
+        pairs.join(earlier, ["first_id", "first_version"]).drop("first_version"))
+        .repartition("doc_id", "version").sortWithinPartitions("doc_id", "version", "first_id"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def cuts() -> Iterator[tuple[int, int, list[int]]]:
+            key, own, own_words, own_runs, cut = (None, None), [], [], None, set()
+            for batch in batches:
+                for doc_id, version, found, words, first_id in zip(*(batch.column(n).to_pylist() for n in (
+                        "doc_id", "version", "lines", "words", "first_id"))):
+                    if first_id is None:
+                        if cut:
+                            yield *key, sorted(cut)
+                        key, own, own_words, own_runs, cut = (doc_id, version), found, words, None, set()
+                    elif len(cut) < len(own):
+                        own_runs = own_runs or shortest_runs(own, own_words, min_words)
+                        cut |= copied_lines(own, own_runs, found,
+                                            {r for _, _, r in shortest_runs(found, words, min_words)})
+            if cut:
+                yield *key, sorted(cut)
+
+        for rows in batched(cuts(), 1000):
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("version"), pa.array(cuts, pa.list_(pa.int64()))],
+                [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.list_(pa.int64())))],
                 names=["doc_id", "version", "cut"])
 
-    return (matches.mapInArrow(run, "doc_id long, version long, cut array<long>")
-            .filter(F.size("cut") > 0))
+    return sides.mapInArrow(run, "doc_id long, version long, cut array<long>")
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:

@@ -94,6 +94,26 @@ def test_repeated_blocks_go_from_later_documents_only(spark):
     assert got == {0: texts[0], 1: "own text\n", 2: three, 3: texts[3], 4: None, 5: "", 6: ""}
 
 
+def test_every_occurrence_of_a_short_line_goes_from_a_copy(spark):
+    text = "\n".join([words(1, 12), *["so it"] * 9, words(2, 12), *["so it", "and on"] * 3])
+    got = lines.drop_repeated_lines(frame(spark, [text, words(3, 9), text, "so it\n" + words(4, 9)])).collect()
+    assert {r.doc_id: r.text for r in got} == {0: text, 1: words(3, 9), 2: "", 3: "so it\n" + words(4, 9)}
+
+
+@pytest.mark.parametrize("most", [1, 1 << 28])
+def test_common_series_are_longest(monkeypatch, most):
+    monkeypatch.setattr(lines, "GAP_BITS", most)
+    rng = random.Random(6)
+    for _ in range(60):
+        a, b = ([rng.randrange(3) for _ in range(rng.randrange(1, 14))] for _ in "ab")
+        best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                best[i + 1][j + 1] = best[i][j] + 1 if x == y else max(best[i][j + 1], best[i + 1][j])
+        series, rest = lines.common_series(a, b), iter(b)
+        assert len(series) == best[-1][-1] and all(a[i] in rest for i in series)
+
+
 def test_languages_of_held_out_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     found = language.document_languages(spark, sf001).filter("held_out").join(docs, "doc_id")
