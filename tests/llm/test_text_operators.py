@@ -100,6 +100,13 @@ def test_every_occurrence_of_a_short_line_goes_from_a_copy(spark):
     assert {r.doc_id: r.text for r in got} == {0: text, 1: words(3, 9), 2: "", 3: "so it\n" + words(4, 9)}
 
 
+def test_short_lines_of_different_documents_make_no_block(spark):
+    texts = [f"{words(1, 9)}\none two three", f"four five six\n{words(2, 9)}",
+             f"{words(3, 9)}\none two three\nfour five six", f"{words(4, 9)}\none two three\nfour five six"]
+    got = {r.doc_id: r.text for r in lines.drop_repeated_lines(frame(spark, texts)).collect()}
+    assert got == {**dict(enumerate(texts[:3])), 3: words(4, 9)}
+
+
 @pytest.mark.parametrize("most", [1, 1 << 28])
 def test_common_series_are_longest(monkeypatch, most):
     monkeypatch.setattr(lines, "GAP_BITS", most)
