@@ -1,9 +1,9 @@
 """Benchmark decontamination by q-gram filtering and banded alignment.
 
 Two texts that align with few edits share many q-grams, all near one diagonal: a region
-of n characters with k edits keeps at least ``n + 1 - q * (k + 1)`` of its q-grams.
-So shared q-grams are counted in overlapping bands of diagonals, only bands that reach
-that count are kept, and an alignment within the band decides.
+of n characters with k edits keeps at least ``n + 1 - q * (k + 1)`` of its q-grams, and q is
+chosen so that this is never below one.  So shared q-grams are counted in overlapping bands
+of diagonals, and where that many lie close together, an alignment to both sides decides.
 """
 
 from __future__ import annotations
@@ -19,10 +19,13 @@ from pyspark.sql import functions as F
 from cinelake.llm.batches import ranges, sliced, texts_of
 from cinelake.sources.tables import read_table
 
-Q = 12
+#: Benchmark texts with fewer letters cannot be told from chance.
+MIN_LETTERS = 12
 #: Characters a region needs, and edits allowed for each character of it.
 MIN_CHARS = 60
 EDIT_RATE = 0.1
+#: Cells of one alignment; a longer passage with very many edits is found in several regions.
+MOST_CELLS = 1 << 24
 #: Benchmark text that a task holds at once; a larger benchmark is matched in several passes.
 BLOCK_CHARS = 4_000_000
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -50,33 +53,63 @@ def _plain(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return chars[place], owner[place], place
 
 
-def _qgrams(chars: np.ndarray) -> np.ndarray:
-    """A hash of the ``Q`` characters from each place on."""
-    two = chars[:-1] * BASE + chars[1:]
-    four = two[:-2] * BASE ** np.uint64(2) + two[2:]
-    eight = four[:-4] * BASE ** np.uint64(4) + four[4:]
-    return eight[:-4] * BASE ** np.uint64(4) + four[8:]
-
-
-def banded_edits(a: np.ndarray, b: np.ndarray, band: int) -> int:
-    """The edits that turn ``a`` into ``b``, or ``band + 1`` if there are more than ``band``."""
-    if abs(len(a) - len(b)) > band:
-        return band + 1
-    if len(a) == len(b) and (a == b).all():
-        return 0
-    width, far = 2 * band + 1, band + 1
-    padded = np.concatenate((np.zeros(band, b.dtype), b, np.zeros(width, b.dtype)))
-    step = np.arange(width)
-    row = np.where(step >= band, step - band, far)
-    for i, c in enumerate(a):
-        # Cell j of a row stands for the first i characters and i + j - band of b.
-        place = i + 1 + step - band
-        new = row + (padded[i:i + width] != c)
-        new = np.where(place > 0, new, np.where(place == 0, i + 1, far))
-        new[:-1] = np.minimum(new[:-1], row[1:] + 1)
-        new = np.minimum.accumulate(new - step) + step
-        row = np.where((place < 0) | (place > len(b)), far, np.minimum(new, far))
-    return int(row[band + len(b) - len(a)])
+def _qgrams(chars: np.ndarray, q: int) -> np.ndarray:
+    """A hash of the ``q`` characters from each place on."""
+    size = len(chars) - q + 1
+    grams = chars[:size].astype(np.uint64)
+    for k in range(1, q):
+        grams *= BASE
+        grams += chars[k:k + size]
+    return grams * BASE
+
+
+def shared_qgrams(needed: int, edit_rate: float, q: int) -> int:
+    """The fewest q-grams that a region keeps.
+
+    A region of twice ``needed`` characters or more holds a shorter one within the same rate.
+    """
+    return min(n + 1 - q * (int(edit_rate * n) + 1) for n in range(needed, 2 * needed))
+
+
+def gram_size(needed: int, edit_rate: float) -> int:
+    """The largest q, up to 12, of which every region within the edit budget keeps a q-gram."""
+    return next((q for q in range(12, 1, -1) if shared_qgrams(needed, edit_rate, q) > 0), 1)
+
+
+def reach(a: np.ndarray, b: np.ndarray, most: int) -> np.ndarray:
+    """How many first characters of each row of ``a`` align with a start of the same row of
+    ``b``, with 0 to ``most`` edits.
+
+    ``b`` is wider by ``most``; rows that end early are filled up with -1 and -2.
+    """
+    (rows, n), width = a.shape, 2 * most + 1
+    padded = np.full((rows, n + 2 * most), -2, a.dtype)
+    padded[:, most:] = b
+    # Diagonal d compares each character of a with the one of b that lies d - most places further.
+    stop = np.full((rows, width, n + 1), n, np.int16 if n < 1 << 15 else np.int32)
+    step = np.arange(n, dtype=stop.dtype)
+    for d in range(width):
+        stop[:, d, :n] = np.where(padded[:, d:d + n] == a, stop.dtype.type(n), step)
+    stop = np.minimum.accumulate(stop[:, :, ::-1], axis=2)[:, :, ::-1]
+    last = np.minimum((a >= 0).sum(axis=1)[:, None],
+                      (b >= 0).sum(axis=1)[:, None] + most - np.arange(width))
+    at = np.full((rows, width + 2), -2 * width - 2)
+    at[:, most + 1] = stop[:, most, 0]
+    found = [at[:, most + 1].copy()]
+    for _ in range(most):
+        new = np.minimum(np.maximum(np.maximum(at[:, 1:-1], at[:, 2:]) + 1, at[:, :-2]), last)
+        slid = np.take_along_axis(stop, np.maximum(new, 0)[:, :, None], axis=2)[:, :, 0]
+        at[:, 1:-1] = np.where(new >= 0, slid, new)
+        found.append(at.max(axis=1))
+    return np.maximum.accumulate(np.stack(found, axis=1), axis=1)
+
+
+def _windows(chars: np.ndarray, start: np.ndarray, step: int, size: int, low: np.ndarray,
+             high: np.ndarray, fill: int) -> np.ndarray:
+    """``size`` characters from each start on, forwards or backwards, within its text."""
+    at = start[:, None] + step * np.arange(size)
+    inside = (at >= low[:, None]) & (at < high[:, None])
+    return np.where(inside, chars[np.clip(at, 0, len(chars) - 1)].astype(np.int32), np.int32(fill))
 
 
 class PassageIndex:
@@ -86,82 +119,162 @@ class PassageIndex:
         self.chars, self.owner, _ = _plain(texts)
         self.edit_rate = edit_rate
         sizes = np.bincount(self.owner, minlength=len(texts)) if len(texts) else np.zeros(0, int)
-        self.needed = np.minimum(min_chars, np.maximum(sizes - 1, Q))
-        self.grams = np.empty(0, np.uint64)
-        self.at = np.empty(0, np.int64)
-        if len(self.chars) >= Q:
-            grams = _qgrams(self.chars.astype(np.uint64))
-            inside = np.flatnonzero(self.owner[:len(grams)] == self.owner[Q - 1:])
+        self.needed = np.minimum(min_chars, np.maximum(sizes - 1, MIN_LETTERS))
+        self.edits = np.floor(edit_rate * (2 * self.needed - 1)).astype(np.int64)
+        size_of = {n: gram_size(n, edit_rate) for n in set(self.needed.tolist())}
+        self.shared = np.array([shared_qgrams(n, edit_rate, size_of[n]) for n in self.needed.tolist()], np.int64)
+        self.starts = np.cumsum(sizes) - sizes
+        self.ends = self.starts + sizes
+        # Short texts need shorter q-grams.
+        q_of = np.array([size_of[n] for n in self.needed.tolist()], np.int64)
+        self.tables = []
+        for q in sorted(set(q_of[sizes >= MIN_LETTERS].tolist())):
+            grams = _qgrams(self.chars, q)
+            owner = self.owner[:len(grams)]
+            inside = np.flatnonzero((owner == self.owner[q - 1:]) & (q_of[owner] == q)
+                                    & (sizes[owner] >= MIN_LETTERS))
             order = np.argsort(grams[inside], kind="stable")
-            self.grams, self.at = grams[inside][order], inside[order]
-        self.bits = 22
-        self.seen = np.zeros(1 << self.bits, bool)
-        self.seen[self.grams >> np.uint64(64 - self.bits)] = True
+            seen = np.zeros(1 << 22, bool)
+            seen[grams[inside] >> np.uint64(42)] = True
+            self.tables.append((q, grams[inside][order], inside[order], seen))
 
-    def _hits(self, chars: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _hits(self, chars: np.ndarray, owner: np.ndarray, q: int, known: np.ndarray, at: np.ndarray,
+              seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places in the documents and in the benchmark that share a q-gram."""
-        if len(chars) < Q or not len(self.grams):
+        if len(chars) < q:
             return np.empty(0, np.int64), np.empty(0, np.int64)
-        grams = _qgrams(chars.astype(np.uint64))
-        near = np.flatnonzero(self.seen[grams >> np.uint64(64 - self.bits)])
-        near = near[owner[near] == owner[near + Q - 1]]
-        first = np.searchsorted(self.grams, grams[near], side="left")
-        count = np.searchsorted(self.grams, grams[near], side="right") - first
-        return np.repeat(near, count), self.at[ranges(first, count)]
+        grams = _qgrams(chars, q)
+        near = np.flatnonzero(seen[grams >> np.uint64(42)])
+        near = near[owner[near] == owner[near + q - 1]]
+        first = np.searchsorted(known, grams[near], side="left")
+        count = np.searchsorted(known, grams[near], side="right") - first
+        return np.repeat(near, count), at[ranges(first, count)]
+
+    def _seeds(self, owner: np.ndarray, here: np.ndarray, there: np.ndarray, q: int) -> np.ndarray:
+        """Shared q-grams that start a stretch with as many of them as a region keeps."""
+        item = self.owner[there]
+        width = 2 * (int(self.edits[item].max()) + 1)
+        seeds = np.zeros(len(here), bool)
+        for shift in (0, width // 2):
+            band = (here - there + len(self.chars) + shift) // width
+            # Hits come in order of their place, which a stable sort keeps.
+            key = (owner[here].astype(np.int64) * len(self.needed) + item) * (int(band.max()) + 1) + band
+            order = np.argsort(key, kind="stable")
+            key, place = key[order], here[order]
+            more = self.shared[item[order]] - 1
+            last = np.minimum(np.arange(len(key)) + more, len(key) - 1)
+            seeds[order] |= ((key[last] == key) & (last - np.arange(len(key)) == more)
+                             & (place[last] - place < 2 * self.needed[item[order]] - q))
+        return np.flatnonzero(seeds)
+
+    def _likely(self, chars: np.ndarray, here: np.ndarray, there: np.ndarray, q: int,
+                short: int) -> np.ndarray:
+        """Whether the surroundings of each seed share as many shorter q-grams as a region
+        keeps, on the diagonals that its edits can reach."""
+        likely = np.zeros(len(here), bool)
+        ours, theirs = ((_qgrams(c, short) >> np.uint64(32)).astype(np.uint32) for c in (chars, self.chars))
+        sizes = self.needed[self.owner[there]]
+        for needed in set(sizes.tolist()):
+            # Regions by their edits: the shortest and the longest with so many.
+            levels: dict[int, list[int]] = {}
+            for n in range(needed, 2 * needed):
+                levels.setdefault(int(self.edit_rate * n), []).append(n)
+            most, far = max(levels), 2 * needed
+            near, wide = np.arange(-far, far), np.arange(-far - most, far + most)
+            members = np.flatnonzero(sizes == needed)
+            for part in np.split(members, range(1024, len(members), 1024)):
+                a = ours[np.clip(here[part, None] + near, 0, len(ours) - 1)]
+                b = theirs[np.clip(there[part, None] + wide, 0, len(theirs) - 1)]
+                met, done = a == b[:, most:most + 2 * far], 0
+                for edits, lengths in levels.items():
+                    for k in range(done + 1, edits + 1):
+                        met |= a == b[:, most - k:most - k + 2 * far]
+                        met |= a == b[:, most + k:most + k + 2 * far]
+                    done = edits
+                    total = np.cumsum(met, axis=1, dtype=np.int16 if far < 8000 else np.int32)
+                    first, span = far - lengths[-1] + q, lengths[-1] - short + 1
+                    shared = total[:, first + span - 1:far + span] - total[:, first - 1:far]
+                    likely[part] |= shared.max(axis=1) >= lengths[0] + 1 - short * (edits + 1)
+        return likely
 
     def find(self, texts: list[str]) -> list[tuple[int, int, int, int, int]]:
         """Regions as text, benchmark text, first and last character, and edits."""
         chars, owner, place = _plain(texts)
-        here, there = self._hits(chars, owner)
-        if not len(here):
-            return []
-        text, item = owner[here].astype(np.int64), self.owner[there].astype(np.int64)
-        allowed = np.floor(self.edit_rate * self.needed).astype(np.int64)
-        width = 2 * (int(allowed.max()) + 1)
+        sizes = np.bincount(owner, minlength=len(texts))
+        ends = np.cumsum(sizes)
         found: dict[tuple[int, int], list[tuple[int, int, int]]] = {}
-        for shift in (0, width // 2):
-            band = (here - there + len(self.chars) + shift) // width
-            order = np.lexsort((here, band, item, text))
-            t, m, b, p, g = (x[order] for x in (text, item, band, here, there))
-            # A region cannot miss q-grams for longer than its edits can spoil.
-            gap = Q * (allowed[m] + 1)
-            new = np.ones(len(p), bool)
-            new[1:] = ((t[1:] != t[:-1]) | (m[1:] != m[:-1]) | (b[1:] != b[:-1])
-                       | (p[1:] - p[:-1] > gap[1:]))
-            starts = np.flatnonzero(new)
-            ends = np.append(starts[1:], len(p))
-            span = p[ends - 1] + Q - p[starts]
-            bound = self.needed[m[starts]] + 1 - Q * (allowed[m[starts]] + 1)
-            enough = ((span >= self.needed[m[starts]] - allowed[m[starts]])
-                      & (ends - starts >= np.maximum(bound, 1)))
-            for lo, hi in zip(starts[enough].tolist(), ends[enough].tolist()):
-                key = (int(t[lo]), int(m[lo]))
-                if region := self._verify(chars, p[lo:hi], g[lo:hi], int(self.needed[m[lo]])):
-                    found.setdefault(key, []).append(region)
+        for q, *table in self.tables:
+            here, there = self._hits(chars, owner, q, *table)
+            if not len(here):
+                continue
+            seeds = self._seeds(owner, here, there, q)
+            here, there = here[seeds], there[seeds]
+            # Seeds that follow one another on a diagonal lie in one equal stretch: one will do.
+            order = np.lexsort((here, here - there))
+            here, there = here[order], there[order]
+            new = np.ones(len(here), bool)
+            new[1:] = (np.diff(here) != 1) | (np.diff(there) != 1)
+            here, there = here[new], there[new]
+            for short in (max(1, q - 2), max(1, q - 4)):
+                likely = self._likely(chars, here, there, q, short)
+                here, there = here[likely], there[likely]
+            low, high = (ends - sizes)[owner[here]], ends[owner[here]]
+            good = self._confirmed(chars, here, there, low, high, q)
+            for h, g, lo, hi in zip(*(x[good].tolist() for x in (here, there, low, high))):
+                regions = found.setdefault((int(owner[h]), int(self.owner[g])), [])
+                if not any(start <= h < end for start, end, _ in regions):
+                    regions.append(self._region(chars, h, g, lo, hi, q))
         offsets = np.cumsum([0, *map(len, texts)])
         rows = []
         for (i, j), regions in sorted(found.items()):
-            reach = -1
+            end = -1
             for lo, hi, edits in sorted(regions, key=lambda r: (r[0], -r[1])):
-                if hi > reach:
+                if hi > end:
                     rows.append((i, j, int(place[lo] - offsets[i]), int(place[hi - 1] - offsets[i]), edits))
-                    reach = hi
+                    end = hi
         return rows
 
-    def _verify(self, chars: np.ndarray, here: np.ndarray, there: np.ndarray,
-                needed: int) -> tuple[int, int, int] | None:
-        """The region between the outermost shared q-grams that keeps to the edit budget."""
-        ends = np.searchsorted(here, here + needed - Q, side="left")
-        for i, j in [(0, len(here) - 1), *((i, j) for i, j in enumerate(ends) if j < len(here))]:
-            a = chars[here[i]:here[j] + Q]
-            b = self.chars[there[i]:there[j] + Q]
-            if min(len(a), len(b)) < needed - int(self.edit_rate * needed):
-                continue
-            budget = int(self.edit_rate * max(len(a), len(b)))
-            edits = banded_edits(a, b, budget)
-            if edits <= budget:
-                return int(here[i]), int(here[j]) + Q, edits
-        return None
+    def _gains(self, chars: np.ndarray, here: np.ndarray, there: np.ndarray, low: np.ndarray,
+               high: np.ndarray, q: int, length: int, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """What each seed reaches to both sides, and how far below the edit budget every
+        pair of edits before and after it stays; negative where no region results."""
+        item = self.owner[there]
+        first, end = self.starts[item], self.ends[item]
+        before = reach(_windows(chars, here - 1, -1, length, low, high, -1),
+                       _windows(self.chars, there - 1, -1, length + most, first, end, -2), most)
+        after = reach(_windows(chars, here + q, 1, length, low, high, -1),
+                      _windows(self.chars, there + q, 1, length + most, first, end, -2), most)
+        size = before[:, :, None] + after[:, None, :] + q
+        budget = self.edit_rate * size - np.add.outer(np.arange(most + 1), np.arange(most + 1))
+        return before, after, np.where((size >= self.needed[item][:, None, None]) & (budget > -1e-9),
+                                       np.maximum(budget, 0), -1.0)
+
+    def _confirmed(self, chars: np.ndarray, here: np.ndarray, there: np.ndarray, low: np.ndarray,
+                   high: np.ndarray, q: int) -> np.ndarray:
+        """Whether a region within the edit budget lies around each seed."""
+        good, sizes = np.zeros(len(here), bool), self.needed[self.owner[there]]
+        for needed in set(sizes.tolist()):
+            members, most = np.flatnonzero(sizes == needed), int(self.edit_rate * (2 * needed - 1))
+            for part in np.split(members, range(256, len(members), 256)):
+                _, _, gain = self._gains(chars, here[part], there[part], low[part], high[part], q,
+                                         2 * needed, most)
+                good[part] = gain.max(axis=(1, 2)) >= 0
+        return good
+
+    def _region(self, chars: np.ndarray, here: int, there: int, low: int, high: int,
+                q: int) -> tuple[int, int, int]:
+        """The best region around a confirmed seed: first character, end and edits."""
+        item, best = self.owner[there], None
+        length, most = 2 * int(self.needed[item]), int(self.edits[item])
+        while True:
+            before, after, gain = self._gains(chars, *(np.array([x]) for x in (here, there, low, high)),
+                                              q, length, most)
+            i, j = np.unravel_index(gain[0].argmax(), gain[0].shape)
+            region = here - int(before[0, i]), here + q + int(after[0, j]), int(i + j)
+            # A region that grew may go on: look further, with more edits.
+            if region == best or 4 * length * (4 * most + 1) > MOST_CELLS:
+                return region
+            best, length, most = region, 2 * length, 2 * most
 
 
 @lru_cache(maxsize=1)

@@ -148,6 +148,20 @@ def test_benchmark_passages_are_found_with_few_edits_and_clean_texts_are_not(spa
     assert decontaminate.benchmark_passages(frame(spark, texts), bench.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("letters", [24, 45, 61, 100, 129, 400])
+def test_no_passage_within_the_edit_budget_is_lost(letters):
+    rng = random.Random(letters)
+    items = [words(i, 120)[:letters - 1] + "z" for i in range(40)]
+    index = decontaminate.PassageIndex(items, 60, 0.1)
+    for number, item in enumerate(items):
+        changed = list(item)
+        # Places of letters that are changed to one that no text here holds.
+        for at in rng.sample([i for i, c in enumerate(item) if c != " "], int(0.1 * (letters - 1))):
+            changed[at] = "q"
+        text = f"{words(900 + number, 40)} {''.join(changed)} {words(800 + number, 40)}"
+        assert number in {found for _, found, *_ in index.find([text])}
+
+
 def test_main_text_leaves_out_page_furniture_and_shared_text(spark):
     shell = ("<html><head><title>t</title><script>var a='</p>';</script></head><body><nav><a>Home</a></nav>"
              "<div class='ad banner'>Buy</div><div><p>Follow our site</p><p>{}</p></div>"
