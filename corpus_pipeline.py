@@ -54,7 +54,7 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
     A document with no text left is a copy and goes.
     """
     cut = drop_repeated_lines(_set_aside(docs)) \
-        .filter((F.col("lines_cut") == 0) | (F.trim("text") != ""))
+        .filter((F.col("lines_cut") == 0) | F.col("text").rlike(r"\S"))
     return _restored(cut, docs.columns) \
         .withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 

@@ -60,3 +60,10 @@ def test_stages_take_odd_rows_further_columns_and_empty_tables(spark, folder, na
             assert kept.columns == docs.columns
             assert all(r.lines_cut == r.lang_pred == r.component_id == r.others == "kept"
                        for r in kept.collect())
+
+
+def test_a_copy_with_blank_lines_goes(spark, folder):
+    text = prose("xa", 70).replace("\n", "\n\n")
+    docs = spark.createDataFrame([(1, text, "xa", "web", 1), (2, text, "xa", "web", 1)], SCHEMA)
+    kept = corpus_pipeline.cut_repeated_lines(spark, docs, folder).collect()
+    assert [r.doc_id for r in kept] == [1]
