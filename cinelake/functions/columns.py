@@ -58,10 +58,13 @@ def parse_list_text(c: Column | str) -> Column:
     on after it gives NULL.  Both quote styles, commas and apostrophes inside an element
     survive intact.
     """
-    # Read as the only element of an outer list, since the parser ignores what follows a value.
-    outer = F.from_json(F.concat(F.lit("["), _col(c), F.lit("]")), "array<array<string>>",
-                        {"allowSingleQuotes": "true"})
-    return F.when(F.size(outer) == 1, F.get(outer, F.lit(0)))
+    c = _col(c)
+    # The parser ignores what follows a value, so the list stands before a mark that no text
+    # can foresee: it is the second element only if nothing but the list comes first.
+    mark = F.xxhash64(c).cast("string")
+    outer = F.from_json(F.concat(F.lit("["), c, F.lit(',["'), mark, F.lit('"]]')),
+                        "array<array<string>>", {"allowSingleQuotes": "true"})
+    return F.when(F.get(F.get(outer, F.lit(1)), F.lit(0)) == mark, F.get(outer, F.lit(0)))
 
 
 def strict_date(c: Column | str) -> Column:
@@ -112,8 +115,11 @@ def list_names(c: Column | str, field: str = "name") -> Column:
 
 def is_json_object(c: Column | str) -> Column:
     """True when the text is one JSON object (no array, scalar or truncation, nothing after it)."""
-    alone = F.json_array_length(F.concat(F.lit("["), _col(c), F.lit("]"))) == 1
-    return F.json_object_keys(_col(c)).isNotNull() & F.coalesce(alone, F.lit(False))
+    c = _col(c)
+    # As in parse_list_text: the mark is the second element only if the object stands alone.
+    mark = F.xxhash64(c).cast("string")
+    second = F.get_json_object(F.concat(F.lit("["), c, F.lit(","), mark, F.lit("]")), "$[1]")
+    return F.json_object_keys(c).isNotNull() & F.coalesce(second == mark, F.lit(False))
 
 
 def file_base_name(c: Column | str) -> Column:

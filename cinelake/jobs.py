@@ -8,6 +8,7 @@ extract jobs is :data:`AS_OF`.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from cinelake.operators.dedup import newest_rows
 from cinelake.plans import (
     audits,
     backfill,
+    catalogue,
     crawl,
     estimates,
     graph,
@@ -34,6 +36,7 @@ from cinelake.plans import silver as silver_plan
 from cinelake.schemas import BRONZE_COLUMNS, SILVER_COLUMNS
 from cinelake.session import ensure_checkpointing, work_dir
 from cinelake.sources import extract_files, tables
+from cinelake.sources.paths import make_dir, path_exists
 
 AS_OF = "2024-12-31"
 
@@ -43,11 +46,33 @@ def bronze_of(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFra
     return bronze_plan.bronze_snapshot(tables.film_extracts(spark, data_dir), as_of)
 
 
+def _silver_path(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> str:
+    """Where Silver is stored for exactly the extract files that the folder holds now."""
+    files = refresh.input_fingerprint(tables.film_extracts(spark, data_dir), as_of)
+    return f"{work_dir(spark, data_dir, 'silver')}/rules={silver_plan.RULES}/{files}"
+
+
 def silver_of(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
-    """The Silver table of a catalogue folder, as a lazy plan that reports prune."""
+    """The Silver table of a catalogue folder.
+
+    Reads the stored table if the extract files have not changed since it was written, and
+    else cleans the extracts in a lazy plan that reports prune.
+    """
+    path = _silver_path(spark, data_dir, as_of)
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        return spark.read.parquet(path)
     return silver_plan.silver_films(tables.film_extracts(spark, data_dir), as_of)
 
 
+def stored_silver(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """The stored Silver table of a catalogue folder, written first if the extracts have changed."""
+    path = _silver_path(spark, data_dir, as_of)
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        silver_plan.silver_films(tables.film_extracts(spark, data_dir), as_of, whole_rows=True) \
+            .write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 # --- layers ------------------------------------------------------------------
 
 def bronze_load_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,20 +87,48 @@ def load_extract_folder(spark: SparkSession, folder: str, out: str, as_of: str =
 
     ``out``/files tells which files were skipped and why.
     """
-    extract_files.extract_file_report(spark, folder).write.mode("overwrite").parquet(f"{out}/files")
-    bronze_plan.bronze_snapshot(extract_files.read_extract_files(spark, folder), as_of) \
-        .write.mode("overwrite").parquet(f"{out}/bronze")
+    loaded = extract_files.load_files(spark, folder).persist(StorageLevel.DISK_ONLY)
+    try:
+        extract_files.extract_file_report(spark, folder, loaded).write.mode("overwrite").parquet(f"{out}/files")
+        bronze_plan.bronze_snapshot(extract_files.extract_rows(loaded), as_of) \
+            .write.mode("overwrite").parquet(f"{out}/bronze")
+    finally:
+        loaded.unpersist()
     return spark.read.parquet(f"{out}/bronze")
 
 
-def silver_clean_films(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean Bronze into the stored one-row-per-film Silver table and return it."""
-    out = work_dir(spark, data_dir, "silver_clean_films")
-    silver_plan.silver_films(tables.film_extracts(spark, data_dir), AS_OF, whole_rows=True) \
-        .write.mode("overwrite").parquet(f"{out}/silver")
+def catalogue_from_all_files(spark: SparkSession, data_dir: str, folders: dict[str, str], out: str,
+                             as_of: str = AS_OF) -> DataFrame:
+    """Build one Silver table at ``out``/silver from every source, each film's newest copy winning.
+
+    Sources are the landed extracts, the crawls' own records with their backfill, and
+    ``folders`` of extract files by name.  ``out``/files tells which files were skipped and why.
+    """
+    loaded = {name: extract_files.load_files(spark, folder).persist(StorageLevel.DISK_ONLY)
+              for name, folder in folders.items()}
+    details = catalogue.crawled_details(tables.listing_pages(spark, data_dir), _parsed_details(spark, data_dir),
+                                        tables.detail_backfill(spark, data_dir))
+    files = {name: extract_files.extract_rows(rows) for name, rows in loaded.items()}
+    try:
+        for name, rows in loaded.items():
+            extract_files.extract_file_report(spark, folders[name], rows) \
+                .write.mode("overwrite").parquet(f"{out}/files/source={name}")
+        catalogue.catalogue({"landed": tables.film_extracts(spark, data_dir)} | files, details, as_of) \
+            .write.mode("overwrite").parquet(f"{out}/silver")
+    finally:
+        for rows in loaded.values():
+            rows.unpersist()
     return spark.read.parquet(f"{out}/silver")
 
 
+def silver_clean_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean Bronze into the stored one-row-per-film Silver table and return it.
+
+    Reports then read it for as long as the extract files stay the same.
+    """
+    return stored_silver(spark, data_dir).select(*SILVER_COLUMNS)
+
+
 # --- the seven catalogue reports ---------------------------------------------
 
 def top_countries_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -281,10 +334,17 @@ def crawl_extract_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     A rerun over the same landed requests resumes or reuses the files; once more requests
     have landed, a new set of files is written.
     """
+    return crawl.read_crawl_extract(spark, _stored_extract(spark, data_dir))
+
+
+def _stored_extract(spark: SparkSession, data_dir: str) -> str:
+    """The folder of the crawls' extract, completed if it is not yet whole."""
     out = _crawl_dir(spark, data_dir, "crawl_extract_from_landing")
-    crawl.write_crawl_extract(spark, tables.listing_pages(spark, data_dir),
-                              _parsed_details(spark, data_dir), out)
-    return crawl.read_crawl_extract(spark, out)
+    if not path_exists(spark, f"{out}/_complete"):
+        crawl.write_crawl_extract(spark, tables.listing_pages(spark, data_dir),
+                                  _parsed_details(spark, data_dir), out)
+        make_dir(spark, f"{out}/_complete")
+    return out
 
 
 def backfill_lost_films(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,7 +352,14 @@ def backfill_lost_films(spark: SparkSession, data_dir: str) -> DataFrame:
     lost = backfill.lost_occurrences(tables.listing_pages(spark, data_dir),
                                      _parsed_details(spark, data_dir))
     return backfill.write_backfill(spark, lost, tables.detail_backfill(spark, data_dir),
-                                   work_dir(spark, data_dir, "backfill_lost_films"))
+                                   _stored_extract(spark, data_dir))
+
+
+def reload_crawl_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete the crawls' extract files with backfilled films, and load all of them again."""
+    backfill_lost_films(spark, data_dir)
+    files = f"{_stored_extract(spark, data_dir)}/files"
+    return crawl.reloaded_records(extract_files.read_extract_files(spark, files))
 
 
 def detail_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -393,15 +460,16 @@ def silver_upsert_from_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def remove_deleted_films(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete films that the API no longer knows from stored Silver, and return them."""
-    out = work_dir(spark, data_dir, "remove_deleted_films")
-    base = silver_plan.silver_films_with_time(tables.film_extracts(spark, data_dir), AS_OF)
-    stored = spark.read.parquet(merge.write_base(spark, f"{out}/silver", base))
-    removals.deleted_films(stored, tables.detail_responses(spark, data_dir)) \
-        .write.mode("overwrite").parquet(f"{out}/deleted")
-    deleted = spark.read.parquet(f"{out}/deleted")
-    merge.remove_from_silver(spark, f"{out}/silver", deleted)
-    return deleted
+    """Delete films that the API no longer knows from stored Silver, and return all deleted so far.
+
+    The table is built once for a set of extract files.  Later runs delete from it what has
+    gone since, and nothing twice.
+    """
+    extracts = tables.film_extracts(spark, data_dir)
+    out = f"{work_dir(spark, data_dir, 'remove_deleted_films')}/{refresh.input_fingerprint(extracts, AS_OF)}"
+    if merge.current_version(spark, f"{out}/silver") is None:
+        merge.write_base(spark, f"{out}/silver", silver_plan.silver_films_with_time(extracts, AS_OF))
+    return removals.remove_deleted(spark, f"{out}/silver", f"{out}/deleted", tables.detail_responses(spark, data_dir))
 
 
 # --- estimates and graphs -----------------------------------------------------------
@@ -442,27 +510,19 @@ def coproduction_country_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.coproduction_country_rank(_country_lists(spark, data_dir))
 
 
-def _stored_silver(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
-    """Silver written once to the job's folder, for jobs that read it many times."""
-    path = f"{work_dir(spark, data_dir, job)}/silver"
-    silver_plan.silver_films(tables.film_extracts(spark, data_dir), AS_OF, whole_rows=True) \
-        .write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 # --- models and similarity --------------------------------------------------------------
 
 def revenue_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.revenue_regression(_stored_silver(spark, data_dir, "revenue_regression"))
+    return models.revenue_regression(stored_silver(spark, data_dir))
 
 
 def genre_tagger_from_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggested genres, from overview words, for films whose genre list is empty."""
-    return models.genre_tags_for_untagged(_stored_silver(spark, data_dir, "genre_tagger_from_overview"))
+    return models.genre_tags_for_untagged(stored_silver(spark, data_dir))
 
 
 def film_feature_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.feature_clusters(_stored_silver(spark, data_dir, "film_feature_clusters"))
+    return models.feature_clusters(stored_silver(spark, data_dir))
 
 
 def overview_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

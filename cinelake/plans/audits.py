@@ -174,7 +174,7 @@ def _starts(df: DataFrame, w: Window) -> DataFrame:
 def film_value_history(copies: DataFrame) -> DataFrame:
     """Dated versions of each film's budget, revenue, title and status.
 
-    Copies are ordered by file time, file name and line.  A version starts at
+    ``file_name`` and ``line_no`` name the first copy of a version.  Copies are ordered by file time, file name and line.  A version starts at
     a film's first copy and whenever the tracked values differ from the
     previous copy's.  Change candidates are found first within slices of
     ``HISTORY_SLICE_LINES`` lines of one file (every slice's first copy is
@@ -189,17 +189,17 @@ def film_value_history(copies: DataFrame) -> DataFrame:
     starts = _starts(candidates, w2)
     w3 = Window.partitionBy("id").orderBy("file_time", "file_name", "line_no")
     nxt = F.lead("file_time").over(w3)
-    return starts.select("id", F.col("file_time").alias("valid_from"),
+    return starts.select("id", F.col("file_time").alias("valid_from"), "file_name", "line_no",
                          nxt.alias("valid_to"), nxt.isNull().alias("is_current"),
                          *HISTORY_COLUMNS)
 
 
-def detail_as_silver(latest: DataFrame) -> DataFrame:
+def detail_as_silver(latest: DataFrame, *carried: str) -> DataFrame:
     """Latest detail records in Silver form, with ``valid_at`` = their fetch time.
 
     Lists are already arrays; an empty or invalid release date is NULL; the
     same validation, trimming, renames and derived columns as Silver apply.
-    ``sample_date`` is the UTC date of the fetch.
+    ``sample_date`` is the UTC date of the fetch.  Columns named in ``carried`` are kept.
     """
     from cinelake.plans.silver import is_valid_film, with_derived
     from cinelake.schemas import SILVER_COLUMNS
@@ -215,8 +215,8 @@ def detail_as_silver(latest: DataFrame) -> DataFrame:
         F.col("vote_average").alias("average_vote"),
         F.col("vote_count").try_cast("int").alias("total_votes"),
         F.date_format(utc_day, "yyyy-MM-dd").alias("sample_date"),
-        F.col("fetched_at").alias("valid_at"))
-    return with_derived(typed.filter(is_valid_film())).select(*SILVER_COLUMNS, "valid_at")
+        F.col("fetched_at").alias("valid_at"), *carried)
+    return with_derived(typed.filter(is_valid_film())).select(*SILVER_COLUMNS, "valid_at", *carried)
 
 
 DRIFT_COLUMNS = ["budget", "revenue", "runtime", "title", "status", "release_date",

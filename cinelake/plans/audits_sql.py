@@ -103,7 +103,7 @@ s AS (
   WHERE rn = 1 OR budget IS DISTINCT FROM pb OR revenue IS DISTINCT FROM pr
         OR title IS DISTINCT FROM pt OR status IS DISTINCT FROM ps
 )
-SELECT id, file_time AS valid_from,
+SELECT id, file_time AS valid_from, file_name, line_no,
        lead(file_time) OVER w2 AS valid_to, lead(file_time) OVER w2 IS NULL AS is_current,
        budget, revenue, title, status
 FROM s WINDOW w2 AS (PARTITION BY id ORDER BY file_time, file_name, line_no)""")

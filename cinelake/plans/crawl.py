@@ -13,11 +13,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cinelake.functions.columns import extract_fetch_year, parse_flag, parse_list_text
+from cinelake.plans.bronze import typed_cells
 from cinelake.plans.landing import crawl_details, listing_entries, walked_pages
-from cinelake.schemas import DETAIL_RECORD_COLUMNS
+from cinelake.schemas import DETAIL_RECORD_COLUMNS, EXTRACT_COLUMNS, FLAG_COLUMNS, LIST_COLUMNS
+from cinelake.session import ensure_checkpointing
 from cinelake.sources.files import write_csv_by
 from cinelake.sources.paths import path_exists
 
@@ -47,14 +51,14 @@ def with_usable_detail(listed: DataFrame, parsed_details: DataFrame,
     return listed.join(found, FILM_YEAR, "left_semi")
 
 
-def with_details(listed: DataFrame, parsed_details: DataFrame) -> DataFrame:
+def with_details(listed: DataFrame, details: DataFrame) -> DataFrame:
     """Each listed occurrence with the detail record its crawl uses for the film.
 
-    As in :func:`with_usable_detail`, records are first spread over the years that list
+    ``details`` has one record for each crawl and film (:func:`crawl_details`).  As in :func:`with_usable_detail`, records are first spread over the years that list
     the film, so that no task holds all occurrences of a pinned one.
     """
-    det = crawl_details(parsed_details).select("crawl_id", "film_id", *DETAIL_RECORD_COLUMNS)
-    by_year = listed.select(*FILM_YEAR).distinct().join(det, ["crawl_id", "film_id"])
+    records = details.select("crawl_id", "film_id", *DETAIL_RECORD_COLUMNS)
+    by_year = listed.select(*FILM_YEAR).distinct().join(records, ["crawl_id", "film_id"])
     return listed.join(by_year, FILM_YEAR).select(*EXTRACT_KEY, *DETAIL_RECORD_COLUMNS)
 
 
@@ -108,7 +112,7 @@ def crawl_extract(listing: DataFrame, parsed_details: DataFrame, cap: int = RECO
                   first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> DataFrame:
     """The capped extract records of every crawl."""
     kept = extracted_places(listing, parsed_details, cap, first_year, last_year)
-    return with_details(kept, parsed_details)
+    return with_details(kept, crawl_details(parsed_details))
 
 
 def extract_rows_per_year(listing: DataFrame, records: DataFrame, cap: int = RECORD_CAP,
@@ -140,13 +144,19 @@ def extract_rows_per_year(listing: DataFrame, records: DataFrame, cap: int = REC
 
 def crawl_loss_report(listing: DataFrame, parsed_details: DataFrame) -> DataFrame:
     """Per crawl and fetch year: pages taken and lost, listed films and failed lookups."""
-    page_counts = walked_pages(listing).groupBy("crawl_id", "fetch_year").agg(
+    ensure_checkpointing(listing.sparkSession)
+    # A few numbers for each page, needed twice.
+    walk = walked_pages(listing).checkpoint()
+    return loss_counts(walk, listing_entries(listing, walk).withColumnRenamed("id", "film_id"), parsed_details)
+
+
+def loss_counts(walk: DataFrame, listed: DataFrame, parsed_details: DataFrame) -> DataFrame:
+    """The loss report of a listing walk, the films it listed, and the usable details."""
+    page_counts = walk.groupBy("crawl_id", "fetch_year").agg(
         F.count_if("taken").alias("pages_taken"),
         F.count_if(~F.col("taken")).alias("pages_lost"))
     # Occurrences are counted first, so a pinned film is one row for each crawl and year.
-    films = (listing_entries(listing)
-             .groupBy("crawl_id", "fetch_year", F.col("id").alias("film_id"))
-             .agg(F.count(F.lit(1)).alias("n")))
+    films = listed.groupBy(FILM_YEAR).agg(F.count(F.lit(1)).alias("n"))
     # Only whether a usable detail exists matters here, not which one.
     have = parsed_details.select("crawl_id", "film_id").distinct() \
         .withColumn("_found", F.lit(True))
@@ -186,58 +196,73 @@ def read_manifest(spark: SparkSession, out_dir: str) -> DataFrame:
         .dropDuplicates(["crawl_id", "fetch_year"])
 
 
+def write_extract_files(records: DataFrame, folder: str, subfolder: str = "") -> None:
+    """Write extract records as the files a crawl leaves, one for each crawl and fetch year.
+
+    They are named ``crawl=<crawl_id>/<subfolder>movies_data_<fetch_year>.csv`` and hold the
+    sixteen columns of an extract, so that the extract loader reads them back whole.
+    """
+    name = F.format_string(f"crawl=%d/{subfolder}movies_data_%d.csv", "crawl_id", "fetch_year")
+    write_csv_by(records.select(*EXTRACT_KEY, *EXTRACT_COLUMNS), folder, name, EXTRACT_KEY)
+
+
 def write_crawl_extract(spark: SparkSession, listing: DataFrame, parsed_details: DataFrame,
                         out_dir: str, cap: int = RECORD_CAP, first_year: int = FIRST_YEAR,
                         last_year: int = LAST_YEAR, years_per_batch: int = 0,
                         stop_after_batches: int | None = None) -> ExtractRun:
     """Write one headered CSV per crawl and fetch year, resuming an interrupted run.
 
-    The folder's manifest (``_manifest``) lists the crawl-years already fully
-    written and their row counts.  A run skips those, charges their rows
-    against the cap, and writes the remaining years newest first in batches
-    of ``years_per_batch`` years (0: all at once).  Each batch replaces
-    exactly the crawl-years it writes (dynamic partition overwrite), so a
-    year left half-written by a stop is rewritten whole; the batch enters
-    the manifest only after its files are committed.  ``stop_after_batches``
-    ends the run early, as an interruption would.
+    ``files`` below ``out_dir`` holds the extract files (:func:`write_extract_files`),
+    ``records`` the same records with their places in the listing, and ``losses`` what the
+    crawl lost in each year.  The manifest (``_manifest``) lists the crawl-years already fully
+    written and their row counts.  A run skips those, charges their rows against the cap, and
+    writes the remaining years newest first in batches of ``years_per_batch`` years (0: all at
+    once).  Each batch replaces exactly the crawl-years it writes, so a year left half-written
+    by a stop is rewritten whole; the batch enters the manifest only after its files are in
+    place.  ``stop_after_batches`` ends the run early, as an interruption would.
     """
-    done = read_manifest(spark, out_dir).persist()
-    listed = listed_films(listing_entries(listing), first_year, last_year)
-    pending = with_usable_detail(listed, parsed_details).join(done.select("crawl_id", "fetch_year"),
-                           ["crawl_id", "fetch_year"], "left_anti")
-    already = done.groupBy("crawl_id").agg(F.sum("rows").alias("rows"))
-    capped = with_details(apply_cap(pending, cap, already), parsed_details).persist()
+    done = read_manifest(spark, out_dir)
+    # Each response is parsed once and each listing walked once; both are needed several times.
+    details = crawl_details(parsed_details).select("crawl_id", "film_id", *DETAIL_RECORD_COLUMNS) \
+        .persist(StorageLevel.DISK_ONLY)
+    walk = walked_pages(listing).persist(StorageLevel.DISK_ONLY)
+    listed = listed_films(listing_entries(listing, walk), first_year, last_year).persist(StorageLevel.DISK_ONLY)
     try:
+        loss_counts(walk.filter(F.col("fetch_year").between(first_year, last_year)), listed, details) \
+            .write.mode("overwrite").parquet(f"{out_dir}/losses")
+        lost = read_losses(spark, out_dir).agg(F.sum("pages_lost"), F.sum("details_missing")).first()
+        pending = with_usable_detail(listed, details).join(
+            done.select("crawl_id", "fetch_year"), ["crawl_id", "fetch_year"], "left_anti")
+        already = done.groupBy("crawl_id").agg(F.sum("rows").alias("rows"))
         # One row per pending crawl-year: bounded by crawls x years.
-        counts = capped.groupBy("crawl_id", "fetch_year").count() \
-            .orderBy(F.col("fetch_year").desc(), "crawl_id").collect()
-        plan = [(r.crawl_id, r.fetch_year, r["count"]) for r in counts]
+        plan = [tuple(r) for r in year_allowance(pending, cap, already).filter("allowed > 0")
+                .orderBy(F.col("fetch_year").desc(), "crawl_id")
+                .select("crawl_id", "fetch_year", F.col("allowed").cast("bigint")).collect()]
+        kept = apply_cap(pending, cap, already)
         step = years_per_batch or len(plan) or 1
-        wrote: list[tuple[int, int]] = []
-        total = 0
-        for n, start in enumerate(range(0, len(plan), step)):
-            if stop_after_batches is not None and n >= stop_after_batches:
-                break
-            batch = plan[start:start + step]
+        batches = [plan[at:at + step] for at in range(0, len(plan), step)][:stop_after_batches]
+        for batch in batches:
             keys = spark.createDataFrame(batch, MANIFEST_SCHEMA)
-            rows = capped if len(batch) == len(plan) else capped.join(
-                keys.select("crawl_id", "fetch_year"), ["crawl_id", "fetch_year"], "left_semi")
-            write_csv_by(rows, f"{out_dir}/data", ["crawl_id", "fetch_year"])
-            # CSV cannot tell every text from a missing one; this copy can.
-            (rows.repartition("crawl_id", "fetch_year").write.mode("overwrite")
+            years = keys.select("crawl_id", "fetch_year")
+            part = kept if len(batch) == len(plan) else kept.join(years, ["crawl_id", "fetch_year"], "left_semi")
+            (with_details(part, details).repartition("crawl_id", "fetch_year").write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("crawl_id", "fetch_year")
              .parquet(f"{out_dir}/records"))
+            write_extract_files(read_crawl_extract(spark, out_dir).join(
+                F.broadcast(years), ["crawl_id", "fetch_year"], "left_semi"), f"{out_dir}/files")
             tag = f"{batch[0][0]}_{batch[0][1]}_{len(batch)}"
             keys.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/_manifest/batch={tag}")
-            wrote += [(c, y) for c, y, _ in batch]
-            total += sum(r for _, _, r in batch)
-        losses = crawl_loss_report(listing, parsed_details) \
-            .filter(F.col("fetch_year").between(first_year, last_year)) \
-            .agg(F.sum("pages_lost"), F.sum("details_missing")).first()
-        return ExtractRun(wrote, total, int(losses[0] or 0), int(losses[1] or 0))
+        wrote = [y for batch in batches for y in batch]
+        return ExtractRun([(c, y) for c, y, _ in wrote], sum(n for *_, n in wrote),
+                          int(lost[0] or 0), int(lost[1] or 0))
     finally:
-        capped.unpersist()
-        done.unpersist()
+        for held in (listed, walk, details):
+            held.unpersist()
+
+
+def read_losses(spark: SparkSession, out_dir: str) -> DataFrame:
+    """What the crawls of an extract folder lost: :func:`crawl_loss_report` as stored."""
+    return spark.read.parquet(f"{out_dir}/losses")
 
 
 EXTRACT_SCHEMA = (
@@ -250,8 +275,21 @@ EXTRACT_SCHEMA = (
 
 
 def read_crawl_extract(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The records of a folder's per-year extract files, from the exact copy beside them."""
+    """The records of a folder's per-year extract files, with their places in the listing."""
     if not path_exists(spark, f"{out_dir}/records"):
         return spark.createDataFrame([], EXTRACT_SCHEMA).select(*EXTRACT_KEY, *DETAIL_RECORD_COLUMNS)
     return spark.read.schema(EXTRACT_SCHEMA).parquet(f"{out_dir}/records") \
         .select(*EXTRACT_KEY, *DETAIL_RECORD_COLUMNS)
+
+
+def reloaded_records(rows: DataFrame) -> DataFrame:
+    """Loaded rows of :func:`write_extract_files`, typed as they were before writing.
+
+    An empty cell is NULL, so empty text comes back as NULL; all else is unchanged.
+    """
+    typed = {c: F.col(c) for c in EXTRACT_COLUMNS}
+    typed |= {c: parse_list_text(c) for c in LIST_COLUMNS} | {c: parse_flag(c) for c in FLAG_COLUMNS}
+    crawl = F.regexp_extract("file_name", r"crawl=([0-9]+)/", 1).cast("bigint")
+    return (rows.select("file_name", *typed_cells(rows))
+            .select(crawl.alias("crawl_id"), extract_fetch_year("file_name").alias("fetch_year"),
+                    *(c.alias(n) for n, c in typed.items())))

@@ -16,7 +16,12 @@ from pyspark.sql.types import StructField, StructType, VariantType
 
 from cinelake.functions.columns import is_json_object, list_names, round_half_up
 from cinelake.operators.dedup import first_per_key, latest_per_key
-from cinelake.schemas import DETAIL_BODY_SCHEMA, DETAIL_RECORD_COLUMNS, LISTING_BODY_SCHEMA
+from cinelake.schemas import (
+    DETAIL_BODY_SCHEMA,
+    DETAIL_RECORD_COLUMNS,
+    LISTING_BODY_SCHEMA,
+    WHOLE_NUMBER_COLUMNS,
+)
 
 LIST_FIELDS = ("genres", "production_countries", "spoken_languages")
 TEXT_FIELDS = ("overview", "release_date", "status", "title")
@@ -55,12 +60,13 @@ def walked_pages(listing: DataFrame) -> DataFrame:
     return pages.select("crawl_id", "fetch_year", "page", "request_id", taken.alias("taken"))
 
 
-def listing_entries(listing: DataFrame) -> DataFrame:
+def listing_entries(listing: DataFrame, walk: DataFrame | None = None) -> DataFrame:
     """Every entry on a taken listing page: id, title and release date, in page order.
 
     The pages are joined to the walk by request, which spreads a long year over many tasks.
+    ``walk`` is the result of :func:`walked_pages`, if it is at hand.
     """
-    taken = walked_pages(listing).filter("taken").select("request_id")
+    taken = (walked_pages(listing) if walk is None else walk).filter("taken").select("request_id")
     entries = F.from_json("body", LISTING_BODY_SCHEMA).results
     return (listing.join(taken, "request_id", "left_semi")
             .select("crawl_id", "fetch_year", "page", F.posexplode(entries).alias("pos", "e"))
@@ -89,6 +95,11 @@ def detail_record_columns(j: F.Column) -> list[F.Column]:
         elif c in TEXT_FIELDS:
             field = F.when(F.schema_of_variant(field) == "STRING",
                            F.try_variant_get(field, "$", "string"))
+        elif c in WHOLE_NUMBER_COLUMNS:
+            kind, whole = F.schema_of_variant(field), F.try_variant_get(field, "$", "bigint")
+            # ``5.0`` arrives as a decimal or a double; one with a fraction is no whole number.
+            field = (F.when(kind == "BIGINT", whole)
+                     .when(kind.startswith("D") & (whole == F.try_variant_get(field, "$", "decimal(38,9)")), whole))
         out.append(field.alias(c))
     return out
 

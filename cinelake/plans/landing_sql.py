@@ -280,3 +280,11 @@ SELECT source, field, json_type, count(*) AS records, json_type = CASE
     WHEN field IN ('overview', 'release_date', 'status', 'title') THEN 'string'
     ELSE 'number' END AS expected
 FROM typed GROUP BY ALL"""
+
+_RELOADED_COLUMNS = ", ".join(
+    f"nullif({c}, '') AS {c}" if c in ("overview", "release_date", "status", "title") else c
+    for c in RECORD_COLUMNS.split(", "))
+
+# Extract files hold the crawl's records and the backfilled ones; an empty cell is NULL.
+RELOAD_CRAWL_EXTRACTS_SQL = f"""SELECT crawl_id, fetch_year, {_RELOADED_COLUMNS}
+FROM (({CRAWL_EXTRACT_FROM_LANDING_SQL}) UNION ALL BY NAME ({BACKFILL_LOST_FILMS_SQL}))"""

@@ -12,7 +12,6 @@ Reports read the stored Silver table, so Silver is computed once per run.
 
 from __future__ import annotations
 
-import hashlib
 import json
 from collections.abc import Callable
 
@@ -36,16 +35,15 @@ REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
 OUTPUTS = ["bronze_load_extracts", "silver_clean_films", *REPORTS]
 
 
-def input_fingerprint(spark: SparkSession, df: DataFrame, as_of: str) -> str:
-    """Identify an input by its files (name, size, modification time) and ``as_of``."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = [as_of]
-    for f in sorted(df.inputFiles()):
-        p = jvm.org.apache.hadoop.fs.Path(f)
-        st = p.getFileSystem(conf).getFileStatus(p)
-        parts.append(f"{f}|{st.getLen()}|{st.getModificationTime()}")
-    return hashlib.sha256("\n".join(parts).encode()).hexdigest()
+def input_fingerprint(extracts: DataFrame, as_of: str) -> str:
+    """Identify the files that a Parquet scan reads (name, size, modification time) and ``as_of``.
+
+    Spark sums up the files of each task; only one number reaches its driver.
+    """
+    files = extracts.select("_metadata.file_path", "_metadata.file_size",
+                            "_metadata.file_modification_time").distinct()
+    n, mark = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*files.columns))).first()
+    return f"{as_of}-{n}-{(mark or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
 
 
 def _marker(out_dir: str, name: str) -> str:
@@ -101,7 +99,7 @@ def refresh_catalog(spark: SparkSession, extracts: DataFrame, as_of: str, out_di
     ``as_of``.  ``stop_after`` ends the run after that many outputs, as an
     interruption would.
     """
-    fingerprint = input_fingerprint(spark, extracts, as_of)
+    fingerprint = input_fingerprint(extracts, as_of)
     steps: list[tuple[str, Callable[[], int]]] = []
 
     def counted_write(df: DataFrame, path: str) -> int:

@@ -24,6 +24,8 @@ from cinelake.operators.dedup import latest_per_key
 from cinelake.plans.bronze import bronze_with_lineage
 from cinelake.schemas import LINEAGE_COLUMNS, SILVER_COLUMNS
 
+#: To be raised when a cleaning rule changes: tables stored under other rules are not read.
+RULES = 2
 # Order that decides which copy of a film is the newest.
 COPY_ORDER = ["file_time", "file_name", "line_no"]
 

@@ -88,25 +88,25 @@ COMPARED_COLUMNS = [
 
 _NAMED = ArrayType(StructType([StructField("name", StringType())]))
 
-# The fields of a detail response body that the catalogue keeps.  Text fields are variants,
-# which remember whether the body really held text.
+# The fields of a detail response body that the catalogue keeps.  Text and whole numbers are
+# variants, which remember the JSON type they came in (``5.0`` is a number, ``"5"`` is not).
 DETAIL_BODY_SCHEMA = StructType([
     StructField("adult", BooleanType()),
-    StructField("budget", LongType()),
+    StructField("budget", VariantType()),
     StructField("genres", _NAMED),
-    StructField("id", LongType()),
+    StructField("id", VariantType()),
     StructField("overview", VariantType()),
     StructField("popularity", FloatType()),
     StructField("production_countries", _NAMED),
     StructField("release_date", VariantType()),
-    StructField("revenue", LongType()),
-    StructField("runtime", LongType()),
+    StructField("revenue", VariantType()),
+    StructField("runtime", VariantType()),
     StructField("spoken_languages", _NAMED),
     StructField("status", VariantType()),
     StructField("title", VariantType()),
     StructField("video", BooleanType()),
     StructField("vote_average", FloatType()),
-    StructField("vote_count", LongType()),
+    StructField("vote_count", VariantType()),
 ])
 
 # Typed detail record columns, in the order the landing reports return them.

@@ -20,12 +20,15 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from cinelake.plans.bronze import is_extract_file
 from cinelake.schemas import EXTRACT_COLUMNS, EXTRACT_ROW_SCHEMA
 
 FILE_PATTERN = "movies_data_*.csv"
-REPORT_SCHEMA = "file_name string, reason string, row_count bigint, header array<string>"
+LOADED_SCHEMA = StructType([
+    *EXTRACT_ROW_SCHEMA.fields, StructField("reason", StringType()), StructField("row_count", LongType()),
+    StructField("header", ArrayType(StringType()))])
 ROWS_PER_BATCH = 5_000
 
 # A field: an optional quoted part and its closing quote, plain text, and what ends the field.
@@ -55,8 +58,11 @@ def csv_records(text: str) -> Iterator[list[str]]:
 
 
 def read_records(content: bytes) -> tuple[list[str], list[list[str]]]:
-    """Header and records of an extract file, once all of it has proved sound."""
-    records = list(csv_records(content.decode("utf-8", "replace")))
+    """Header and records of an extract file, once all of it has proved sound.
+
+    A byte order mark at the very start, as spreadsheets write it, is no part of the text.
+    """
+    records = list(csv_records(content.decode("utf-8", "replace").removeprefix("\ufeff")))
     if not records:
         raise DamagedFile("empty")
     header, rows = records[0], records[1:]
@@ -67,40 +73,31 @@ def read_records(content: bytes) -> tuple[list[str], list[list[str]]]:
     return header, rows
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each file, one row without a line number that tells how it loaded, then its rows."""
     for batch in batches:
-        for i in range(batch.num_rows):
+        when = batch.schema.field("file_time").type
+        for name, time, content in zip(*(batch.column(c) for c in ("file_name", "file_time", "content"))):
             try:
-                header, rows = read_records(batch.column("content")[i].as_py())
-            except DamagedFile:
-                continue
-            places = [header.index(c) if c in header else len(header) for c in EXTRACT_COLUMNS]
+                (header, rows), reason = read_records(content.as_py()), None
+            except DamagedFile as damage:
+                header, rows, reason = None, [], str(damage)
+
+            def lines(line_no: list, cells: list, told: tuple) -> pa.RecordBatch:
+                n = len(line_no)
+                return pa.RecordBatch.from_arrays(
+                    [pa.array([name.as_py()] * n, pa.string()), pa.array(line_no, pa.int32()),
+                     pa.array([time.as_py()] * n, when), *cells,
+                     *(pa.array([x] * n, t) for x, t in
+                       zip(told, (pa.string(), pa.int64(), pa.list_(pa.string()))))], LOADED_SCHEMA.names)
+
+            yield lines([None], [pa.nulls(1, pa.string())] * len(EXTRACT_COLUMNS), (reason, len(rows), header))
+            places = [header.index(c) if c in header else len(header) for c in EXTRACT_COLUMNS] if rows else []
             for start in range(0, len(rows), ROWS_PER_BATCH):
                 part = rows[start:start + ROWS_PER_BATCH]
                 cells = [pa.array([r[p] or None if p < len(r) else None for r in part], pa.string())
                          for p in places]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([batch.column("file_name")[i].as_py()] * len(part), pa.string()),
-                     pa.array(range(start + 2, start + 2 + len(part)), pa.int32()),
-                     pa.array([batch.column("file_time")[i].as_py()] * len(part),
-                              batch.schema.field("file_time").type), *cells],
-                    ["file_name", "line_no", "file_time", *EXTRACT_COLUMNS])
-
-
-def _reports(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        out = []
-        for name, content in zip(batch.column("file_name"), batch.column("content")):
-            try:
-                header, rows = read_records(content.as_py())
-                out.append((name.as_py(), None, len(rows), header))
-            except DamagedFile as damage:
-                out.append((name.as_py(), str(damage), 0, None))
-        names, reasons, counts, headers = zip(*out) if out else ((), (), (), ())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(names, pa.string()), pa.array(reasons, pa.string()),
-             pa.array(counts, pa.int64()), pa.array(headers, pa.list_(pa.string()))],
-            ["file_name", "reason", "row_count", "header"])
+                yield lines(list(range(start + 2, start + 2 + len(part))), cells, (None, None, None))
 
 
 def _root(spark: SparkSession, folder: str):
@@ -133,21 +130,32 @@ def _files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
                     F.col("modificationTime").alias("file_time"), "content"))
 
 
+def load_files(spark: SparkSession, folder: str) -> DataFrame:
+    """What :func:`extract_rows` and :func:`extract_file_report` tell apart: one reading of all
+    extract files below ``folder``.  Persist it to use both."""
+    return _files(spark, folder, FILE_PATTERN).mapInArrow(_load, LOADED_SCHEMA)
+
+
+def extract_rows(loaded: DataFrame) -> DataFrame:
+    """The rows of the sound files among :func:`load_files`."""
+    return loaded.filter("line_no IS NOT NULL").select(EXTRACT_ROW_SCHEMA.names)
+
+
 def read_extract_files(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of all sound extract files below ``folder``."""
-    return _files(spark, folder, FILE_PATTERN).mapInArrow(_rows, EXTRACT_ROW_SCHEMA)
+    return extract_rows(load_files(spark, folder))
 
 
-def extract_file_report(spark: SparkSession, folder: str) -> DataFrame:
+def extract_file_report(spark: SparkSession, folder: str, loaded: DataFrame | None = None) -> DataFrame:
     """One row per file below ``folder``: whether it loads, why not, and how its columns differ.
 
     ``reason`` is the first that applies: ``name`` (not an extract file), ``empty`` (no
     header), ``unclosed_quote``, ``no_adult`` (no such column) or ``long_record`` (more
     fields than the header).  ``missing_columns`` and ``extra_columns`` are sorted, and NULL
-    for a file that does not load.
+    for a file that does not load.  ``loaded`` is what :func:`load_files` has read already.
     """
-    read = _files(spark, folder, FILE_PATTERN).select("file_name", "content") \
-        .mapInArrow(_reports, REPORT_SCHEMA)
+    read = (load_files(spark, folder) if loaded is None else loaded).filter("line_no IS NULL") \
+        .select("file_name", "reason", "row_count", "header")
     empty = _empty_files(spark, folder)
     others = _files(spark, folder).filter(~is_extract_file("file_name")).select("file_name") \
         .unionByName(empty).select(

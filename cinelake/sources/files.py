@@ -1,35 +1,30 @@
 """File sinks and sources: Parquet layers and headered CSV extracts.
 
-CSV is written so that free text (quotes, commas, newlines, outer spaces)
-reads back unchanged with :func:`read_csv_files`.
+In the CSV files an empty cell is NULL and ``""`` is the empty text, so no text can be taken
+for a missing one.  All other text is quoted where needed and reads back unchanged with
+:func:`read_csv_files`, save the character U+0000, which Spark's CSV reader drops.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-# Options that make our own CSV exports round-trip text exactly.
-CSV_WRITE_OPTIONS = {
+from cinelake.sources.paths import child_dirs, move_file, remove_dir
+
+CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
-    "quoteAll": "false",
-    "nullValue": "\\N",
-    "emptyValue": '""',
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
-CSV_READ_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "multiLine": "true",
-    "nullValue": "\\N",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "mode": "PERMISSIVE",
-}
+CSV_WRITE_OPTIONS = CSV_OPTIONS | {"nullValue": "", "emptyValue": '""'}
 
 
 def lists_as_text(df: DataFrame) -> DataFrame:
@@ -50,19 +45,21 @@ def write_csv(df: DataFrame, path: str) -> None:
     lists_as_text(df).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
-def write_csv_by(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """One headered CSV file per partition value, replacing only the partitions written.
+def write_csv_by(df: DataFrame, folder: str, file_name: Column, order: list[str]) -> None:
+    """One headered CSV file for each value of ``file_name``, a path below ``folder``.
 
-    Rows are clustered by the partition columns first, so each partition value
-    is written by one task as one file; other partitions already in ``path`` stay.
+    Rows lie in a file by the columns ``order``, which are not written themselves.  Files are
+    written aside and moved into place once all are complete: each replaces the one of its
+    name, and other files in ``folder`` stay.  One task writes a file, so its rows must be
+    bounded; the moves are one call of the file system for each file.
     """
-    (lists_as_text(df)
-     .repartition(*partition_cols)
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols)
-     .options(**CSV_WRITE_OPTIONS)
-     .csv(path))
+    spark, staged = df.sparkSession, f"{folder}/_staged_{uuid.uuid4().hex}"
+    (lists_as_text(df).withColumn("_file", file_name)
+     .repartition("_file").sortWithinPartitions("_file", *order).drop(*order)
+     .write.partitionBy("_file").options(**CSV_WRITE_OPTIONS).csv(staged))
+    for part in child_dirs(spark, staged):
+        move_file(spark, f"{staged}/{part}", ".csv", f"{folder}/{unquote(part.removeprefix('_file='))}")
+    remove_dir(spark, staged)
 
 
 def read_csv_files(spark: SparkSession, path: str, schema: StructType | str,
@@ -72,8 +69,9 @@ def read_csv_files(spark: SparkSession, path: str, schema: StructType | str,
     ``pattern`` restricts the files by name (a glob such as ``part-*.csv``);
     files that cannot be read are skipped rather than failing the load.
     """
-    reader = (spark.read.schema(schema).options(**CSV_READ_OPTIONS)
-              .option("ignoreCorruptFiles", "true"))
+    # Spark reads an empty cell as the NULL mark.  One made up now stands in no file.
+    reader = (spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true")
+              .option("nullValue", uuid.uuid4().hex).option("ignoreCorruptFiles", "true"))
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     return reader.csv(path)

@@ -111,3 +111,18 @@ def test_records(text, records):
 def test_unclosed_quote(text):
     with pytest.raises(DamagedFile, match="unclosed_quote"):
         list(csv_records(text))
+
+
+def test_a_byte_order_mark_is_no_part_of_the_text(spark):
+    # A made-up file as a spreadsheet saves it; the second title really starts with the mark.
+    root = tempfile.mkdtemp(prefix="edited-")
+    with open(os.path.join(root, "movies_data_2020.csv"), "w", encoding="utf-8-sig", newline="") as fh:
+        fh.write("adult,id,title\r\nTRUE,1,One\r\nFALSE,2,\ufeffTwo\r\n")
+    with open(os.path.join(root, "movies_data_2021.csv"), "w", encoding="utf-8-sig") as fh:
+        fh.write("")
+    with open(os.path.join(root, "movies_data_2022.csv"), "wb") as fh:
+        fh.write(b"\xef\xbb\xbf")
+    assert [(r.adult, r.id, r.title) for r in read_extract_files(spark, root).orderBy("id").collect()] \
+        == [("TRUE", "1", "One"), ("FALSE", "2", "\ufeffTwo")]
+    assert {r.file_name: r.reason for r in extract_file_report(spark, root).collect()} \
+        == {"movies_data_2020.csv": None, "movies_data_2021.csv": "empty", "movies_data_2022.csv": "empty"}

@@ -45,10 +45,10 @@ def test_flags(session):
 def test_list_text(session):
     # Made-up list cells in the shapes the extract files use.
     vals = ["['Drama', 'Action']", "[]", "[\"Côte d'Ambrelle\", 'Korvia, North']",
-            "[None]", "nan", None, "['']", "['a, b']"]
+            "[None]", "nan", None, "['']", "['a, b']", "['A']] junk", "['A'],['B']", "['A'] x"]
     assert _apply(session, C.parse_list_text, vals) == [
         ["Drama", "Action"], [], ["Côte d'Ambrelle", "Korvia, North"], None, None, None,
-        [""], ["a, b"]]
+        [""], ["a, b"], None, None, None]
 
 
 def test_strict_dates(session):

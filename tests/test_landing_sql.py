@@ -12,7 +12,7 @@ NAMES = ["flatten_listing_pages", "parse_detail_responses", "film_latest_detail"
          "detail_status_summary", "late_landed_responses", "listing_repeated_ids",
          "crawl_loss_report", "crawl_extract_from_landing", "extract_rows_per_year",
          "listing_detail_mismatch", "detail_retry_outcomes", "backfill_lost_films",
-         "detail_field_types"]
+         "detail_field_types", "reload_crawl_extracts"]
 
 
 @pytest.mark.parametrize("name", NAMES)

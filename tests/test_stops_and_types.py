@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cinelake import jobs
 from cinelake.plans import crawl, landing, merge, refresh
 from cinelake.schemas import DETAIL_RESPONSE_SCHEMA, EXTRACT_COLUMNS, EXTRACT_ROW_SCHEMA
-from cinelake.sources import tables
+from cinelake.sources import extract_files, tables
 from cinelake.streaming import details as detail_stream
 from cinelake.streaming import extracts as extract_stream
 
@@ -41,6 +41,13 @@ def test_fields_of_another_json_type_are_null(spark):
     assert (got[3].id, got[3].title, got[3].release_date) == (None, "12", None)
 
 
+def test_bodies_and_numbers_are_read_strictly(spark):
+    bodies = ['{"id": 3}] junk', '{"id": 3}, {"id": 4}', '{"id": 3},0] x', '[{"id": 3}]', '{"id": 3', "", "null",
+              ' {"id": 5.0, "budget": 1.85E+8, "revenue": 2.5, "runtime": "90", "vote_count": 1e30}\n']
+    got = landing.parse_detail_responses(_responses(spark, bodies)).collect()
+    assert [(r.id, r.budget, r.revenue, r.runtime, r.vote_count) for r in got] == [(5, 185000000, None, None, None)]
+
+
 def test_crawl_extract_keeps_text_exactly(spark):
     titles = ["\\N", "", None, 'a "b", c\nd ']
     details = landing.typed_records(_responses(spark, ["{}"] * 4)).drop("title").join(
@@ -53,6 +60,13 @@ def test_crawl_extract_keeps_text_exactly(spark):
     out = tempfile.mkdtemp(prefix="extract-")
     crawl.write_crawl_extract(spark, listing, details, out)
     assert [r.title for r in crawl.read_crawl_extract(spark, out).orderBy("pos").collect()] == titles
+    # The files themselves load again, with every row.
+    report = extract_files.extract_file_report(spark, f"{out}/files").collect()
+    assert [(r.file_name, r.reason, r.row_count) for r in report] == [("crawl=1/movies_data_2020.csv", None, 4)]
+    loaded = crawl.reloaded_records(extract_files.read_extract_files(spark, f"{out}/files")).collect()
+    assert [r.title for r in loaded] == [t or None for t in titles]
+    snapshot = jobs.load_extract_folder(spark, f"{out}/files", f"{out}/loaded")
+    assert sorted(r.title or "" for r in snapshot.collect()) == sorted(t or "" for t in titles)
 
 
 def test_merge_passes_over_a_half_written_version(spark, sf0001):
