@@ -23,7 +23,7 @@ from cinelake.plans.landing import crawl_details, listing_entries, walked_pages
 from cinelake.schemas import DETAIL_RECORD_COLUMNS, EXTRACT_COLUMNS, FLAG_COLUMNS, LIST_COLUMNS
 from cinelake.session import ensure_checkpointing
 from cinelake.sources.files import write_csv_by
-from cinelake.sources.paths import path_exists
+from cinelake.sources.paths import complete_dirs, path_exists
 
 FIRST_YEAR, LAST_YEAR = 1970, 2024
 RECORD_CAP = 106_632
@@ -81,17 +81,14 @@ def year_allowance(records: DataFrame, cap: int,
     return out.withColumn("allowed", F.greatest(F.lit(0), F.least("n", F.lit(cap) - F.col("before"))))
 
 
-def apply_cap(records: DataFrame, cap: int,
-              already_written: DataFrame | None = None) -> DataFrame:
-    """Keep the first ``cap`` records of each crawl (newest year first, page, pos).
+def apply_cap(records: DataFrame, allowance: DataFrame) -> DataFrame:
+    """Keep as many records of each crawl and year as :func:`year_allowance` grants, by page and pos.
 
-    ``records`` are places in the listing; their details are joined after the cut.  Years wholly inside the cap pass through as they are, with no further
-    shuffle; only the rows of the one boundary year of a crawl are ranked,
-    inside their own crawl-year partition.
+    ``records`` are places in the listing; their details are joined after the cut.  Years
+    wholly inside the cap pass through as they are, with no further shuffle; only the rows of
+    the one boundary year of a crawl are ranked, inside their own crawl-year partition.
     """
-    allow = year_allowance(records, cap, already_written) \
-        .select("crawl_id", "fetch_year", "n", "allowed")
-    tagged = records.join(allow, ["crawl_id", "fetch_year"], "inner")
+    tagged = records.join(allowance.select("crawl_id", "fetch_year", "n", "allowed"), ["crawl_id", "fetch_year"], "inner")
     cols = records.columns
     whole = tagged.filter(F.col("allowed") == F.col("n")).select(*cols)
     boundary = tagged.filter((F.col("allowed") > 0) & (F.col("allowed") < F.col("n")))
@@ -105,7 +102,8 @@ def extracted_places(listing: DataFrame, parsed_details: DataFrame, cap: int = R
                      first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> DataFrame:
     """The places in the listing whose records the capped extract of each crawl holds."""
     listed = listed_films(listing_entries(listing), first_year, last_year)
-    return apply_cap(with_usable_detail(listed, parsed_details), cap)
+    records = with_usable_detail(listed, parsed_details)
+    return apply_cap(records, year_allowance(records, cap))
 
 
 def crawl_extract(listing: DataFrame, parsed_details: DataFrame, cap: int = RECORD_CAP,
@@ -235,25 +233,21 @@ def write_crawl_extract(spark: SparkSession, listing: DataFrame, parsed_details:
             done.select("crawl_id", "fetch_year"), ["crawl_id", "fetch_year"], "left_anti")
         already = done.groupBy("crawl_id").agg(F.sum("rows").alias("rows"))
         # One row per pending crawl-year: bounded by crawls x years.
-        plan = [tuple(r) for r in year_allowance(pending, cap, already).filter("allowed > 0")
-                .orderBy(F.col("fetch_year").desc(), "crawl_id")
-                .select("crawl_id", "fetch_year", F.col("allowed").cast("bigint")).collect()]
-        kept = apply_cap(pending, cap, already)
+        plan = (year_allowance(pending, cap, already).filter("allowed > 0")
+                .select("crawl_id", "fetch_year", "allowed", "n")
+                .orderBy(F.col("fetch_year").desc(), "crawl_id").collect())
         step = years_per_batch or len(plan) or 1
         batches = [plan[at:at + step] for at in range(0, len(plan), step)][:stop_after_batches]
         for batch in batches:
-            keys = spark.createDataFrame(batch, MANIFEST_SCHEMA)
-            years = keys.select("crawl_id", "fetch_year")
-            part = kept if len(batch) == len(plan) else kept.join(years, ["crawl_id", "fetch_year"], "left_semi")
-            (with_details(part, details).repartition("crawl_id", "fetch_year").write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("crawl_id", "fetch_year")
-             .parquet(f"{out_dir}/records"))
-            write_extract_files(read_crawl_extract(spark, out_dir).join(
-                F.broadcast(years), ["crawl_id", "fetch_year"], "left_semi"), f"{out_dir}/files")
-            tag = f"{batch[0][0]}_{batch[0][1]}_{len(batch)}"
-            keys.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/_manifest/batch={tag}")
+            years = spark.createDataFrame(batch, "crawl_id bigint, fetch_year int, allowed bigint, n bigint")
+            tag = f"batch={batch[0].crawl_id}_{batch[0].fetch_year}_{len(batch)}"
+            with_details(apply_cap(pending, years), details).write.mode("overwrite") \
+                .parquet(f"{out_dir}/records/{tag}")
+            write_extract_files(spark.read.parquet(f"{out_dir}/records/{tag}"), f"{out_dir}/files")
+            years.select("crawl_id", "fetch_year", F.col("allowed").alias("rows")).coalesce(1) \
+                .write.mode("overwrite").parquet(f"{out_dir}/_manifest/{tag}")
         wrote = [y for batch in batches for y in batch]
-        return ExtractRun([(c, y) for c, y, _ in wrote], sum(n for *_, n in wrote),
+        return ExtractRun([(y.crawl_id, y.fetch_year) for y in wrote], sum(y.allowed for y in wrote),
                           int(lost[0] or 0), int(lost[1] or 0))
     finally:
         for held in (listed, walk, details):
@@ -275,11 +269,14 @@ EXTRACT_SCHEMA = (
 
 
 def read_crawl_extract(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The records of a folder's per-year extract files, with their places in the listing."""
-    if not path_exists(spark, f"{out_dir}/records"):
-        return spark.createDataFrame([], EXTRACT_SCHEMA).select(*EXTRACT_KEY, *DETAIL_RECORD_COLUMNS)
-    return spark.read.schema(EXTRACT_SCHEMA).parquet(f"{out_dir}/records") \
-        .select(*EXTRACT_KEY, *DETAIL_RECORD_COLUMNS)
+    """The records of a folder's per-year extract files, with their places in the listing.
+
+    Batches that the manifest does not hold were not finished, and are passed over.
+    """
+    batches = complete_dirs(spark, f"{out_dir}/_manifest", "batch=")
+    rows = (spark.read.schema(EXTRACT_SCHEMA).parquet(*(f"{out_dir}/records/{b}" for b in batches))
+            if batches else spark.createDataFrame([], EXTRACT_SCHEMA))
+    return rows.select(*EXTRACT_KEY, *DETAIL_RECORD_COLUMNS)
 
 
 def reloaded_records(rows: DataFrame) -> DataFrame:

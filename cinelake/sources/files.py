@@ -8,6 +8,7 @@ for a missing one.  All other text is quoted where needed and reads back unchang
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,8 +58,12 @@ def write_csv_by(df: DataFrame, folder: str, file_name: Column, order: list[str]
     (lists_as_text(df).withColumn("_file", file_name)
      .repartition("_file").sortWithinPartitions("_file", *order).drop(*order)
      .write.partitionBy("_file").options(**CSV_WRITE_OPTIONS).csv(staged))
-    for part in child_dirs(spark, staged):
+
+    def move(part: str) -> None:
         move_file(spark, f"{staged}/{part}", ".csv", f"{folder}/{unquote(part.removeprefix('_file='))}")
+
+    with ThreadPoolExecutor(16) as pool:
+        list(pool.map(move, child_dirs(spark, staged)))
     remove_dir(spark, staged)
 
 

@@ -43,6 +43,8 @@ def move_file(spark: SparkSession, folder: str, suffix: str, target: str) -> Non
     fs = source.getFileSystem(conf)
     fs.mkdirs(place.getParent())
     file = next(s.getPath() for s in fs.listStatus(source) if s.getPath().getName().endswith(suffix))
+    if not fs.exists(place) and fs.rename(file, place):
+        return
     replace = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     replace[0] = hadoop.Options.Rename.OVERWRITE
     hadoop.FileContext.getFileContext(fs.getUri(), conf).rename(file, fs.makeQualified(place), replace)

@@ -124,7 +124,7 @@ def test_cap_cuts_inside_the_boundary_year(spark):
     records = spark.createDataFrame(rows, "crawl_id bigint, fetch_year int, page int, pos int, id bigint")
     records = records.select(*crawl.EXTRACT_KEY, *[
         (F.col("id") if c == "id" else F.lit(None)).alias(c) for c in crawl.DETAIL_RECORD_COLUMNS])
-    kept = sorted((r.fetch_year, r.page, r.pos) for r in crawl.apply_cap(records, 3).collect())
+    kept = sorted((r.fetch_year, r.page, r.pos) for r in crawl.apply_cap(records, crawl.year_allowance(records, 3)).collect())
     assert kept == [(2023, 1, 0), (2024, 1, 0), (2024, 1, 1)]
 
 
