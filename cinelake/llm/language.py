@@ -8,7 +8,7 @@ it is to the language; the language with the fewest bits wins.
 
 from __future__ import annotations
 
-from collections import Counter
+import unicodedata
 from functools import lru_cache
 
 import numpy as np
@@ -25,8 +25,9 @@ UNKNOWN = "und"
 #: Bounds of the labelled sample: texts for each language, characters of each text.
 SAMPLE_TEXTS = 80
 SAMPLE_CHARS = 500
-#: Symbols of the automata: 0 for any run of other characters, the commonest letters,
-#: and the last for all other letters, which no sample holds.
+#: Width of the automata's tables: 0 for any run of other characters, a language's commonest
+#: letters, and the last for letters that its sample lacks.  Its other letters, as scripts with
+#: thousands of them have, are numbered from here on and looked up in a sorted list.
 SYMBOLS = 64
 OTHER = SYMBOLS - 1
 #: Parsing starts anew after so many symbols, so that long texts are parsed in parallel.
@@ -85,45 +86,72 @@ class CrossParser:
 
     def __init__(self, samples: dict[str, str]):
         self.languages = sorted(samples)
-        letters = Counter(c for s in samples.values() for c in s.lower() if c.isalpha())
-        self.symbol = np.fromiter((OTHER * chr(c).isalpha() for c in range(0x110000)), np.uint8,
-                                  0x110000)
-        for i, (c, _) in enumerate(sorted(letters.items(), key=lambda x: (-x[1], x[0]))[:OTHER - 1]):
-            self.symbol[ord(c)] = i + 1
+        # 0 for other characters, 1 for marks that belong to a letter, 2 for letters.
+        self.kinds = np.fromiter(
+            (2 * c.isalpha() or unicodedata.category(c)[0] == "M" for c in map(chr, range(0x110000))),
+            np.uint8, 0x110000)
         tables, self.bits, base = [], [], 0
-        self.roots = []
+        self.roots, self.codes, rare = [], [], [(np.empty(0, np.int64),) * 2]
         for lang in self.languages:
-            sample, _ = self._symbols([samples[lang]])
-            moves = _automaton(sample.tolist())
+            points, _, _ = self._letters([samples[lang]])
+            letters, seen = np.unique(points[points > 0], return_counts=True)
+            codes = np.where(self.kinds > 0, OTHER, 0).astype(np.int32)
+            numbers = np.arange(1, len(letters) + 1)
+            codes[letters[np.argsort(-seen, kind="stable")]] = numbers + 2 * (numbers >= OTHER)
+            self.codes.append(codes)
+            moves = _automaton(codes[points].tolist())
             self.roots.append(base)
             # A phrase names a place in the sample or a letter of its own, so that a language
             # with hardly any sample gets no cheap phrases.
-            self.bits.append(np.log2(len(sample) + SYMBOLS))
+            self.bits.append(np.log2(len(points) + SYMBOLS))
             # Each entry: the next state's row, and how many phrases end on the way.
+            places = np.array([(state, c, to) for state, found in enumerate(moves) for c, to in found.items()],
+                              np.int64).reshape(-1, 3)
+            entries = (base + places[:, 2] * SYMBOLS) << 2
+            common = places[:, 1] < SYMBOLS
             root = np.full(SYMBOLS, base << 2 | 1, np.int32)
-            root[list(moves[0])] = [(base + to * SYMBOLS) << 2 for to in moves[0].values()]
+            first = common & (places[:, 0] == 0)
+            root[places[first, 1]] = entries[first]
             table = np.tile(root + 1, (len(moves), 1))
             table[0] = root
-            for row, to in zip(table[1:], moves[1:]):
-                if to:
-                    row[list(to)] = [(base + t * SYMBOLS) << 2 for t in to.values()]
+            table[places[common, 0], places[common, 1]] = entries[common]
+            rare.append((((base + places[~common, 0] * SYMBOLS) << 21) + places[~common, 1], entries[~common]))
             tables.append(table.ravel())
             base += table.size
         self.table = np.concatenate(tables) if tables else np.empty(0, np.int32)
+        keys, entries = map(np.concatenate, zip(*rare))
+        order = np.argsort(keys)
+        self.rare_keys, self.rare_entries = keys[order], entries[order]
 
-    def _symbols(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Symbols of all texts, and the number of symbols of each."""
+    def _letters(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Letters of all texts with one 0 for each run of other characters, and how many
+        of both each text has, and of letters alone."""
         texts = [t.lower() for t in texts]
         points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
-        symbols = self.symbol[points]
+        kinds = self.kinds[points]
         owner = np.repeat(np.arange(len(texts)), np.fromiter(map(len, texts), np.int64, len(texts)))
-        kept = symbols > 0
-        kept[1:] |= (symbols[:-1] > 0) & (owner[1:] == owner[:-1])
-        return symbols[kept], np.bincount(owner[kept], minlength=len(texts))
-
-    def phrases(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Phrases that each text needs in each language, and its number of symbols."""
-        symbols, counts = self._symbols(texts)
+        kept = kinds > 0
+        kept[1:] |= (kinds[:-1] > 0) & (owner[1:] == owner[:-1])
+        return (np.where(kinds, points, 0)[kept], np.bincount(owner[kept], minlength=len(texts)),
+                np.bincount(owner[kinds == 2], minlength=len(texts)))
+
+    def _move(self, state: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """The table's entries for the next letters; ``codes`` has those of each language."""
+        move = self.table[state + np.minimum(codes, OTHER)]
+        rows, at = np.nonzero(codes >= SYMBOLS)
+        if len(rows):
+            roots, code = np.array(self.roots)[rows], codes[rows, at]
+            here, there = ((s.astype(np.int64) << 21) + code for s in (state[rows, at], roots))
+            found = np.minimum(np.searchsorted(self.rare_keys, here), len(self.rare_keys) - 1)
+            # Every letter of a sample starts a phrase, so the second search always finds one.
+            anew = self.rare_entries[np.searchsorted(self.rare_keys, there)] + 1
+            move[rows, at] = np.where(self.rare_keys[found] == here, self.rare_entries[found], anew)
+        return move
+
+    def phrases(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Phrases that each text needs in each language, its number of symbols, and of letters."""
+        points, counts, letters = self._letters(texts)
+        symbols = np.stack([codes[points] for codes in self.codes])
         parts = -(-counts // WINDOW)
         owner = np.repeat(np.arange(len(texts)), parts)
         nth = np.arange(len(owner)) - np.repeat(np.cumsum(parts) - parts, parts)
@@ -137,24 +165,24 @@ class CrossParser:
         live = len(sizes)
         for t in range(int(sizes[0]) if live else 0):
             live = int(np.searchsorted(-sizes[:live], -t, side="left"))
-            move = self.table[state[:, :live] + symbols[starts[:live] + t]]
+            move = self._move(state[:, :live], symbols[:, starts[:live] + t])
             found[:, :live] += move & 3
             state[:, :live] = move >> 2
         found += state != roots
         total = np.zeros((len(self.languages), len(texts)))
         for row, add in zip(total, found):
             row += np.bincount(owner, add, minlength=len(texts))
-        return total, counts
+        return total, counts, letters
 
     def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
         """Language, confidence and phrases per symbol of each text."""
-        phrases, counts = self.phrases(texts)
         if not self.languages:
             return [UNKNOWN] * len(texts), np.zeros(len(texts)), np.ones(len(texts))
+        phrases, counts, letters = self.phrases(texts)
         bits = phrases * np.array(self.bits)[:, None]
         best = bits.argmin(axis=0)
         least = bits.min(axis=0)
-        empty = counts == 0
+        empty = letters == 0
         score = np.where(empty, 0.0, 1 / np.exp2(np.maximum(least - bits, -1000)).sum(axis=0))
         rate = np.where(empty, 1.0, phrases[best, np.arange(len(texts))] / np.maximum(counts, 1))
         return [UNKNOWN if e else self.languages[b] for b, e in zip(best, empty)], score, rate

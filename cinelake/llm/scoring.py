@@ -4,97 +4,133 @@ A small network predicts every word from the two words on either side of it.  Th
 the log-probabilities of all words is the document's pseudo-likelihood.  The network learns
 from the whole corpus: each task trains on its own documents from common weights, and the
 mean of all tasks' weights starts the next round.
+
+The vocabulary grows with the corpus.  Words outside it are predicted as a rare word and then
+spelled, byte by byte, with chances that are counted over all rare words of the corpus.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cinelake.llm.batches import sliced, texts_of, with_text_columns
+from cinelake.llm.batches import list_array, sliced, texts_of, with_text_columns
+from cinelake.session import ensure_checkpointing
 from cinelake.sources.tables import read_table
 
-#: Words are numbered in groups, and predicted as group, then place in the group.
-GROUPS = PLACES = 32
-#: Number 0 stands before and after a text.  Common words have numbers of their own; the
-#: rest share the last ones by their hash.
-SHARED = 256
-COMMON = GROUPS * PLACES - SHARED - 1
+#: A word is in the vocabulary if the corpus holds it so often, and at least once in so many
+#: words; so the vocabulary, which every task holds, never has more than that many words.
+LEAST_SEEN = 20
+WORDS_PER_SIGHTING = 500_000
+#: Numbers with a meaning of their own: around texts, and for words outside the vocabulary.
+EDGE, RARE, FIRST = 0, 1, 2
+#: A word is predicted digit by digit of its number to this base.
+BASE = 16
 WIDTH = 16
 SIDES = (-1, -2, 1, 2)
 BLOCK = 8192
 LEARNING_RATE = 0.1
+#: Weights travel in rows of so many; tasks send those that they have changed.
+ROW = len(SIDES) * WIDTH
 #: Documents fall into rounds by hash: a first few for a common start, then ever more.
 ROUNDS = ((0, 1), (1, 4), (4, 16))
 
 
-class WordNumbers(dict):
-    """Numbers of lower-case words; unknown words get a shared number by their hash."""
+@dataclass(frozen=True)
+class Vocabulary:
+    """The words with numbers of their own, commonest first, and how rare words are spelled."""
+
+    words: list[str]
+    #: Log-probability of each byte after each other one; byte 0 stands at both ends.
+    spelling: np.ndarray
+
+    @property
+    def size(self) -> int:
+        return FIRST + len(self.words)
+
 
-    def __init__(self, common: list[str]):
-        super().__init__((w, i + 1) for i, w in enumerate(common))
-        self.fixed = dict(self)
+class WordNumbers:
+    """Numbers of lower-case words, and the chances of how rare ones are spelled."""
 
-    def __missing__(self, word: str) -> int:
-        self[word] = n = GROUPS * PLACES - SHARED + xxhash.xxh32_intdigest(word) % SHARED
-        return n
+    def __init__(self, vocabulary: Vocabulary):
+        self.known = {w: i for i, w in enumerate(vocabulary.words, FIRST)}
+        self.spelling = vocabulary.spelling
 
-    def of(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers of all words, each text between two zeros on either side, and word counts."""
-        if len(self) > 500_000:
-            self.clear()
-            self.update(self.fixed)
+    def of(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[str]]:
+        """Numbers of all words, each text between two edges on either side, word counts, and
+        all words."""
         words = [t.lower().split() for t in texts]
         counts = np.fromiter(map(len, words), np.int64, len(words))
-        flat = np.fromiter((self[w] for ws in words for w in ws), np.int32, int(counts.sum()))
+        flat = list(chain.from_iterable(words))
+        found = np.fromiter(map(self.known.get, flat, repeat(RARE)), np.int32, len(flat))
         numbers = np.zeros(len(flat) + 2 * len(texts) + 2, np.int32)
-        numbers[np.arange(len(flat)) + 2 * np.repeat(np.arange(len(texts)), counts) + 2] = flat
-        return numbers, counts
+        numbers[np.arange(len(flat)) + 2 * np.repeat(np.arange(len(texts)), counts) + 2] = found
+        return numbers, counts, flat
+
+    def spelled(self, words: list[str]) -> np.ndarray:
+        """Log-probability of how each word is spelled."""
+        if not words:
+            return np.zeros(0)
+        before, after = byte_pairs(words)
+        return np.add.reduceat(self.spelling[before, after], np.flatnonzero(before == 0))
+
+
+def byte_pairs(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of neighbouring bytes in the words, with byte 0 at both ends of each."""
+    letters = np.frombuffer(("\0" + "\0".join(w.replace("\0", " ") for w in words) + "\0").encode(), np.uint8)
+    return letters[:-1], letters[1:]
 
 
 class WindowNetwork:
     """The network's weights, its predictions and its training steps."""
 
-    SHAPES = {"words": (GROUPS * PLACES, len(SIDES) * WIDTH), "group": (WIDTH, GROUPS),
-              "group_bias": (1, GROUPS), "place": (WIDTH, PLACES), "place_bias": (GROUPS, PLACES)}
-
-    def __init__(self, weights: np.ndarray | None = None):
-        size = sum(a * b for a, b in self.SHAPES.values())
+    def __init__(self, words: int, weights: np.ndarray | None = None):
+        self.levels = next(n for n in range(1, 9) if BASE ** n >= words)
+        shapes = {"words": (words, ROW)}
+        for k in range(self.levels):
+            shapes[f"digit{k}"] = WIDTH, BASE
+            shapes[f"bias{k}"] = words // BASE ** (self.levels - k) + 1, BASE
+        size = -(-sum(a * b for a, b in shapes.values()) // ROW) * ROW
         if weights is None:
             weights = np.random.default_rng(1).normal(0, 0.1, size)
         self.flat = np.array(weights, np.float32)
         self.parts, self.slopes, at = {}, {}, 0
         self.squares = np.full(size, 1e-6, np.float32)
-        for name, (rows, columns) in self.SHAPES.items():
+        for name, (rows, columns) in shapes.items():
             self.parts[name] = self.flat[at:at + rows * columns].reshape(rows, columns)
             self.slopes[name] = self.squares[at:at + rows * columns].reshape(rows, columns)
             at += rows * columns
 
-    def _forward(self, numbers: np.ndarray):
-        """Hidden values and both predictions for all numbers but two at either end."""
+    def _forward(self, numbers: np.ndarray) -> tuple[np.ndarray, list[tuple[np.ndarray, ...]]]:
+        """Hidden values for all numbers but two at either end; and for each digit the ones
+        before it, itself, and the chances of all."""
         seen, n, p = self.parts["words"][numbers], len(numbers) - 4, self.parts
         hidden = np.tanh(sum(seen[2 + s:2 + s + n, k * WIDTH:(k + 1) * WIDTH]
                              for k, s in enumerate(SIDES)))
-        group = numbers[2:-2] // PLACES
-        chances = []
-        for logits in (hidden @ p["group"] + p["group_bias"],
-                       hidden @ p["place"] + p["place_bias"][group]):
-            np.exp(logits - logits.max(axis=1, keepdims=True), out=logits)
-            logits /= logits.sum(axis=1, keepdims=True)
-            chances.append(logits)
-        return hidden, group, numbers[2:-2] % PLACES, *chances
+        digits = []
+        for k in range(self.levels):
+            upto = numbers[2:-2] // BASE ** (self.levels - k - 1)
+            before, digit = np.divmod(upto, BASE)
+            chances = hidden @ p[f"digit{k}"]
+            chances += p[f"bias{k}"][before]
+            chances -= chances.max(axis=1, keepdims=True)
+            np.exp(chances, out=chances)
+            chances /= chances.sum(axis=1, keepdims=True)
+            digits.append((before, digit, chances))
+        return hidden, digits
 
     def log_chances(self, numbers: np.ndarray) -> np.ndarray:
         """Log-probability of each number given its neighbours; the outer two are left out."""
-        _, group, place, by_group, by_place = self._forward(numbers)
-        at = np.arange(len(group))
-        return np.log(np.maximum(by_group[at, group] * by_place[at, place], 1e-30))
+        _, digits = self._forward(numbers)
+        at = np.arange(len(numbers) - 4)
+        return sum(np.log(np.maximum(chances[at, digit], 1e-30)) for _, digit, chances in digits)
 
     def _step(self, name: str, slope: np.ndarray, rows=slice(None)) -> None:
         squares = self.slopes[name]
@@ -103,69 +139,117 @@ class WindowNetwork:
 
     def learn(self, numbers: np.ndarray) -> None:
         """One step towards the words in ``numbers``."""
-        hidden, group, place, by_group, by_place = self._forward(numbers)
-        at, p = np.arange(len(group)), self.parts
-        real = (numbers[2:-2] > 0).astype(np.float32)[:, None] / max(1, len(group))
-        by_group[at, group] -= 1
-        by_place[at, place] -= 1
-        by_group *= real
-        by_place *= real
-        back = (by_group @ p["group"].T + by_place @ p["place"].T) * (1 - hidden ** 2)
-        spread = np.zeros((len(numbers), len(SIDES) * WIDTH), np.float32)
+        hidden, digits = self._forward(numbers)
+        at, p = np.arange(len(hidden)), self.parts
+        real = (numbers[2:-2] != EDGE).astype(np.float32)[:, None] / max(1, len(hidden))
+        back = np.zeros_like(hidden)
+        order = np.argsort(numbers[2:-2], kind="stable")
+        for k, (before, digit, error) in enumerate(digits):
+            error[at, digit] -= 1
+            error *= real
+            back += error @ p[f"digit{k}"].T
+            # In order of the numbers, equal first digits lie together, too.
+            starts = np.flatnonzero(np.diff(before[order], prepend=-1))
+            self._step(f"digit{k}", hidden.T @ error)
+            self._step(f"bias{k}", np.add.reduceat(error[order], starts), before[order][starts])
+        back *= 1 - hidden ** 2
+        spread = np.zeros((len(numbers), ROW), np.float32)
         for k, s in enumerate(SIDES):
             spread[2 + s:2 + s + len(back), k * WIDTH:(k + 1) * WIDTH] = back
         order = np.argsort(numbers, kind="stable")
         starts = np.flatnonzero(np.diff(numbers[order], prepend=-1))
-        member = np.zeros((len(group), GROUPS), np.float32)
-        member[at, group] = 1
         self._step("words", np.add.reduceat(spread[order], starts), numbers[order][starts])
-        self._step("group", hidden.T @ by_group)
-        self._step("group_bias", by_group.sum(axis=0, keepdims=True))
-        self._step("place", hidden.T @ by_place)
-        self._step("place_bias", member.T @ by_place)
-
 
-def common_words(docs: DataFrame, most: int = COMMON) -> list[str]:
-    """The most frequent words of all texts, in lower case."""
-    words = docs.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("word")).filter("word != ''")
-    top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(most)
-    return [row.word for row in top.collect()]
 
+def learn_vocabulary(docs: DataFrame, least_seen: int = LEAST_SEEN,
+                     words_per_sighting: int = WORDS_PER_SIGHTING) -> Vocabulary:
+    """The vocabulary of all texts of ``docs``, and the spelling of all other words.
 
-def train_network(docs: DataFrame, common: list[str]) -> np.ndarray:
+    Spark counts the words.  Its driver gets the vocabulary, at most ``words_per_sighting``
+    words, and a table of 256 times 256 counts.
+    """
+    ensure_checkpointing(docs.sparkSession)
+    words = docs.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("word")).filter("word != ''")
+    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("seen")).checkpoint()
+    total = counts.agg(F.sum("seen")).first()[0] or 0
+    common = F.col("seen") >= max(least_seen, total / words_per_sighting)
+    known = [r.word for r in counts.filter(common).orderBy(F.desc("seen"), "word").collect()]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = np.zeros(1 << 16)
+        for batch in batches:
+            found = batch.column("word").to_pylist()
+            if found:
+                before, after = byte_pairs(found)
+                # The byte 0 between two words belongs to both, and each pair to one word.
+                word = np.cumsum(before == 0) - 1
+                pairs += np.bincount(before.astype(np.int64) << 8 | after,
+                                     batch.column("seen").to_numpy()[word], minlength=1 << 16)
+        held = np.flatnonzero(pairs)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(pairs[held])], names=["pair", "seen"])
+
+    pairs = np.full((256, 256), 0.01)
+    for row in (counts.filter(~common).mapInArrow(run, "pair long, seen double")
+                .groupBy("pair").agg(F.sum("seen").alias("seen")).collect()):
+        pairs[row.pair >> 8, row.pair & 255] += row.seen
+    return Vocabulary(known, np.log(pairs / pairs.sum(axis=1, keepdims=True)))
+
+
+def train_network(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     """Weights learnt from every text of ``docs``, each seen once.
 
-    Tasks send their weights as rows that Spark averages, weighted by words; only the
-    means, of fixed number, reach the driver.
+    Tasks send the rows of weights that they have changed, and Spark's tasks average them,
+    weighted by words.  Only the means, a few numbers for each word of the vocabulary, reach
+    the driver.
     """
     share = F.pmod(F.xxhash64("text"), F.lit(ROUNDS[-1][1]))
-    weights = WindowNetwork().flat
+    context = docs.sparkSession.sparkContext
+    words, known = vocabulary.size, context.broadcast(vocabulary)
+    weights = WindowNetwork(words).flat
     for low, high in ROUNDS:
-        start = weights
+        start = context.broadcast(weights)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            network, known, seen = WindowNetwork(start), WordNumbers(common), 0
+            network, numbers_of, seen = WindowNetwork(words, start.value), WordNumbers(known.value), 0
             for batch in sliced(batches, "text"):
-                numbers, counts = known.of(texts_of(batch))
+                numbers, counts, _ = numbers_of.of(texts_of(batch))
                 seen += int(counts.sum())
                 for at in range(0, len(numbers) - 4, BLOCK):
                     network.learn(numbers[at:at + BLOCK + 4])
-            if seen:
+            rows = network.flat.reshape(-1, ROW)
+            changed = np.flatnonzero((rows != start.value.reshape(-1, ROW)).any(axis=1))
+            for part in np.split(changed, range(8192, len(changed), 8192)):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(len(network.flat)), pa.int32()), pa.array(network.flat),
-                     pa.array(np.full(len(network.flat), seen, np.int64))],
-                    names=["place", "weight", "words"])
+                    [pa.array(part, pa.int32()), pa.array(np.full(len(part), seen, np.int64)),
+                     list_array(rows[part].ravel(), np.full(len(part), ROW))], names=["row", "words", "weights"])
+
+        def mean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums, totals = np.zeros((len(start.value) // ROW, ROW)), np.zeros(len(start.value) // ROW)
+            for batch in batches:
+                # The rows of one task differ; those of several may share a batch.
+                row, n = (batch.column(c).to_numpy() for c in ("row", "words"))
+                order = np.argsort(row, kind="stable")
+                starts = np.flatnonzero(np.diff(row[order], prepend=-1))
+                found = batch.column("weights").flatten().to_numpy().reshape(-1, ROW) * n[:, None]
+                sums[row[order][starts]] += np.add.reduceat(found[order], starts) if len(row) else 0
+                totals[row[order][starts]] += np.add.reduceat(n[order], starts) if len(row) else 0
+            held = np.flatnonzero(totals)
+            means = (sums[held] / totals[held, None]).astype(np.float32)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(held, pa.int32()), list_array(means.ravel(), np.full(len(held), ROW))],
+                names=["row", "weights"])
 
         part = docs.filter((share >= low) & (share < high)).select("text")
-        means = (part.mapInArrow(run, "place int, weight float, words long").groupBy("place")
-                 .agg((F.sum(F.col("weight") * F.col("words")) / F.sum("words")).alias("weight"))
-                 .toPandas())
-        if len(means):
-            weights = means.sort_values("place")["weight"].to_numpy(np.float32)
+        means = (part.mapInArrow(run, "row int, words long, weights array<float>").repartition("row")
+                 .mapInArrow(mean, "row int, weights array<float>").toArrow())
+        weights = weights.copy()
+        if means.num_rows:
+            new = means.column("weights").combine_chunks().flatten().to_numpy().reshape(-1, ROW)
+            weights.reshape(-1, ROW)[means.column("row").to_numpy()] = new
     return weights
 
 
-def score_documents(docs: DataFrame, common: list[str], weights: np.ndarray,
+def score_documents(docs: DataFrame, vocabulary: Vocabulary, weights: np.ndarray,
                     column: str = "text") -> DataFrame:
     """``docs`` with ``n_words``, ``log_likelihood`` (the sum over all words of the
     log-probability of each given its neighbours) and ``mean_log_likelihood``.
@@ -173,16 +257,23 @@ def score_documents(docs: DataFrame, common: list[str], weights: np.ndarray,
     Texts that are null or have no words get 0 words, 0 and no mean.  Whole texts are
     scored.  Columns with the new names are replaced.
     """
+    context = docs.sparkSession.sparkContext
+    model = context.broadcast((vocabulary, weights))
+
     def start():
-        network, known = WindowNetwork(weights), WordNumbers(common)
+        vocabulary, weights = model.value
+        network, known = WindowNetwork(vocabulary.size, weights), WordNumbers(vocabulary)
 
         def compute(texts: list[str]) -> list[pa.Array]:
-            numbers, counts = known.of(texts)
+            numbers, counts, words = known.of(texts)
             chances = np.concatenate([network.log_chances(numbers[at:at + BLOCK + 4])
                                       for at in range(0, max(1, len(numbers) - 4), BLOCK)]
                                      if len(numbers) > 4 else [np.zeros(0)])
             owner = np.repeat(np.arange(len(texts)), counts)
-            sums = np.bincount(owner, chances[numbers[2:-2] > 0], minlength=len(texts))
+            found, chances = numbers[2:-2][numbers[2:-2] != EDGE], chances[numbers[2:-2] != EDGE]
+            rare = np.flatnonzero(found == RARE)
+            chances[rare] += known.spelled([words[i] for i in rare.tolist()])
+            sums = np.bincount(owner, chances, minlength=len(texts))
             means = np.divide(sums, counts, out=np.full(len(texts), np.nan), where=counts > 0)
             return [pa.array(counts, pa.int64()), pa.array(sums, pa.float64()),
                     pa.array(means, pa.float64(), from_pandas=True)]
@@ -196,5 +287,5 @@ def score_documents(docs: DataFrame, common: list[str], weights: np.ndarray,
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Pseudo-likelihood of every document under a model of the whole corpus."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    common = common_words(docs)
-    return score_documents(docs, common, train_network(docs, common)).drop("text")
+    vocabulary = learn_vocabulary(docs)
+    return score_documents(docs, vocabulary, train_network(docs, vocabulary)).drop("text")

@@ -232,11 +232,29 @@ def test_token_counts_follow_edits(spark):
 def test_natural_order_scores_above_shuffled_words(spark):
     rng = random.Random(4)
     texts = ["the cat sat on the mat and the dog ran to the door " * 20 for _ in range(60)]
-    docs = frame(spark, texts)
-    common = scoring.common_words(docs)
-    weights = scoring.train_network(docs.union(frame(spark, texts)), common)
+    docs = frame(spark, [*texts, *(f"the {w} sat" for w in ("carts", "darts", "parts"))])
+    vocabulary = scoring.learn_vocabulary(docs)
+    assert set(vocabulary.words) == set(texts[0].split())
+    weights = scoring.train_network(docs.union(frame(spark, texts)), vocabulary)
     mixed = texts[0].split()
     rng.shuffle(mixed)
-    odd = scoring.score_documents(frame(spark, [texts[0], " ".join(mixed), None, " "]), common, weights).collect()
+    odd = scoring.score_documents(
+        frame(spark, [texts[0], " ".join(mixed), None, " ", "the tarts sat", "the qxzvk sat"]), vocabulary, weights)
+    odd = sorted(odd.collect())
     assert odd[0].mean_log_likelihood > odd[1].mean_log_likelihood
-    assert [(r.n_words, r.log_likelihood, r.mean_log_likelihood) for r in odd[2:]] == [(0, 0, None)] * 2
+    assert [(r.n_words, r.log_likelihood, r.mean_log_likelihood) for r in odd[2:4]] == [(0, 0, None)] * 2
+    # Words that the corpus lacks are told apart by how they are spelled.
+    assert odd[4].log_likelihood > odd[5].log_likelihood + 5
+
+
+def test_chances_of_all_words_add_up_to_one():
+    network = scoring.WindowNetwork(700)
+    windows = np.zeros((16 ** 3, 5), np.int32)
+    windows[:, 2] = np.arange(16 ** 3)
+    # Numbers beyond the vocabulary have a share, too, until the network has learnt that none occur.
+    likely = [np.exp(network.log_chances(w)[0]) for w in windows[:700]]
+    assert 0 < sum(likely) <= 1
+    before = sum(likely)
+    for _ in range(30):
+        network.learn(np.resize(np.arange(2, 700, dtype=np.int32), 5000))
+    assert before < sum(np.exp(network.log_chances(w)[0]) for w in windows[:700]) <= 1 + 1e-5
