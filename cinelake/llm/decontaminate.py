@@ -26,6 +26,10 @@ MIN_CHARS = 60
 EDIT_RATE = 0.1
 #: Cells of one alignment; a longer passage with very many edits is found in several regions.
 MOST_CELLS = 1 << 24
+#: Pairs of equal q-grams that a task looks at together, and seeds of a pair of texts that are
+#: aligned together: texts that repeat themselves have very many, most of them in one region.
+MOST_HITS = 1 << 20
+SEEDS = 8
 #: Benchmark text that a task holds at once; a larger benchmark is matched in several passes.
 BLOCK_CHARS = 4_000_000
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -119,7 +123,9 @@ class PassageIndex:
         self.chars, self.owner, _ = _plain(texts)
         self.edit_rate = edit_rate
         sizes = np.bincount(self.owner, minlength=len(texts)) if len(texts) else np.zeros(0, int)
-        self.needed = np.minimum(min_chars, np.maximum(sizes - 1, MIN_LETTERS))
+        # A whole short text may have lost letters.
+        whole = np.floor((1 - edit_rate) * sizes).astype(np.int64)
+        self.needed = np.minimum(min_chars, np.maximum(whole, MIN_LETTERS))
         self.edits = np.floor(edit_rate * (2 * self.needed - 1)).astype(np.int64)
         size_of = {n: gram_size(n, edit_rate) for n in set(self.needed.tolist())}
         self.shared = np.array([shared_qgrams(n, edit_rate, size_of[n]) for n in self.needed.tolist()], np.int64)
@@ -139,16 +145,28 @@ class PassageIndex:
             self.tables.append((q, grams[inside][order], inside[order], seen))
 
     def _hits(self, chars: np.ndarray, owner: np.ndarray, q: int, known: np.ndarray, at: np.ndarray,
-              seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places in the documents and in the benchmark that share a q-gram."""
+              seen: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+        """Places in the documents and in the benchmark that share a q-gram, some at a time.
+
+        Each part goes on for as far as a region that starts in it can need; the last value is
+        where the next part starts.
+        """
         if len(chars) < q:
-            return np.empty(0, np.int64), np.empty(0, np.int64)
+            return
         grams = _qgrams(chars, q)
         near = np.flatnonzero(seen[grams >> np.uint64(42)])
         near = near[owner[near] == owner[near + q - 1]]
         first = np.searchsorted(known, grams[near], side="left")
         count = np.searchsorted(known, grams[near], side="right") - first
-        return np.repeat(near, count), at[ranges(first, count)]
+        near, first, count = (x[count > 0] for x in (near, first, count))
+        total, start = np.cumsum(count), 0
+        while start < len(near):
+            done = total[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(total, done + MOST_HITS, side="right")))
+            border = int(near[stop]) if stop < len(near) else len(chars)
+            part = slice(start, int(np.searchsorted(near, border + 2 * self.needed.max())))
+            yield np.repeat(near[part], count[part]), at[ranges(first[part], count[part])], border
+            start = stop
 
     def _seeds(self, owner: np.ndarray, here: np.ndarray, there: np.ndarray, q: int) -> np.ndarray:
         """Shared q-grams that start a stretch with as many of them as a region keeps."""
@@ -204,26 +222,15 @@ class PassageIndex:
         ends = np.cumsum(sizes)
         found: dict[tuple[int, int], list[tuple[int, int, int]]] = {}
         for q, *table in self.tables:
-            here, there = self._hits(chars, owner, q, *table)
-            if not len(here):
-                continue
-            seeds = self._seeds(owner, here, there, q)
-            here, there = here[seeds], there[seeds]
-            # Seeds that follow one another on a diagonal lie in one equal stretch: one will do.
-            order = np.lexsort((here, here - there))
-            here, there = here[order], there[order]
-            new = np.ones(len(here), bool)
-            new[1:] = (np.diff(here) != 1) | (np.diff(there) != 1)
-            here, there = here[new], there[new]
-            for short in (max(1, q - 2), max(1, q - 4)):
-                likely = self._likely(chars, here, there, q, short)
-                here, there = here[likely], there[likely]
-            low, high = (ends - sizes)[owner[here]], ends[owner[here]]
-            good = self._confirmed(chars, here, there, low, high, q)
-            for h, g, lo, hi in zip(*(x[good].tolist() for x in (here, there, low, high))):
-                regions = found.setdefault((int(owner[h]), int(self.owner[g])), [])
-                if not any(start <= h < end for start, end, _ in regions):
-                    regions.append(self._region(chars, h, g, lo, hi, q))
+            for here, there, border in self._hits(chars, owner, q, *table):
+                seeds = self._seeds(owner, here, there, q)
+                here, there = here[seeds], there[seeds]
+                # Seeds that follow one another on a diagonal lie in one equal stretch: one will do.
+                order = np.lexsort((here, here - there))
+                here, there = here[order], there[order]
+                new = here < border
+                new[1:] &= (np.diff(here) != 1) | (np.diff(there) != 1)
+                self._add_regions(found, chars, owner, ends - sizes, ends, here[new], there[new], q)
         offsets = np.cumsum([0, *map(len, texts)])
         rows = []
         for (i, j), regions in sorted(found.items()):
@@ -234,6 +241,44 @@ class PassageIndex:
                     end = hi
         return rows
 
+    def _add_regions(self, found: dict[tuple[int, int], list[tuple[int, int, int]]], chars: np.ndarray,
+                     owner: np.ndarray, starts: np.ndarray, ends: np.ndarray, here: np.ndarray,
+                     there: np.ndarray, q: int) -> None:
+        """Add the regions around the seeds to ``found``, by text and benchmark text.
+
+        The first seeds of each pair of texts are aligned, and all seeds inside the regions
+        found are done with.
+        """
+        pair = owner[here].astype(np.int64) * len(self.needed) + self.owner[there]
+        order = np.lexsort((here, pair))
+        here, there, pair = here[order], there[order], pair[order]
+
+        def drop_covered(here: np.ndarray, there: np.ndarray, pair: np.ndarray):
+            known = np.unique(pair)
+            last = np.array([reached.get(k, 0) for k in known.tolist()], np.int64)
+            left = here >= last[np.searchsorted(known, pair)]
+            return here[left], there[left], pair[left]
+
+        reached = {i * len(self.needed) + j: max(end for _, end, _ in regions[-SEEDS:])
+                   for (i, j), regions in found.items()}
+        here, there, pair = drop_covered(here, there, pair)
+        while len(here):
+            turn = np.arange(len(here)) - np.searchsorted(pair, pair) < SEEDS
+            h, t = here[turn], there[turn]
+            for short in (max(1, q - 2), max(1, q - 4)):
+                likely = self._likely(chars, h, t, q, short)
+                h, t = h[likely], t[likely]
+            low, high = starts[owner[h]], ends[owner[h]]
+            good = self._confirmed(chars, h, t, low, high, q)
+            for a, b, lo, hi in zip(*(x[good].tolist() for x in (h, t, low, high))):
+                i, j = int(owner[a]), int(self.owner[b])
+                regions = found.setdefault((i, j), [])
+                if not any(start <= a < end for start, end, _ in regions[-SEEDS:]):
+                    regions.append(self._region(chars, a, b, lo, hi, q))
+                    key = i * len(self.needed) + j
+                    reached[key] = max(reached.get(key, 0), regions[-1][1])
+            here, there, pair = drop_covered(here[~turn], there[~turn], pair[~turn])
+
     def _gains(self, chars: np.ndarray, here: np.ndarray, there: np.ndarray, low: np.ndarray,
                high: np.ndarray, q: int, length: int, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """What each seed reaches to both sides, and how far below the edit budget every
@@ -336,9 +381,15 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_chars: int = M
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text repeats no benchmark text, all columns kept."""
-    leaks = benchmark_passages(docs, benchmark).select(F.col("doc_id").alias("_leak")).distinct()
-    return docs.join(leaks, docs["doc_id"] == leaks["_leak"], "left_anti")
+    """The rows of ``docs`` whose text repeats no benchmark text, all columns kept.
+
+    Texts decide, not ids: a leaking row without ``doc_id`` goes, and a clean one stays though
+    it shares its id with a leaking one.
+    """
+    text = F.xxhash64("text", F.lit(1)).alias("_leak")
+    leaks = benchmark_passages(docs.select(text.alias("doc_id"), "text"), benchmark).select(
+        F.col("doc_id").alias("_leak")).distinct()
+    return docs.join(leaks, F.xxhash64(docs["text"], F.lit(1)) == leaks["_leak"], "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
