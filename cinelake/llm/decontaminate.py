@@ -67,6 +67,10 @@ def _qgrams(chars: np.ndarray, q: int) -> np.ndarray:
     return grams * BASE
 
 
+def _short_qgrams(chars: np.ndarray, q: int) -> np.ndarray:
+    return (_qgrams(chars, q) >> np.uint64(32)).astype(np.uint32)
+
+
 def shared_qgrams(needed: int, edit_rate: float, q: int) -> int:
     """The fewest q-grams that a region keeps.
 
@@ -133,7 +137,7 @@ class PassageIndex:
         self.ends = self.starts + sizes
         # Short texts need shorter q-grams.
         q_of = np.array([size_of[n] for n in self.needed.tolist()], np.int64)
-        self.tables = []
+        self.tables, self.short = [], {}
         for q in sorted(set(q_of[sizes >= MIN_LETTERS].tolist())):
             grams = _qgrams(self.chars, q)
             owner = self.owner[:len(grams)]
@@ -185,12 +189,14 @@ class PassageIndex:
                              & (place[last] - place < 2 * self.needed[item[order]] - q))
         return np.flatnonzero(seeds)
 
-    def _likely(self, chars: np.ndarray, here: np.ndarray, there: np.ndarray, q: int,
+    def _likely(self, ours: np.ndarray, theirs: np.ndarray, here: np.ndarray, there: np.ndarray, q: int,
                 short: int) -> np.ndarray:
         """Whether the surroundings of each seed share as many shorter q-grams as a region
-        keeps, on the diagonals that its edits can reach."""
+        keeps, on the diagonals that its edits can reach.
+
+        ``ours`` and ``theirs`` are the q-grams of length ``short`` of both sides.
+        """
         likely = np.zeros(len(here), bool)
-        ours, theirs = ((_qgrams(c, short) >> np.uint64(32)).astype(np.uint32) for c in (chars, self.chars))
         sizes = self.needed[self.owner[there]]
         for needed in set(sizes.tolist()):
             # Regions by their edits: the shortest and the longest with so many.
@@ -221,6 +227,7 @@ class PassageIndex:
         sizes = np.bincount(owner, minlength=len(texts))
         ends = np.cumsum(sizes)
         found: dict[tuple[int, int], list[tuple[int, int, int]]] = {}
+        grams: dict[int, np.ndarray] = {}
         for q, *table in self.tables:
             for here, there, border in self._hits(chars, owner, q, *table):
                 seeds = self._seeds(owner, here, there, q)
@@ -230,7 +237,7 @@ class PassageIndex:
                 here, there = here[order], there[order]
                 new = here < border
                 new[1:] &= (np.diff(here) != 1) | (np.diff(there) != 1)
-                self._add_regions(found, chars, owner, ends - sizes, ends, here[new], there[new], q)
+                self._add_regions(found, chars, grams, owner, ends - sizes, ends, here[new], there[new], q)
         offsets = np.cumsum([0, *map(len, texts)])
         rows = []
         for (i, j), regions in sorted(found.items()):
@@ -242,12 +249,12 @@ class PassageIndex:
         return rows
 
     def _add_regions(self, found: dict[tuple[int, int], list[tuple[int, int, int]]], chars: np.ndarray,
-                     owner: np.ndarray, starts: np.ndarray, ends: np.ndarray, here: np.ndarray,
+                     grams: dict[int, np.ndarray], owner: np.ndarray, starts: np.ndarray, ends: np.ndarray, here: np.ndarray,
                      there: np.ndarray, q: int) -> None:
         """Add the regions around the seeds to ``found``, by text and benchmark text.
 
         The first seeds of each pair of texts are aligned, and all seeds inside the regions
-        found are done with.
+        found are done with.  ``grams`` keeps the shorter q-grams of the texts by length.
         """
         pair = owner[here].astype(np.int64) * len(self.needed) + self.owner[there]
         order = np.lexsort((here, pair))
@@ -266,7 +273,13 @@ class PassageIndex:
             turn = np.arange(len(here)) - np.searchsorted(pair, pair) < SEEDS
             h, t = here[turn], there[turn]
             for short in (max(1, q - 2), max(1, q - 4)):
-                likely = self._likely(chars, h, t, q, short)
+                if not len(h):
+                    break
+                if short not in grams:
+                    grams[short] = _short_qgrams(chars, short)
+                if short not in self.short:
+                    self.short[short] = _short_qgrams(self.chars, short)
+                likely = self._likely(grams[short], self.short[short], h, t, q, short)
                 h, t = h[likely], t[likely]
             low, high = starts[owner[h]], ends[owner[h]]
             good = self._confirmed(chars, h, t, low, high, q)
