@@ -29,7 +29,7 @@ MOST_CELLS = 1 << 24
 #: Pairs of equal q-grams that a task looks at together, and seeds of a pair of texts that are
 #: aligned together: texts that repeat themselves have very many, most of them in one region.
 MOST_HITS = 1 << 20
-SEEDS = 8
+SEEDS = 64
 #: Benchmark text that a task holds at once; a larger benchmark is matched in several passes.
 BLOCK_CHARS = 4_000_000
 BASE = np.uint64(0x9E3779B97F4A7C15)
