@@ -70,7 +70,7 @@ def shortest_runs(lines: list[int], words: list[int], min_words: int) -> list[tu
             for i, j in sorted(runs)]
 
 
-def _in_order(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
+def rising_pairs(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """The longest run of pairs that rises on both sides; ``pairs`` are sorted by the first."""
     tops: list[int] = []
     ends: list[int] = []
@@ -143,7 +143,7 @@ def patience(a: list[int], b: list[int]) -> list[int]:
             aligned.append(hi)
         here, there = Counter(a[lo:hi]), Counter(b[blo:bhi])
         once = {b[j]: j for j in range(blo, bhi) if there[b[j]] == here[b[j]] == 1}
-        anchors = _in_order([(i, once[a[i]]) for i in range(lo, hi) if a[i] in once])
+        anchors = rising_pairs([(i, once[a[i]]) for i in range(lo, hi) if a[i] in once])
         if anchors:
             aligned += [i for i, _ in anchors]
             gaps += [(i + 1, k, j + 1, m) for (i, j), (k, m)

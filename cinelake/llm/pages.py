@@ -1,149 +1,86 @@
 """Main text of web pages, with the template deduced from pages of the same host.
 
-Pages of a host come from one template.  Its tokens (tags, and texts between tags) show
-the same occurrence vector: the same number of times on every page.  Tokens with equal
-vectors form a class.  The classes that span all pages of a host are its template, and
-what lies between their tokens are the slots that the pages fill.  The main text is what
-the slots outside menus, adverts, forms and the like hold.
+The tokens of a page are its elements, known by the elements around them, and the texts in
+them.  A token's occurrence vector says how often each page of the host holds it.  Tokens
+with equal vectors form a class.  Classes on most pages of a host, whose tokens keep their
+order and nest in elements of the template, are its template; the slots between them are
+what the single pages fill in.
+
+The main text is what the slots outside menus, adverts, forms and other furniture hold.  An
+article is one slot: its text is kept whole, also where other pages of the host repeat it.
 """
 
 from __future__ import annotations
 
-import html
-import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cinelake.llm.batches import sliced, texts_of
+from cinelake.llm.lines import rising_pairs
+from cinelake.llm.markup import ARTICLE, OUTSIDE, TEASER, key_of, read_page
+from cinelake.session import ensure_checkpointing
 from cinelake.sources.tables import read_table
 
-#: Fewer pages than this do not show which text belongs to the template.
-MIN_PAGES = 5
-#: Parts that the pages of one host are dealt to.
-SLICES = 32
-
-TOKEN = re.compile(r"""(?isx)
-    <!--.*?(?:-->|$) | <!\[CDATA\[.*?(?:\]\]>|$)
-    | <(script|style|noscript|template|textarea|svg|iframe|title)\b[^>]*>.*?(?:</\1\s*>|$)
-    | <(/?)([a-z][a-z0-9:-]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>
-    | <[!?][^>]*>""")
-#: Elements that never hold main text, wherever they stand.
-ASIDE = {"head", "nav", "footer", "aside", "form", "button", "select", "dialog", "menu",
-         "object", "canvas", "audio", "video"}
-#: Words in a class, id or role that mark such an element.
-MARKS = {"ad", "ads", "adv", "advert", "adverts", "advertisement", "advertising", "adsense",
-         "banner", "sponsor", "sponsored", "promo", "promotion", "cookie", "cookies", "consent",
-         "gdpr", "notice", "notices", "alert", "popup", "modal", "overlay", "newsletter",
-         "subscribe", "subscription", "signup", "login", "sidebar", "widget", "widgets", "menu",
-         "nav", "navbar", "navigation", "breadcrumb", "breadcrumbs", "topbar", "masthead",
-         "footer", "copyright", "share", "sharing", "social", "related", "recommended",
-         "comment", "comments", "disqus", "replies", "respond", "pagination", "pager", "search",
-         "complementary", "contentinfo", "form"}
-#: Outside an article, these also mark the top of the page.
-TOP = {"header"}
-NAMED = re.compile(r"""(?i)\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
-HIDDEN = re.compile(r"""(?i)\bhidden\b(?!\s*=\s*["']?false)|display\s*:\s*none""")
-INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn",
-          "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s",
-          "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
-VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source",
-        "track", "wbr"}
-
-
-def _token_key(text: str) -> int:
-    return xxhash.xxh3_64_intdigest(text) >> 1
-
-
-def _text_key(text: str) -> int | None:
-    """The key of the text between two tags; none if it is blank."""
-    words = text.split()
-    return _token_key(" ".join(words)) if words else None
-
-
-def page_tokens(page: str) -> Counter:
-    """How often each token occurs on a page: tags as written, and texts between tags."""
-    found, end = Counter(), 0
-    for tag in TOKEN.finditer(page):
-        if (key := _text_key(page[end:tag.start()])) is not None:
-            found[key] += 1
-        end = tag.end()
-        if tag[3]:
-            found[_token_key(tag[0])] += 1
-    if (key := _text_key(page[end:])) is not None:
-        found[key] += 1
-    return found
-
-
-def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
-    if name in ASIDE or name == "header" and not in_article:
-        return True
-    if not attributes or name in ("html", "body", "article", "main"):
-        return False
-    words = {w for m in NAMED.finditer(attributes)
-             for w in re.split(r"[^a-z0-9]+", (m[1] or m[2] or m[3] or "").lower())}
-    return bool(words & MARKS or not in_article and words & TOP or HIDDEN.search(attributes))
+#: Bytes of a host's pages that one partition takes; larger hosts are dealt to several.
+PART_BYTES = 32 << 20
+#: Only this many hosts, the largest ones, are dealt to several partitions.
+DEALT_HOSTS = 100_000
 
 
 def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
     """The main text of a page: its blocks, one empty line apart.
 
-    ``template`` holds the keys of the tokens that all pages of the host share; their
-    texts are left out unless nothing else is there.  If the page has an article, only
-    articles count.
+    ``template`` holds the keys of the host's template texts.  They are left out, unless
+    the page has nothing else.  If the page has an article, only articles count.
     """
-    blocks: list[tuple[bool, bool, str]] = []
-    current: list[str] = []
-    own = False
-    skipped, depth, articles, seen_article, end = "", 0, 0, False, 0
-
-    def close_block() -> None:
-        nonlocal own
-        if text := " ".join(html.unescape("".join(current)).split()):
-            blocks.append((articles > 0, own, text))
-        current.clear()
-        own = False
-
-    for tag in [*TOKEN.finditer(page), None]:
-        if not skipped:
-            text = page[end:tag.start() if tag else len(page)]
-            current.append(text)
-            own = own or (not text.isspace() and text != "" and _text_key(text) not in template)
-        if tag is None:
-            break
-        end = tag.end()
-        if not tag[3]:
-            continue
-        name, closing = tag[3].lower(), bool(tag[2])
-        if skipped:
-            # An element left open ends where the article starts.
-            if name in ("article", "main") and not closing and not articles:
-                skipped = ""
+    blocks, _ = read_page(page)
+    for place in (ARTICLE, OUTSIDE, TEASER):
+        if inside := [b for b in blocks if b.place == place]:
+            if place == OUTSIDE:
+                inside = [b for b in inside if key_of(b.path, b.text) not in template] or inside
+            return "\n\n".join(b.text for b in inside)
+    return ""
+
+
+def page_tokens(page: str) -> list[tuple[int, int, bool, int, int]]:
+    """The tokens of a page: key, key of the element around it, whether it is a text, how
+    often it occurs, and its place among the page's tokens when it comes first.
+
+    Texts in articles are never part of a template and have no token.
+    """
+    blocks, elements = read_page(page)
+    found = [(path, parent, False) for path, parent in elements]
+    found += [(key_of(b.path, b.text), b.path, True) for b in blocks if b.place == OUTSIDE]
+    return [(*token, n, at) for at, (token, n) in enumerate(Counter(found).items())]
+
+
+def template_texts(tokens: list[dict]) -> list[int]:
+    """The keys of the texts in a host's template.
+
+    ``tokens`` are those on most pages, with ``pages``, ``total`` and ``vector``, equal within
+    a class, and ``first`` and ``last``, their places on two pages of the class.
+    """
+    classes = defaultdict(list)
+    for token in tokens:
+        classes[token["pages"], token["total"], token["vector"]].append(token)
+    ordered = []
+    for members in classes.values():
+        by_place = {(t["first"], t["last"]): t for t in members}
+        ordered += [by_place[place] for place in rising_pairs(sorted(by_place))]
+    template, texts = {0}, []
+    # An element is on all pages of what it holds, and comes first there.
+    for token in sorted(ordered, key=lambda t: (-t["pages"], t["first"])):
+        if token["parent"] in template:
+            if token["is_text"]:
+                texts.append(token["token"])
             else:
-                if name == skipped and not tag[4].endswith("/"):
-                    depth += -1 if closing else 1
-                    if depth == 0:
-                        skipped = ""
-                continue
-        if name == "br":
-            current.append(" ")
-            continue
-        if name not in INLINE:
-            close_block()
-        if not closing and name not in VOID and _is_aside(name, tag[4], articles > 0):
-            skipped, depth = name, 1
-        elif name in ("article", "main"):
-            articles = max(0, articles + (-1 if closing else 1))
-            seen_article = True
-    close_block()
-    inside = [b for b in blocks if b[0]] if seen_article else blocks
-    inside = inside or blocks
-    return "\n\n".join(text for _, _, text in ([b for b in inside if b[1]] or inside))
+                template.add(token["token"])
+    return texts
 
 
 def _host(url: Column) -> Column:
@@ -151,51 +88,88 @@ def _host(url: Column) -> Column:
                                     r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1))
 
 
-def host_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
-    """``host, template``: the tokens that occur equally often on every page of a host.
+def _host_parts(pages: DataFrame) -> DataFrame:
+    """``host, parts`` of the largest hosts: the partitions that their pages need."""
+    return (pages.groupBy("host").agg(F.sum(F.octet_length("html")).alias("bytes"))
+            .filter(F.col("bytes") > PART_BYTES).orderBy(F.desc("bytes"), "host").limit(DEALT_HOSTS)
+            .select("host", F.ceil(F.col("bytes") / PART_BYTES).cast("int").alias("parts")))
+
 
-    The vector of a token is kept as the combined hash of its pages and counts there, so
-    a host with a third of all pages is summed up in parts before any shuffle.  Hosts with
-    fewer than ``min_pages`` pages, or whose pages are all the same, have no template.
+def _dealt(rows: DataFrame, parts: DataFrame, key: Column) -> DataFrame:
+    """``rows`` with ``part``, by ``key``, so that no partition takes a whole large host."""
+    return (rows.join(F.broadcast(parts), "host", "left")
+            .withColumn("part", F.pmod(key, F.coalesce("parts", F.lit(1))).cast("int")).drop("parts"))
+
+
+def _for_all_parts(hosts: DataFrame, parts: DataFrame) -> DataFrame:
+    """Each row of ``hosts`` once for every part of its host."""
+    return (hosts.join(F.broadcast(parts), "host", "left")
+            .withColumn("part", F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)))
+            .drop("parts"))
+
+
+def host_templates(pages: DataFrame, parts: DataFrame) -> DataFrame:
+    """``host, template``: the keys of the texts that belong to the template of each host.
+
+    ``pages`` has ``host`` and ``html``, ``parts`` comes from :func:`_host_parts`.  Template
+    tokens are on over half of a host's different pages, and on two at least, so a host has at
+    most twice as many as an average page of it.  Repeated pages count once; pages without
+    tokens do not count.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tokens_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "html"):
             rows = []
-            for host, page in zip(batch.column("host").to_pylist(), texts_of(batch, "html")):
-                tokens = page_tokens(page)
-                rows.append((host, None, 1, xxhash.xxh3_64_intdigest(page) >> 1))
-                rows += [(host, key, n, None) for key, n in tokens.items()]
+            for host, page, text in zip(batch.column("host").to_pylist(), batch.column("page").to_pylist(),
+                                        texts_of(batch, "html")):
+                if tokens := page_tokens(text):
+                    # The row of token 0 stands for the page itself.
+                    rows.append((host, page, 0, 0, False, 1, -1))
+                    rows += [(host, page, *token) for token in tokens]
+            if rows:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(column, kind) for column, kind in zip(zip(*rows), types)], names=names)
+
+    def templates_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
             yield pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in
-                 zip(zip(*rows), (pa.string(), pa.int64(), pa.int64(), pa.int64()))],
-                names=["host", "token", "n", "page"])
-
-    tokens = (pages.select(_host(F.col("url")).alias("host"), "html").filter("host != ''")
-              .mapInArrow(run, "host string, token long, n long, page long"))
+                [batch.column("host"), pa.array(map(template_texts, batch.column("tokens").to_pylist()),
+                                                pa.list_(pa.int64()))], names=["host", "template"])
+
+    names = ["host", "page", "token", "parent", "is_text", "n", "at"]
+    types = [pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64()]
+    tokens = (pages.filter("host != ''").select("host", F.xxhash64("html").alias("page"), "html")
+              .mapInArrow(tokens_of, "host string, page long, token long, parent long, "
+                                     "is_text boolean, n long, at long").distinct())
     vectors = tokens.groupBy("host", "token").agg(
-        F.count(F.lit(1)).alias("pages"), F.min("n").alias("least"), F.max("n").alias("most"),
-        (F.min("page") != F.max("page")).alias("differ"))
-    # The row without a token stands for the page itself.
-    return (vectors.filter("least = most").groupBy("host", "pages").agg(
-        F.max(F.col("token").isNull()).alias("all_pages"), F.max("differ").alias("differ"),
-        F.collect_list("token").alias("template"))
-        .filter(F.col("all_pages") & F.col("differ") & (F.col("pages") >= min_pages))
-        .select("host", "template"))
-
-
-def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
+        F.first("parent").alias("parent"), F.first("is_text").alias("is_text"),
+        F.count(F.lit(1)).alias("pages"), F.sum("n").alias("total"),
+        # A sum of 64-bit hashes needs more digits than a long has.
+        F.sum(F.xxhash64("page", "n").cast("decimal(20,0)")).cast("string").alias("vector"),
+        F.min_by("at", "page").alias("first"), F.max_by("at", "page").alias("last"),
+    ).filter("pages > 1").checkpoint()
+    sizes = vectors.filter("token = 0").select("host", F.col("pages").alias("host_pages"))
+    # A host's tokens come together only after those on few pages are gone.
+    frequent = (_dealt(vectors.filter("token != 0"), parts, F.col("token"))
+                .join(_for_all_parts(sizes, parts), ["host", "part"])
+                .filter(F.col("pages") * 2 > F.col("host_pages")))
+    return (frequent.groupBy("host").agg(F.collect_list(F.struct(
+        "token", "parent", "is_text", "pages", "total", "vector", "first", "last")).alias("tokens"))
+        .mapInArrow(templates_of, "host string, template array<long>").filter(F.size("template") > 0))
+
+
+def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id, url, text`` of every row of ``pages`` (``page_id, url, html``).
 
     Markup, scripts, menus, headers, footers, sidebars, notices, adverts, forms and reader
-    comments go, as does text that all pages of the host share.  Character references are
-    decoded and white space in a block becomes one space.  A null page has an empty text.
-    Pages without a host are read by their own markup alone.
+    comments go, and so do texts of the host's template outside articles.  Character
+    references are decoded and white space in a block becomes one space.  A null page has an
+    empty text.  Pages without a host, and the only page of a host, are read by their own
+    markup alone.  Further columns are left out.
     """
-    # A host may hold a third of all pages: its pages go to ``SLICES`` partitions.
-    templates = host_templates(pages, min_pages).withColumn(
-        "slice", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))))
-    rows = pages.select("page_id", "url", "html", _host(F.col("url")).alias("host"),
-                        F.pmod(F.xxhash64("url", "page_id"), F.lit(SLICES)).cast("int").alias("slice"))
+    ensure_checkpointing(pages.sparkSession)
+    pages = pages.select("page_id", "url", "html", _host(F.col("url")).alias("host"))
+    parts = _host_parts(pages).checkpoint()
+    templates = _for_all_parts(host_templates(pages, parts), parts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "html"):
@@ -205,10 +179,10 @@ def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame
                 [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
                 names=["page_id", "url", "text"])
 
-    schema = T.StructType([*rows.select("page_id", "url").schema.fields,
+    schema = T.StructType([*pages.select("page_id", "url").schema.fields,
                            T.StructField("text", T.StringType())])
-    return rows.join(templates, ["host", "slice"], "left").select(
-        "page_id", "url", "html", "template").mapInArrow(run, schema)
+    return (_dealt(pages, parts, F.xxhash64("url", "page_id")).join(templates, ["host", "part"], "left")
+            .select("page_id", "url", "html", "template").mapInArrow(run, schema))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
