@@ -127,6 +127,17 @@ def close_fingerprints(codes: DataFrame, max_bits: int = MAX_BITS, crowd: int =
     return pairs.union(through).distinct()
 
 
+def _fingerprint_groups(docs: DataFrame, words: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """Every row's ``doc_id`` and ``simhash``, and of each fingerprint its ``component``."""
+    ensure_checkpointing(docs.sparkSession)
+    marked = with_simhash(docs.select("doc_id", "text"), "text", words).select(
+        "doc_id", "simhash").checkpoint()
+    firsts = marked.groupBy("simhash").agg(F.min("doc_id").alias("first")).checkpoint()
+    linked = component_links(close_fingerprints(firsts.select("simhash"), max_bits))
+    return marked, (firsts.join(linked.withColumnRenamed("node", "simhash"), "simhash", "left")
+                    .withColumn("component", F.coalesce("component", "simhash")))
+
+
 def simhash_groups(docs: DataFrame, words: int = SHINGLE_WORDS,
                    max_bits: int = MAX_BITS) -> DataFrame:
     """Every row's ``doc_id``, its ``simhash`` and ``component_id``, the smallest
@@ -137,27 +148,30 @@ def simhash_groups(docs: DataFrame, words: int = SHINGLE_WORDS,
     Rows that repeat a ``doc_id`` stay; a row with a null ``doc_id`` gets the
     component of its fingerprint.  Other columns are left out.
     """
-    ensure_checkpointing(docs.sparkSession)
-    marked = with_simhash(docs.select("doc_id", "text"), "text", words).select(
-        "doc_id", "simhash").checkpoint()
-    firsts = marked.groupBy("simhash").agg(F.min("doc_id").alias("first")).checkpoint()
-    linked = component_links(close_fingerprints(firsts.select("simhash"), max_bits))
-    grouped = (firsts.join(linked.withColumnRenamed("node", "simhash"), "simhash", "left")
-               .withColumn("component", F.coalesce("component", "simhash")))
+    marked, grouped = _fingerprint_groups(docs, words, max_bits)
     smallest = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
     labels = grouped.join(smallest, "component").select("simhash", "component_id")
     return marked.join(labels, "simhash").select("doc_id", "simhash", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is the smallest of its group, all columns kept.
+    """One row of ``docs`` for each group of near-duplicates, all columns kept.
 
-    A row repeated with the same text stays once.  Rows without a ``doc_id`` cannot be told
-    apart and stay.
+    The row with the smallest ``doc_id`` stays; rows without one stay only if no row of their
+    group has one.  The texts decide: rows that share a ``doc_id`` and differ in their texts
+    are different documents.
     """
-    keep = simhash_groups(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    return (docs.join(keep, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-            .unionByName(docs.filter(F.col("doc_id").isNull())))
+    _, grouped = _fingerprint_groups(docs, SHINGLE_WORDS, MAX_BITS)
+    first = grouped.groupBy("component").agg(
+        F.min(F.struct(F.col("first").isNull().alias("unnamed"), "first", "simhash")).alias("kept"))
+    keep = first.select(F.col("kept.first").alias("kept_id"), F.col("kept.simhash").alias("kept_hash"))
+    # The other columns wait in a struct, so that none of them can clash.
+    rows = with_simhash(docs.select("doc_id", "text", F.struct(
+        *(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("others")), "text", SHINGLE_WORDS)
+    kept = rows.join(keep, F.col("doc_id").eqNullSafe(F.col("kept_id"))
+                     & (F.col("simhash") == F.col("kept_hash")), "left_semi")
+    return kept.dropDuplicates(["doc_id", "simhash"]).select(
+        *(F.col("text") if c == "text" else F.col("others").getField(c).alias(c) for c in docs.columns))
 
 
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ A document's text is cut into stretches of whole pre-tokens.  A segment tree hol
 characters and tokens of each stretch in its leaves and their sums above.  An edit finds
 the touched leaves by descending the tree; only their text is encoded again, with a
 neighbour where the edit spoils the boundary, and the sums on the way up are corrected.
+A leaf that outgrows its size is split, and the tree is laid out anew where it is full.
 """
 
 from __future__ import annotations
@@ -124,11 +125,25 @@ class TokenTree:
             end += self.chars[nodes[-1] + 1]
             nodes.append(nodes[-1] + 1)
         touched = after[start:end + grown]
-        self.set(nodes[0], len(touched), counter.count(touched) if touched else 0)
-        for node in nodes[1:]:
-            self.set(node, 0, 0)
+        chars, tokens = counter.leaves(touched) if len(touched) > 2 * LEAF_CHARS else (
+            [len(touched)], [counter.count(touched) if touched else 0])
+        while len(nodes) < len(chars) and nodes[-1] + 1 < len(self.chars) and not self.chars[nodes[-1] + 1]:
+            nodes.append(nodes[-1] + 1)
+        if len(nodes) < len(chars):
+            self._lay_out(nodes, chars, tokens)
+        else:
+            for i, node in enumerate(nodes):
+                self.set(node, *((chars[i], tokens[i]) if i < len(chars) else (0, 0)))
         return after, len(touched)
 
+    def _lay_out(self, nodes: list[int], chars: list[int], tokens: list[int]) -> None:
+        """Put new leaves in the place of ``nodes``, with free places between all leaves."""
+        leaves = [*zip(self.chars[self.first_leaf:nodes[0]], self.tokens[self.first_leaf:nodes[0]]),
+                  *zip(chars, tokens), *zip(self.chars[nodes[-1] + 1:], self.tokens[nodes[-1] + 1:])]
+        spaced = [place for leaf in leaves if leaf[0] for place in (leaf, (0, 0), (0, 0), (0, 0))]
+        tree = TokenTree.of_leaves(*map(list, zip(*spaced)))
+        self.chars, self.tokens, self.first_leaf = tree.chars, tree.tokens, tree.first_leaf
+
 
 @lru_cache(maxsize=1)
 def _counter(ranks: bytes) -> TokenCounter:
