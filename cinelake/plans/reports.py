@@ -285,11 +285,13 @@ def genre_rolling_three_year(silver: DataFrame) -> DataFrame:
 
 def overview_top_words(silver: DataFrame, k: int = 100) -> DataFrame:
     """The k most frequent overview words, with occurrences and films using each."""
-    per_film = (silver.filter(F.col("overview").isNotNull())
-                .select("id", F.explode(words("overview")).alias("word"))
-                .groupBy("word", "id").agg(F.count(F.lit(1)).alias("_n")))
-    counts = per_film.groupBy("word").agg(F.sum("_n").alias("count"),
-                                          F.count(F.lit(1)).alias("films"))
+    # A film is one row.  Its words are sorted, so equal ones are neighbours and the first of
+    # them counts the film; tasks then hold one count for each word, not for each word and film.
+    sorted_words = silver.select(F.sort_array(words("overview")).alias("w"))
+    uses = sorted_words.select(F.explode(F.transform("w", lambda word, i: F.struct(
+        word.alias("word"), (~word.eqNullSafe(F.get("w", i - 1))).alias("first")))).alias("use"))
+    counts = uses.groupBy("use.word").agg(F.count(F.lit(1)).alias("count"),
+                                          F.count_if("use.first").alias("films"))
     return top_k(counts, k, [F.col("count").desc(), F.col("word").asc()])
 
 
