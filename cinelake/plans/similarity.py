@@ -1,8 +1,9 @@
 """Near-duplicate overviews: MinHash banding for candidates, exact Jaccard to decide.
 
 A film's shingles are its distinct runs of three consecutive overview words.
-Films with identical shingle sets are grouped first (an equality join on a
-hash, verified exactly), so only distinct sets enter the MinHash stage.
+Films with the same words in the same order are grouped first, so only different
+texts enter the MinHash stage.  Texts travel as their words; shingles, several times
+as long, are made where they are hashed or compared.
 MinHash signatures are banded; two sets that agree on a whole band become a
 candidate pair, and every candidate's exact Jaccard similarity decides
 whether it is reported.  With ``bands`` x ``rows`` = 16 x 4, a pair with
@@ -18,12 +19,17 @@ from cinelake.functions.text import shingles, words
 from cinelake.session import ensure_checkpointing
 
 
-def overview_shingles(silver: DataFrame, min_words: int = 5) -> DataFrame:
+def overview_texts(silver: DataFrame, min_words: int = 5) -> DataFrame:
+    """The words of each film's overview, joined by single spaces."""
     w = words("overview")
     return (silver.filter(F.col("overview").isNotNull())
             .select("id", w.alias("w"))
             .filter(F.size("w") >= min_words)
-            .select("id", F.array_sort(shingles(F.col("w"), 3)).alias("sh")))
+            .select("id", F.array_join("w", " ").alias("text")))
+
+
+def _shingles_of(text: str) -> F.Column:
+    return shingles(F.split(text, " "), 3)
 
 
 def _min_hash(hashed: F.Column, seed: int) -> F.Column:
@@ -40,26 +46,20 @@ def near_duplicate_pairs(silver: DataFrame, threshold: float = 0.9, bands: int =
                          rows: int = 4) -> DataFrame:
     """Pairs ``id_a < id_b`` of different films whose overview shingles have
     Jaccard similarity of at least ``threshold``, with that similarity."""
-    # The shingle table, its groups and their members are each read several
+    # The texts, the different ones among them and their members are each read several
     # times below; checkpointing them (to the shared checkpoint folder) keeps
     # the catalogue from being read and de-duplicated once per use, and cuts
     # the lineage a lost executor would otherwise replay.
     ensure_checkpointing(silver.sparkSession)
-    films = overview_shingles(silver)
-    # Identical shingle sets share one representative (the smallest id); the
-    # hash only routes rows, equality of the sets themselves decides.
-    keyed = films.withColumn("_key", F.xxhash64(F.array_join("sh", "\u0001"))).checkpoint()
-    groups = keyed.groupBy("_key", "sh").agg(F.min("id").alias("rep")).checkpoint()
-    # Join on the 64-bit key only (joining on the arrays themselves is very slow),
-    # then confirm the sets are equal with a check that stays a post-join filter.
-    same_set = ((F.size("sh") == F.size("g_sh"))
-                & (F.size(F.array_except("sh", "g_sh")) == 0))
-    members = (keyed.join(groups.withColumnRenamed("sh", "g_sh"), "_key")
-               .filter(same_set).select("rep", "id")).checkpoint()
-    reps = groups.select("rep", "sh")
+    films = overview_texts(silver).checkpoint()
+    # Equal texts share one representative (the smallest id).
+    reps = films.groupBy("text").agg(F.min("id").alias("rep")).checkpoint()
+    digest = F.sha2("text", 256).alias("_digest")
+    members = (films.select("id", digest).join(reps.select("rep", digest), "_digest")
+               .select("rep", "id")).checkpoint()
     # The per-shingle hashes get their own projection, so each text is hashed
     # once rather than once per hash function.
-    hashed = reps.select("rep", F.transform("sh", lambda t: F.xxhash64(t)).alias("hs"))
+    hashed = reps.select("rep", F.transform(_shingles_of("text"), lambda t: F.xxhash64(t)).alias("hs"))
     sig = hashed.select("rep", _signature(F.col("hs"), bands * rows).alias("sig"))
     banded = sig.select("rep", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
@@ -68,12 +68,12 @@ def near_duplicate_pairs(silver: DataFrame, threshold: float = 0.9, bands: int =
     right = banded.select(F.col("rep").alias("b"), "band", "bucket")
     candidates = (left.join(right, ["band", "bucket"])
                   .filter(F.col("a") < F.col("b")).select("a", "b").distinct())
-    sa = reps.select(F.col("rep").alias("a"), F.col("sh").alias("sa"))
-    sb = reps.select(F.col("rep").alias("b"), F.col("sh").alias("sb"))
+    pairs = (candidates.join(reps.select(F.col("rep").alias("a"), F.col("text").alias("ta")), "a")
+             .join(reps.select(F.col("rep").alias("b"), F.col("text").alias("tb")), "b")
+             .select("a", "b", _shingles_of("ta").alias("sa"), _shingles_of("tb").alias("sb")))
     inter = F.size(F.array_intersect("sa", "sb"))
     union = F.size(F.array_union("sa", "sb"))
-    similar = (candidates.join(sa, "a").join(sb, "b")
-               .select("a", "b", (inter / union).alias("jaccard"))
+    similar = (pairs.select("a", "b", (inter / union).alias("jaccard"))
                .filter(F.col("jaccard") >= threshold))
     across = (similar.join(members.select(F.col("rep").alias("a"), F.col("id").alias("x")), "a")
               .join(members.select(F.col("rep").alias("b"), F.col("id").alias("y")), "b")

@@ -27,3 +27,11 @@ def test_words_are_counted_without_a_row_for_each_film(spark, capsys):
     top = reports.overview_top_words(films)
     assert _shuffles_of(top, "id", capsys) == 0
     assert [tuple(r) for r in top.collect()] == [("sea", 3, 2), ("and", 1, 1), ("sand", 1, 1), ("the", 1, 1)]
+
+
+def test_near_duplicates_of_equal_shingles_in_other_order(spark):
+    # Both texts have the runs "sun sea sky", "sea sky sun" and "sky sun sea".
+    films = spark.createDataFrame([(1, "sun sea sky sun sea"), (2, "sea sky sun sea sky"),
+                                   (3, "Sun sea, sky sun sea!")], "id long, overview string")
+    got = {tuple(r) for r in near_duplicate_pairs(films).collect()}
+    assert got == {(1, 2, 1.0), (1, 3, 1.0), (2, 3, 1.0)}
