@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.columns import extract_fetch_year, parse_flag, parse_list_text
 from cinelake.plans.bronze import typed_cells
-from cinelake.plans.landing import crawl_details, listing_entries, walked_pages
+from cinelake.plans.landing import listing_entries, walked_pages
 from cinelake.schemas import DETAIL_RECORD_COLUMNS, EXTRACT_COLUMNS, FLAG_COLUMNS, LIST_COLUMNS
 from cinelake.session import ensure_checkpointing
 from cinelake.sources.files import write_csv_by
@@ -30,6 +30,7 @@ RECORD_CAP = 106_632
 
 EXTRACT_KEY = ["crawl_id", "fetch_year", "page", "pos"]
 FILM_YEAR = ["crawl_id", "film_id", "fetch_year"]
+RESPONSE = ["crawl_id", "film_id", "request_id"]
 
 
 def listed_films(entries: DataFrame, first_year: int = FIRST_YEAR,
@@ -51,15 +52,28 @@ def with_usable_detail(listed: DataFrame, parsed_details: DataFrame,
     return listed.join(found, FILM_YEAR, "left_semi")
 
 
-def with_details(listed: DataFrame, details: DataFrame) -> DataFrame:
+def used_responses(parsed_details: DataFrame) -> DataFrame:
+    """The response each crawl uses for a film, its newest, by number alone."""
+    return (parsed_details.groupBy("crawl_id", "film_id")
+            .agg(F.max(F.struct("fetched_at", "request_id")).alias("_newest"))
+            .select(*RESPONSE[:2], "_newest.request_id"))
+
+
+def with_details(listed: DataFrame, parsed_details: DataFrame, used: DataFrame) -> DataFrame:
     """Each listed occurrence with the detail record its crawl uses for the film.
 
-    ``details`` has one record for each crawl and film (:func:`crawl_details`).  As in :func:`with_usable_detail`, records are first spread over the years that list
-    the film, so that no task holds all occurrences of a pinned one.
+    ``used`` is the result of :func:`used_responses`.  The places of a film in one year travel
+    to its record as one row, so that records are shuffled once and a pinned film is a row for
+    each year.
     """
-    records = details.select("crawl_id", "film_id", *DETAIL_RECORD_COLUMNS)
-    by_year = listed.select(*FILM_YEAR).distinct().join(records, ["crawl_id", "film_id"])
-    return listed.join(by_year, FILM_YEAR).select(*EXTRACT_KEY, *DETAIL_RECORD_COLUMNS)
+    places = (listed.groupBy(FILM_YEAR).agg(F.collect_list(F.struct("page", "pos")).alias("_places"))
+              .join(used, ["crawl_id", "film_id"]))
+    # Joins and de-duplication share their keys; repeated deliveries are equal.
+    records = (parsed_details.select(*RESPONSE, *DETAIL_RECORD_COLUMNS)
+               .join(used, RESPONSE, "left_semi").dropDuplicates(RESPONSE))
+    return (records.join(places, RESPONSE)
+            .select("crawl_id", "fetch_year", F.explode("_places").alias("_at"), *DETAIL_RECORD_COLUMNS)
+            .select("crawl_id", "fetch_year", "_at.page", "_at.pos", *DETAIL_RECORD_COLUMNS))
 
 
 def year_allowance(records: DataFrame, cap: int,
@@ -110,7 +124,7 @@ def crawl_extract(listing: DataFrame, parsed_details: DataFrame, cap: int = RECO
                   first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> DataFrame:
     """The capped extract records of every crawl."""
     kept = extracted_places(listing, parsed_details, cap, first_year, last_year)
-    return with_details(kept, crawl_details(parsed_details))
+    return with_details(kept, parsed_details, used_responses(parsed_details))
 
 
 def extract_rows_per_year(listing: DataFrame, records: DataFrame, cap: int = RECORD_CAP,
@@ -220,16 +234,15 @@ def write_crawl_extract(spark: SparkSession, listing: DataFrame, parsed_details:
     place.  ``stop_after_batches`` ends the run early, as an interruption would.
     """
     done = read_manifest(spark, out_dir)
-    # Each response is parsed once and each listing walked once; both are needed several times.
-    details = crawl_details(parsed_details).select("crawl_id", "film_id", *DETAIL_RECORD_COLUMNS) \
-        .persist(StorageLevel.DISK_ONLY)
+    # A few numbers for each response and page decide what is written; they are needed several times.
+    used = used_responses(parsed_details).persist(StorageLevel.DISK_ONLY)
     walk = walked_pages(listing).persist(StorageLevel.DISK_ONLY)
     listed = listed_films(listing_entries(listing, walk), first_year, last_year).persist(StorageLevel.DISK_ONLY)
     try:
-        loss_counts(walk.filter(F.col("fetch_year").between(first_year, last_year)), listed, details) \
+        loss_counts(walk.filter(F.col("fetch_year").between(first_year, last_year)), listed, used) \
             .write.mode("overwrite").parquet(f"{out_dir}/losses")
         lost = read_losses(spark, out_dir).agg(F.sum("pages_lost"), F.sum("details_missing")).first()
-        pending = with_usable_detail(listed, details).join(
+        pending = with_usable_detail(listed, used).join(
             done.select("crawl_id", "fetch_year"), ["crawl_id", "fetch_year"], "left_anti")
         already = done.groupBy("crawl_id").agg(F.sum("rows").alias("rows"))
         # One row per pending crawl-year: bounded by crawls x years.
@@ -238,11 +251,18 @@ def write_crawl_extract(spark: SparkSession, listing: DataFrame, parsed_details:
                 .orderBy(F.col("fetch_year").desc(), "crawl_id").collect())
         step = years_per_batch or len(plan) or 1
         batches = [plan[at:at + step] for at in range(0, len(plan), step)][:stop_after_batches]
-        for batch in batches:
-            years = spark.createDataFrame(batch, "crawl_id bigint, fetch_year int, allowed bigint, n bigint")
-            tag = f"batch={batch[0].crawl_id}_{batch[0].fetch_year}_{len(batch)}"
-            with_details(apply_cap(pending, years), details).write.mode("overwrite") \
-                .parquet(f"{out_dir}/records/{tag}")
+        tags = [f"{batch[0].crawl_id}_{batch[0].fetch_year}_{len(batch)}" for batch in batches]
+        schema = "crawl_id bigint, fetch_year int, allowed bigint, n bigint"
+        if batches:
+            # The records of all batches are joined in one pass over the responses.
+            years = spark.createDataFrame([(*y, tag) for tag, batch in zip(tags, batches) for y in batch],
+                                          f"{schema}, batch string")
+            (with_details(apply_cap(pending, years), parsed_details, used)
+             .join(F.broadcast(years.select("crawl_id", "fetch_year", "batch")), ["crawl_id", "fetch_year"])
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch").parquet(f"{out_dir}/records"))
+        for batch, tag in zip(batches, (f"batch={t}" for t in tags)):
+            years = spark.createDataFrame(batch, schema)
             write_extract_files(spark.read.parquet(f"{out_dir}/records/{tag}"), f"{out_dir}/files")
             years.select("crawl_id", "fetch_year", F.col("allowed").alias("rows")).coalesce(1) \
                 .write.mode("overwrite").parquet(f"{out_dir}/_manifest/{tag}")
@@ -250,7 +270,7 @@ def write_crawl_extract(spark: SparkSession, listing: DataFrame, parsed_details:
         return ExtractRun([(y.crawl_id, y.fetch_year) for y in wrote], sum(y.allowed for y in wrote),
                           int(lost[0] or 0), int(lost[1] or 0))
     finally:
-        for held in (listed, walk, details):
+        for held in (listed, walk, used):
             held.unpersist()
 
 

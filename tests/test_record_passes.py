@@ -20,6 +20,15 @@ def _crawled(spark, folder):
             landing.parse_detail_bodies(tables.detail_responses(spark, folder)))
 
 
+def test_extract_shuffles_records_once(spark, sf0001, capsys):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        assert _shuffles_of(crawl.crawl_extract(*_crawled(spark, sf0001)), "overview", capsys) == 1
+    finally:
+        spark.conf.set(setting, before)
+
 
 
 def test_words_are_counted_without_a_row_for_each_film(spark, capsys):
