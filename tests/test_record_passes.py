@@ -30,6 +30,14 @@ def test_extract_shuffles_records_once(spark, sf0001, capsys):
         spark.conf.set(setting, before)
 
 
+def test_batches_share_one_pass_over_the_records(spark, sf0001, monkeypatch):
+    passes, join = [], crawl.with_details
+    monkeypatch.setattr(crawl, "with_details", lambda *a: passes.append(1) or join(*a))
+    out = tempfile.mkdtemp(prefix="extract-")
+    run = crawl.write_crawl_extract(spark, *_crawled(spark, sf0001), out, years_per_batch=40)
+    assert len(run.years_written) > 40 and len(passes) == 1
+    assert crawl.read_crawl_extract(spark, out).count() == run.rows_written
+
 
 def test_words_are_counted_without_a_row_for_each_film(spark, capsys):
     films = spark.createDataFrame([(1, "Sea, sea and sand"), (2, "The SEA"), (3, None)], "id long, overview string")
