@@ -37,6 +37,8 @@ WIDTH = 16
 SIDES = (-1, -2, 1, 2)
 BLOCK = 8192
 LEARNING_RATE = 0.1
+#: No digit counts as less likely than this log-probability.
+LEAST_LOG = np.float32(np.log(1e-30))
 #: Weights travel in rows of so many; tasks send those that they have changed.
 ROW = len(SIDES) * WIDTH
 #: Documents fall into rounds by hash: a first few for a common start, then ever more.
@@ -108,57 +110,93 @@ class WindowNetwork:
             self.slopes[name] = self.squares[at:at + rows * columns].reshape(rows, columns)
             at += rows * columns
 
-    def _forward(self, numbers: np.ndarray) -> tuple[np.ndarray, list[tuple[np.ndarray, ...]]]:
+    def _forward(self, numbers: np.ndarray) -> tuple[np.ndarray, Iterator[tuple[np.ndarray, ...]]]:
         """Hidden values for all numbers but two at either end; and for each digit the ones
-        before it, itself, and the chances of all."""
-        seen, n, p = self.parts["words"][numbers], len(numbers) - 4, self.parts
-        hidden = np.tanh(sum(seen[2 + s:2 + s + n, k * WIDTH:(k + 1) * WIDTH]
-                             for k, s in enumerate(SIDES)))
-        digits = []
-        for k in range(self.levels):
-            upto = numbers[2:-2] // BASE ** (self.levels - k - 1)
-            before, digit = np.divmod(upto, BASE)
-            chances = hidden @ p[f"digit{k}"]
-            chances += p[f"bias{k}"][before]
-            chances -= chances.max(axis=1, keepdims=True)
-            np.exp(chances, out=chances)
-            chances /= chances.sum(axis=1, keepdims=True)
-            digits.append((before, digit, chances))
-        return hidden, digits
+        before it, itself, its own score, and the exponentials of all scores with their sums.
+
+        Numbers lie along the last axis, where sums and maxima over few values are quick.
+        Scores are taken less the largest of their number.
+        """
+        p, n = self.parts, len(numbers) - 4
+        seen = p["words"].take(numbers, axis=0)
+        hidden = seen[2 + SIDES[0]:2 + SIDES[0] + n, :WIDTH].copy()
+        for k, s in enumerate(SIDES[1:], 1):
+            hidden += seen[2 + s:2 + s + n, k * WIDTH:(k + 1) * WIDTH]
+        hidden = np.tanh(hidden.T, order="C")
+
+        def digits() -> Iterator[tuple[np.ndarray, ...]]:
+            at = np.arange(n)
+            for k in range(self.levels):
+                upto = numbers[2:-2] // BASE ** (self.levels - k - 1)
+                before = upto // BASE
+                digit = upto - before * BASE
+                scores = p[f"digit{k}"].T @ hidden
+                scores += p[f"bias{k}"].take(before, axis=0).T
+                scores -= scores.max(axis=0)
+                own = scores[digit, at]
+                np.exp(scores, out=scores)
+                yield before, digit, own, scores, scores.sum(axis=0)
+
+        return hidden, digits()
 
     def log_chances(self, numbers: np.ndarray) -> np.ndarray:
         """Log-probability of each number given its neighbours; the outer two are left out."""
         _, digits = self._forward(numbers)
-        at = np.arange(len(numbers) - 4)
-        return sum(np.log(np.maximum(chances[at, digit], 1e-30)) for _, digit, chances in digits)
-
-    def _step(self, name: str, slope: np.ndarray, rows=slice(None)) -> None:
-        squares = self.slopes[name]
-        squares[rows] += slope ** 2
-        self.parts[name][rows] -= LEARNING_RATE * slope / np.sqrt(squares[rows])
+        return sum(np.maximum(own - np.log(total), LEAST_LOG) for _, _, own, _, total in digits)
+
+    def _step(self, name: str, slope: np.ndarray, rows: np.ndarray | None = None) -> None:
+        """Change the weights, or some of their ``rows``, which differ, against the slope."""
+        part, squares = self.parts[name], self.slopes[name]
+        held = squares if rows is None else squares.take(rows, axis=0)
+        held += slope * slope
+        change = LEARNING_RATE * slope
+        change /= np.sqrt(held)
+        if rows is None:
+            part -= change
+        else:
+            squares[rows] = held
+            part[rows] = part.take(rows, axis=0) - change
 
     def learn(self, numbers: np.ndarray) -> None:
         """One step towards the words in ``numbers``."""
         hidden, digits = self._forward(numbers)
-        at, p = np.arange(len(hidden)), self.parts
-        real = (numbers[2:-2] != EDGE).astype(np.float32)[:, None] / max(1, len(hidden))
-        back = np.zeros_like(hidden)
-        order = np.argsort(numbers[2:-2], kind="stable")
-        for k, (before, digit, error) in enumerate(digits):
-            error[at, digit] -= 1
-            error *= real
-            back += error @ p[f"digit{k}"].T
-            # In order of the numbers, equal first digits lie together, too.
-            starts = np.flatnonzero(np.diff(before[order], prepend=-1))
-            self._step(f"digit{k}", hidden.T @ error)
-            self._step(f"bias{k}", np.add.reduceat(error[order], starts), before[order][starts])
+        n, p = hidden.shape[1], self.parts
+        at, real = np.arange(n), (numbers[2:-2] != EDGE).astype(np.float32) / max(1, n)
+        back, errors = np.zeros_like(hidden), np.empty((n, self.levels * BASE), np.float32)
+        for k, (_, digit, _, error, total) in enumerate(digits):
+            error *= real / total
+            error[digit, at] -= real
+            back += p[f"digit{k}"] @ error
+            self._step(f"digit{k}", hidden @ error.T)
+            errors[:, k * BASE:(k + 1) * BASE] = error.T
+        # Errors are added up by word, and then by the first digits of the words.
+        sums, found = sums_of_equal(numbers[2:-2], errors)
+        for k in range(self.levels):
+            before = found // BASE ** (self.levels - k)
+            starts = np.flatnonzero(np.diff(before, prepend=-1))
+            self._step(f"bias{k}", np.add.reduceat(sums[:, k * BASE:(k + 1) * BASE], starts), before[starts])
         back *= 1 - hidden ** 2
+        back = np.ascontiguousarray(back.T)
         spread = np.zeros((len(numbers), ROW), np.float32)
         for k, s in enumerate(SIDES):
-            spread[2 + s:2 + s + len(back), k * WIDTH:(k + 1) * WIDTH] = back
-        order = np.argsort(numbers, kind="stable")
-        starts = np.flatnonzero(np.diff(numbers[order], prepend=-1))
-        self._step("words", np.add.reduceat(spread[order], starts), numbers[order][starts])
+            spread[2 + s:2 + s + n, k * WIDTH:(k + 1) * WIDTH] = back
+        self._step("words", *sums_of_equal(numbers, spread))
+
+
+def sums_of_equal(numbers: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums of the ``rows`` with equal numbers, and these numbers in ascending order.
+
+    Most words stand once in a block, so single rows are copied, and only the others are added up.
+    """
+    order = np.argsort(numbers, kind="stable")
+    found = numbers[order]
+    starts = np.flatnonzero(np.diff(found, prepend=-1))
+    counts = np.diff(starts, append=len(found))
+    sums, several = rows.take(order[starts], axis=0), counts > 1
+    if several.any():
+        shared, counts = order[np.repeat(several, counts)], counts[several]
+        sums[several] = np.add.reduceat(rows.take(shared, axis=0), np.cumsum(counts) - counts)
+    return sums, found[starts]
 
 
 def learn_vocabulary(docs: DataFrame, least_seen: int = LEAST_SEEN,
