@@ -14,7 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinelake.functions.columns import extract_fetch_year, parse_flag, parse_list_text
@@ -22,7 +22,7 @@ from cinelake.plans.bronze import typed_cells
 from cinelake.plans.landing import listing_entries, walked_pages
 from cinelake.schemas import DETAIL_RECORD_COLUMNS, EXTRACT_COLUMNS, FLAG_COLUMNS, LIST_COLUMNS
 from cinelake.session import ensure_checkpointing
-from cinelake.sources.files import write_csv_by
+from cinelake.sources.files import staged_csv_by, write_csv_by
 from cinelake.sources.paths import complete_dirs, path_exists
 
 FIRST_YEAR, LAST_YEAR = 1970, 2024
@@ -214,8 +214,12 @@ def write_extract_files(records: DataFrame, folder: str, subfolder: str = "") ->
     They are named ``crawl=<crawl_id>/<subfolder>movies_data_<fetch_year>.csv`` and hold the
     sixteen columns of an extract, so that the extract loader reads them back whole.
     """
+    write_csv_by(*_extract_files(records, folder, subfolder))
+
+
+def _extract_files(records: DataFrame, folder: str, subfolder: str = "") -> tuple[DataFrame, str, Column, list[str]]:
     name = F.format_string(f"crawl=%d/{subfolder}movies_data_%d.csv", "crawl_id", "fetch_year")
-    write_csv_by(records.select(*EXTRACT_KEY, *EXTRACT_COLUMNS), folder, name, EXTRACT_KEY)
+    return records.select(*EXTRACT_KEY, *EXTRACT_COLUMNS), folder, name, EXTRACT_KEY
 
 
 def write_crawl_extract(spark: SparkSession, listing: DataFrame, parsed_details: DataFrame,
@@ -261,11 +265,14 @@ def write_crawl_extract(spark: SparkSession, listing: DataFrame, parsed_details:
              .join(F.broadcast(years.select("crawl_id", "fetch_year", "batch")), ["crawl_id", "fetch_year"])
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("batch").parquet(f"{out_dir}/records"))
-        for batch, tag in zip(batches, (f"batch={t}" for t in tags)):
-            years = spark.createDataFrame(batch, schema)
-            write_extract_files(spark.read.parquet(f"{out_dir}/records/{tag}"), f"{out_dir}/files")
-            years.select("crawl_id", "fetch_year", F.col("allowed").alias("rows")).coalesce(1) \
-                .write.mode("overwrite").parquet(f"{out_dir}/_manifest/{tag}")
+            # So are their files written; a batch is done when its own are in place.
+            records = spark.read.parquet(*(f"{out_dir}/records/batch={tag}" for tag in tags))
+            with staged_csv_by(*_extract_files(records, f"{out_dir}/files")) as (_, place):
+                for batch, tag in zip(batches, tags):
+                    place(f"crawl={y.crawl_id}/movies_data_{y.fetch_year}.csv" for y in batch)
+                    spark.createDataFrame(batch, schema) \
+                        .select("crawl_id", "fetch_year", F.col("allowed").alias("rows")).coalesce(1) \
+                        .write.mode("overwrite").parquet(f"{out_dir}/_manifest/batch={tag}")
         wrote = [y for batch in batches for y in batch]
         return ExtractRun([(y.crawl_id, y.fetch_year) for y in wrote], sum(y.allowed for y in wrote),
                           int(lost[0] or 0), int(lost[1] or 0))

@@ -8,7 +8,9 @@ for a missing one.  All other text is quoted where needed and reads back unchang
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,16 +56,26 @@ def write_csv_by(df: DataFrame, folder: str, file_name: Column, order: list[str]
     name, and other files in ``folder`` stay.  One task writes a file, so its rows must be
     bounded; the moves are one call of the file system for each file.
     """
+    with staged_csv_by(df, folder, file_name, order) as (names, place):
+        place(names)
+
+
+@contextmanager
+def staged_csv_by(df: DataFrame, folder: str, file_name: Column,
+                  order: list[str]) -> Iterator[tuple[list[str], Callable[[Iterable[str]], None]]]:
+    """The files of :func:`write_csv_by`, written aside: their names, and a function that moves
+    those of given names into place.  Files that were not moved are dropped at the end."""
     spark, staged = df.sparkSession, f"{folder}/_staged_{uuid.uuid4().hex}"
     (lists_as_text(df).withColumn("_file", file_name)
      .repartition("_file").sortWithinPartitions("_file", *order).drop(*order)
      .write.partitionBy("_file").options(**CSV_WRITE_OPTIONS).csv(staged))
+    parts = {unquote(part.removeprefix("_file=")): part for part in child_dirs(spark, staged)}
 
-    def move(part: str) -> None:
-        move_file(spark, f"{staged}/{part}", ".csv", f"{folder}/{unquote(part.removeprefix('_file='))}")
+    def place(names: Iterable[str]) -> None:
+        with ThreadPoolExecutor(16) as pool:
+            list(pool.map(lambda name: move_file(spark, f"{staged}/{parts[name]}", ".csv", f"{folder}/{name}"), names))
 
-    with ThreadPoolExecutor(16) as pool:
-        list(pool.map(move, child_dirs(spark, staged)))
+    yield list(parts), place
     remove_dir(spark, staged)
 
 

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import re
 import tempfile
+from pathlib import Path
+
+from pyspark.sql import DataFrameWriter
 
 from cinelake.plans import crawl, landing, reports
 from cinelake.plans.similarity import near_duplicate_pairs
@@ -39,6 +42,16 @@ def test_batches_share_one_pass_over_the_records(spark, sf0001, monkeypatch):
     assert crawl.read_crawl_extract(spark, out).count() == run.rows_written
 
 
+def test_files_of_all_batches_are_written_together(spark, sf0001, monkeypatch):
+    writes, csv = [], DataFrameWriter.csv
+    monkeypatch.setattr(DataFrameWriter, "csv", lambda *a, **k: writes.append(1) or csv(*a, **k))
+    out = tempfile.mkdtemp(prefix="extract-")
+    run = crawl.write_crawl_extract(spark, *_crawled(spark, sf0001), out, years_per_batch=40)
+    files = {str(f.relative_to(f"{out}/files")) for f in Path(out, "files").rglob("*.csv")}
+    assert len(writes) == 1 and len(run.years_written) > 40
+    assert files == {f"crawl={c}/movies_data_{y}.csv" for c, y in run.years_written}
+
+
 def test_words_are_counted_without_a_row_for_each_film(spark, capsys):
     films = spark.createDataFrame([(1, "Sea, sea and sand"), (2, "The SEA"), (3, None)], "id long, overview string")
     top = reports.overview_top_words(films)
