@@ -36,7 +36,14 @@ def run_bronze_ingest(spark: SparkSession, landing: str, out_dir: str,
 
 
 def read_streamed_bronze(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The Bronze rows of the latest landing of every extract file."""
+    """The Bronze rows of the latest landing of every extract file.
+
+    Only the names of files that landed more than once are sent to all tasks, so the
+    rows themselves are read where they are stored and never shuffled.
+    """
     stored = read_batches(spark, f"{out_dir}/bronze", STORED_SCHEMA)
-    latest = stored.groupBy("file_name").agg(F.max("file_time").alias("file_time"))
-    return stored.join(latest, ["file_name", "file_time"], "left_semi").select(*BRONZE_COLUMNS)
+    landed_again = (stored.groupBy(F.col("file_name").alias("_name"))
+                    .agg(F.min("file_time").alias("_first"), F.max("file_time").alias("_latest"))
+                    .filter(F.col("_first") < F.col("_latest")))
+    replaced = (F.col("file_name") == F.col("_name")) & (F.col("file_time") < F.col("_latest"))
+    return stored.join(F.broadcast(landed_again), replaced, "left_anti").select(*BRONZE_COLUMNS)

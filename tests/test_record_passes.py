@@ -9,8 +9,10 @@ from pathlib import Path
 from pyspark.sql import DataFrameWriter
 
 from cinelake.plans import crawl, landing, reports
+from cinelake.plans.bronze import bronze_with_lineage
 from cinelake.plans.similarity import near_duplicate_pairs
 from cinelake.sources import tables
+from cinelake.streaming import extracts
 
 
 def _shuffles_of(df, column: str, capsys) -> int:
@@ -23,6 +25,21 @@ def _crawled(spark, folder):
             landing.parse_detail_bodies(tables.detail_responses(spark, folder)))
 
 
+def test_streamed_bronze_is_read_without_a_shuffle_of_its_rows(spark, sf0001, capsys):
+    root, rows = tempfile.mkdtemp(prefix="bronze-"), tables.film_extracts(spark, sf0001)
+    rows.write.parquet(f"{root}/landing")
+    extracts.run_bronze_ingest(spark, f"{root}/landing", f"{root}/out")
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        bronze = extracts.read_streamed_bronze(spark, f"{root}/out")
+        assert _shuffles_of(bronze, "overview", capsys) == 0
+        assert bronze.count() == bronze_with_lineage(rows, "2024-01-01").count() > 0
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_extract_shuffles_records_once(spark, sf0001, capsys):
     setting = "spark.sql.autoBroadcastJoinThreshold"
     before = spark.conf.get(setting)
